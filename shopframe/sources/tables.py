@@ -138,9 +138,14 @@ def adapt_input(spark: SparkSession, data, schema: T.StructType) -> DataFrame:
 
     if isinstance(data, RDD):
         def to_entries(row):
+            # Self-contained so executors need nothing beyond the standard
+            # library to run it.
             values = list(row)
             for i in positions:
-                values[i] = _as_entries(values[i])
+                v = values[i]
+                if v is not None:
+                    v = list(v.items()) if hasattr(v, "items") else [tuple(kv) for kv in v]
+                values[i] = v
             return tuple(values)
 
         return _rebuild_maps(spark.createDataFrame(data.map(to_entries), carrier), schema)
