@@ -107,6 +107,26 @@ def _as_entries(value):
     return [tuple(kv) for kv in value]
 
 
+def _plain(value):
+    """Nested numpy arrays (as produced by Arrow-to-pandas) to lists."""
+    import numpy as np
+
+    if isinstance(value, np.ndarray):
+        return [_plain(v) for v in value.tolist()]
+    if isinstance(value, (list, tuple)):
+        return type(value)(_plain(v) for v in value)
+    if isinstance(value, dict):
+        return {k: _plain(v) for k, v in value.items()}
+    return value
+
+
+def _missing(value) -> bool:
+    """pandas stores a missing number as NaN; it is a null in the table."""
+    import math
+
+    return value is None or (isinstance(value, float) and math.isnan(value))
+
+
 def _rebuild_maps(df: DataFrame, schema: T.StructType) -> DataFrame:
     maps = set(_map_columns(schema))
     return df.select(*[
@@ -124,7 +144,8 @@ def adapt_input(spark: SparkSession, data, schema: T.StructType) -> DataFrame:
     (already distributed), or a local pandas frame (which by nature lives on
     the driver).  Map values may be dicts or lists of (key, value) pairs;
     they travel as entry lists and are rebuilt with ``map_from_entries`` so
-    the delivered entry order survives.
+    the delivered entry order survives.  In a pandas frame a missing number
+    is NaN, so top-level NaN values from pandas become nulls.
     """
     from pyspark import RDD
 
@@ -165,9 +186,13 @@ def adapt_input(spark: SparkSession, data, schema: T.StructType) -> DataFrame:
         if missing:
             raise SchemaMismatch(f"input: missing columns {missing}")
         local = data[[f.name for f in schema.fields]].copy()
+        for name in local.columns:
+            if local[name].dtype == object:
+                local[name] = local[name].map(_plain)
         for name in maps:
             local[name] = local[name].map(_as_entries)
-        rows = [tuple(r) for r in local.itertuples(index=False, name=None)]
+        rows = [tuple(None if _missing(v) else v for v in r)
+                for r in local.itertuples(index=False, name=None)]
         return _rebuild_maps(spark.createDataFrame(rows, carrier), schema)
 
     raise TypeError(f"cannot adapt {type(data).__name__} into a DataFrame")
