@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopframe.operators.skew import split_hot_join
+from shopframe.operators.skew import salted_join
 
 
 def group_mean_count(df: DataFrame, key: str, value: str,
@@ -47,14 +47,14 @@ def related_mean(entities: DataFrame, key: str, refs: Column,
     unique in ``lookup``.  Returns the entity columns plus ``mean_name``
     and, if requested, ``count_name`` (resolved occurrences, 0 when none).
 
-    The reference edges are joined to the lookup with ``split_hot_join``
+    The reference edges are joined to the lookup with ``salted_join``
     because popular products appear in a large share of all lists.
     """
     edges = reference_edges(entities, key, refs, "_ref")
     values = lookup.select(
         F.col(lookup_key).alias("_ref"), F.col(value).alias("_val")
     ).where(F.col("_val").isNotNull())
-    resolved = split_hot_join(edges, values, "_ref", "inner", **hot_options)
+    resolved = salted_join(edges, values, "_ref", "inner", **hot_options)
     aggs = [F.avg("_val").alias(mean_name)]
     if count_name:
         aggs.append(F.count("_val").alias(count_name))

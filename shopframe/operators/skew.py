@@ -2,61 +2,69 @@
 
 A shuffle join sends every row of a key to one task.  When a single key
 (the hot product, say) carries a third of the rows, that task does a third
-of the work.  ``split_hot_join`` finds the heaviest keys from a sample,
-joins their rows through a broadcast of the matching lookup rows (a map-side
-join, spread over all tasks), and shuffles only the remaining keys.  The
-broadcast side is bounded by ``max_hot_keys`` rows because the lookup key is
-unique, which the callers guarantee.
+of the work.  ``salted_join`` spreads such keys over ``buckets`` tasks:
+
+1. ``hot_keys`` finds the heaviest keys from a row sample.  Its result is a
+   top-k, so at most ``max_hot_keys`` values reach the driver whatever the
+   input size.
+2. Rows of a hot key get a salt in ``[0, buckets)`` from a hash of their own
+   columns (deterministic, so a recomputed partition salts identically);
+   all other rows get salt 0.
+3. The lookup rows of the hot keys are replicated once per salt (at most
+   ``max_hot_keys * buckets`` extra rows); the others keep salt 0.
+4. One ordinary shuffle join on ``(key, salt)``.
+
+Every row still takes part: the sample only decides which keys are salted.
+Each row meets exactly one copy of its lookup match, so inner, left, semi
+and anti joins keep their meaning.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-HOT_FLAG = "_hot_key"
+SALT = "_salt"
 
 
 def hot_keys(df: DataFrame, key: str, sample_fraction: float = 0.01,
              max_hot_keys: int = 64, min_sample_count: int = 100,
-             seed: int = 17) -> DataFrame:
-    """The (at most ``max_hot_keys``) heaviest keys of a row sample that
-    occur at least ``min_sample_count`` times in it, heaviest first.
-
-    The sample only *detects* heavy keys; every row still takes part in the
-    join.  ``limit`` makes the size bound explicit, so the result is safe to
-    broadcast whatever the input size, and the whole detection stays lazy.
-    """
+             seed: int = 17) -> list:
+    """The heaviest keys of a row sample (at most ``max_hot_keys``, each seen
+    at least ``min_sample_count`` times in the sample), heaviest first."""
     sample = df.select(key).where(F.col(key).isNotNull()).sample(
-        fraction=sample_fraction, seed=seed
-    )
-    heavy = (
-        sample.groupBy(key).agg(F.count(F.lit(1)).alias("_c"))
-        .where(F.col("_c") >= F.lit(min_sample_count))
-        .orderBy(F.col("_c").desc(), F.col(key))
-        .limit(max_hot_keys)
-    )
-    return heavy.select(key)
-
-
-def split_hot_join(rows: DataFrame, lookup: DataFrame, key: str,
-                   how: str = "inner", hot: DataFrame | None = None,
-                   **hot_options) -> DataFrame:
-    """``rows.join(lookup, key, how)`` with heavy keys of ``rows`` joined
-    through a broadcast of their (unique) lookup rows.
-
-    ``how`` is one of ``inner``, ``left``, ``left_semi`` or ``left_anti``:
-    joins in which each row of ``rows`` is matched independently, so the
-    hot and cold parts can be joined separately and concatenated.
+        fraction=sample_fraction, seed=seed)
+    rows = (sample.groupBy(key).agg(F.count(F.lit(1)).alias("_c"))
+            .where(F.col("_c") >= F.lit(min_sample_count))
+            .orderBy(F.col("_c").desc(), F.col(key))
+            .limit(max_hot_keys)
+            .collect())
+    return [r[key] for r in rows]
+
+
+def salted_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner",
+                hot: Sequence | None = None, buckets: int = 32,
+                salt_columns: Sequence[str] | None = None, **hot_options) -> DataFrame:
+    """``rows.join(lookup, key, how)`` with the heavy keys of ``rows`` salted
+    over ``buckets`` partitions.
+
+    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``: joins in
+    which each row of ``rows`` is matched on its own.  ``hot`` gives the keys
+    to salt; by default they are detected with ``hot_keys``.  The salt of a
+    hot row hashes ``salt_columns`` (default: all columns of ``rows``).
     """
     if how not in ("inner", "left", "left_outer", "left_semi", "left_anti"):
-        raise ValueError(f"split_hot_join does not support how={how!r}")
-    hot = hot if hot is not None else hot_keys(rows, key, **hot_options)
-    flags = F.broadcast(hot.withColumn(HOT_FLAG, F.lit(True)))
-    tagged = rows.join(flags, key, "left")
-    hot_rows = tagged.where(F.col(HOT_FLAG)).drop(HOT_FLAG)
-    cold_rows = tagged.where(F.col(HOT_FLAG).isNull()).drop(HOT_FLAG)
-    hot_lookup = lookup.join(F.broadcast(hot), key, "left_semi")
-    joined_hot = hot_rows.join(F.broadcast(hot_lookup), key, how)
-    joined_cold = cold_rows.join(lookup, key, how)
-    return joined_hot.unionByName(joined_cold)
+        raise ValueError(f"salted_join does not support how={how!r}")
+    hot = list(hot) if hot is not None else hot_keys(rows, key, **hot_options)
+    if not hot:
+        return rows.join(lookup, key, how)
+    is_hot = F.col(key).isin(hot)
+    spread = F.pmod(F.xxhash64(*[F.col(c) for c in (salt_columns or rows.columns)]),
+                    F.lit(buckets))
+    salted_rows = rows.withColumn(SALT, F.when(is_hot, spread).otherwise(F.lit(0)).cast("int"))
+    all_salts = F.sequence(F.lit(0), F.lit(buckets - 1))
+    salted_lookup = lookup.withColumn(
+        SALT, F.explode(F.when(is_hot, all_salts).otherwise(F.array(F.lit(0)))))
+    return salted_rows.join(salted_lookup, [key, SALT], how).drop(SALT)

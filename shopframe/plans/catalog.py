@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from shopframe.functions.columns import cast_float, empty_to_null, first_nested, map_lookup
 from shopframe.operators.enrich import group_mean_count, reference_edges
 from shopframe.operators.profile import approx_quantiles, column_profile, exact_lower_quantile
-from shopframe.operators.skew import split_hot_join
+from shopframe.operators.skew import salted_join
 from shopframe.plans import features as feat
 from shopframe.sources.tables import read_input
 
@@ -111,7 +111,7 @@ def dangling_related_refs(spark: SparkSession, data_dir: str) -> DataFrame:
     counted = related_edge_table(product).groupBy("asin", "relation", "related_asin").agg(
         F.count(F.lit(1)).alias("occurrences"))
     known = product.select(F.col("asin").alias("related_asin"))
-    return split_hot_join(counted, known, "related_asin", "left_anti").select(
+    return salted_join(counted, known, "related_asin", "left_anti").select(
         "asin", "relation", "related_asin", "occurrences")
 
 
