@@ -43,22 +43,40 @@ def comparable(column: Column, dtype: T.DataType) -> Column:
     return column
 
 
+def distinct_count(column: Column, dtype: T.DataType,
+                   digest_over: int | None = 64) -> Column:
+    """Exact number of distinct non-null values, as an aggregate.
+
+    Strings longer than ``digest_over`` characters are counted by their
+    SHA-256 digest (32 bytes) rather than by their text, so counting the
+    distinct review texts shuffles digests, not the texts.  Short and long
+    values cannot be equal, so the two counts add up.
+    """
+    if digest_over is None or not isinstance(dtype, T.StringType):
+        return F.count_distinct(comparable(column, dtype))
+    long_text = F.length(column) > F.lit(digest_over)
+    short = F.count_distinct(F.when(~long_text, column))
+    digests = F.count_distinct(F.when(long_text, F.unhex(F.sha2(column, 256))))
+    return short + digests
+
+
 def column_profile(df: DataFrame, columns: Sequence[str],
-                   numeric: Sequence[str] = ()) -> DataFrame:
+                   numeric: Sequence[str] = (), digest_over: int | None = 64) -> DataFrame:
     """One row per column: ``column_name, row_count, null_count,
     distinct_count, mean, variance``.
 
     All statistics come from a single aggregation.  Exact distinct counts are
     planned by Spark as one expanded aggregation whose map-side partial step
     removes repeated values before the shuffle, so a hot value costs one row
-    per partition, not one row per occurrence.
+    per partition, not one row per occurrence.  Long strings travel as
+    digests (see ``distinct_count``).
     """
     types = {f.name: f.dataType for f in df.schema.fields}
     aggs: list[Column] = [F.count(F.lit(1)).alias("_rows")]
     for i, name in enumerate(columns):
         c = F.col(name)
         aggs.append(F.count_if(c.isNull()).alias(f"_n{i}"))
-        aggs.append(F.count_distinct(comparable(c, types[name])).alias(f"_d{i}"))
+        aggs.append(distinct_count(c, types[name], digest_over).alias(f"_d{i}"))
         if name in numeric:
             x = c.cast("double")
             aggs.append(F.avg(x).alias(f"_m{i}"))
@@ -148,3 +166,19 @@ def exact_lower_quantile(df: DataFrame, column: str, p: float = 0.5,
     if hit is None or below >= k:
         below, hit = select_in(None, None)
     return spark.createDataFrame([(n, float(hit))], schema)
+
+
+def column_profile_sql(table: str, columns: Sequence[str], numeric: Sequence[str] = (),
+                       maps: Sequence[str] = ()) -> str:
+    """Reference SQL (DuckDB dialect) for ``column_profile`` of ``table``."""
+    parts = []
+    for name in columns:
+        value = f"map_entries({name})" if name in maps else name
+        stats = (f"avg({name}), var_samp({name})" if name in numeric
+                 else "NULL::DOUBLE, NULL::DOUBLE")
+        parts.append(
+            f"SELECT '{name}' AS column_name, count(*) AS row_count, "
+            f"count(*) FILTER (WHERE {name} IS NULL) AS null_count, "
+            f"count(DISTINCT {value}) AS distinct_count, {stats} FROM {table}"
+        )
+    return "\nUNION ALL\n".join(parts)

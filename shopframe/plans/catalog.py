@@ -13,7 +13,12 @@ from pyspark.sql import functions as F
 
 from shopframe.functions.columns import cast_float, empty_to_null, first_nested, map_lookup
 from shopframe.operators.enrich import group_mean_count, reference_edges
-from shopframe.operators.profile import approx_quantiles, column_profile, exact_lower_quantile
+from shopframe.operators.profile import (
+    approx_quantiles,
+    column_profile,
+    column_profile_sql,
+    exact_lower_quantile,
+)
 from shopframe.operators.skew import salted_join
 from shopframe.plans import features as feat
 from shopframe.sources.tables import read_input
@@ -476,3 +481,6 @@ SELECT category, CAST(max(n) AS BIGINT) AS n,
        min(overall) FILTER (WHERE cum >= n * 0.75) AS q75
 FROM c GROUP BY category
 """
+
+PRODUCT_COLUMN_PROFILE_SQL = column_profile_sql(
+    "product", PRODUCT_COLUMNS, numeric=["price"], maps=["salesRank", "related"])

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopframe.functions.columns import month_of_epoch
-from shopframe.operators.profile import column_profile
+from shopframe.operators.profile import column_profile, column_profile_sql
 from shopframe.operators.reviews import REVIEW_COLUMNS, copy_groups, distinct_reviews
 from shopframe.session import new_run_dir
 from shopframe.sources.storage import write_parquet
@@ -177,3 +177,6 @@ APPROX_DISTINCT_REVIEWERS_SQL = """
 SELECT asin, count(*) AS reviews, count(DISTINCT reviewerID) AS reviewers
 FROM review GROUP BY asin
 """
+
+REVIEW_COLUMN_PROFILE_SQL = column_profile_sql(
+    "review", REVIEW_COLUMNS, numeric=["overall", "unixReviewTime"])

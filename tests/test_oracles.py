@@ -25,6 +25,7 @@ CASES = [
     (catalog.dangling_related_refs, catalog.DANGLING_RELATED_REFS_SQL),
     (catalog.nested_shape_audit, catalog.NESTED_SHAPE_AUDIT_SQL),
     (catalog.exact_price_median, catalog.EXACT_PRICE_MEDIAN_SQL),
+    (catalog.product_column_profile, catalog.PRODUCT_COLUMN_PROFILE_SQL),
     (catalog.distinct_top_categories, catalog.DISTINCT_TOP_CATEGORIES_SQL),
     (catalog.category_product_counts, catalog.CATEGORY_PRODUCT_COUNTS_SQL),
     (catalog.sales_rank_by_category, catalog.SALES_RANK_BY_CATEGORY_SQL),
@@ -43,6 +44,7 @@ CASES = [
     (reviews.dedup_reviews, reviews.DEDUP_REVIEWS_SQL),
     (reviews.resubmitted_reviews, reviews.RESUBMITTED_REVIEWS_SQL),
     (reviews.approx_distinct_reviewers, reviews.APPROX_DISTINCT_REVIEWERS_SQL),
+    (reviews.review_column_profile, reviews.REVIEW_COLUMN_PROFILE_SQL),
     (ml.title_tokens, ml.TITLE_TOKENS_SQL),
     (ml.title_word_counts, ml.TITLE_WORD_COUNTS_SQL),
     (ml.category_index, ml.CATEGORY_INDEX_SQL),

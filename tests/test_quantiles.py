@@ -50,3 +50,19 @@ def test_approx_quantiles_rank_bound(spark):
         hi = sum(1 for x in xs if x <= q)
         # some position held by q lies within 1% of p * n
         assert lo - 0.01 * n - 1 <= p * n <= hi + 0.01 * n + 1
+
+
+def test_column_profile_counts_long_text_exactly(spark):
+    from shopframe.operators.profile import column_profile
+
+    long_a, long_b = "a" * 100, "a" * 99 + "b"
+    rows = [(long_a, 1.0), (long_a, 2.0), (long_b, None), ("", 2.0), (None, float("nan")),
+            ("short", 3.0)]
+    df = spark.createDataFrame(rows, "t STRING, x DOUBLE")
+    got = {r["column_name"]: r for r in column_profile(df, ["t", "x"], numeric=["x"]).collect()}
+    plain = {r["column_name"]: r for r in
+             column_profile(df, ["t", "x"], numeric=["x"], digest_over=None).collect()}
+    assert got["t"]["distinct_count"] == plain["t"]["distinct_count"] == 4
+    assert got["t"]["null_count"] == 1 and got["x"]["null_count"] == 1
+    assert got["x"]["distinct_count"] == 4  # NaN counts as a value
+    assert got["t"]["mean"] is None
