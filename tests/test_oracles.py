@@ -5,7 +5,7 @@ import pytest
 from compare import assert_matches_sql
 from conftest import duck
 
-from shopframe.plans import catalog, features, ml, reports, reviews, streams, suite
+from shopframe.plans import blocks, catalog, features, ml, reports, reviews, streams, suite
 
 CASES = [
     (reports.rating_report, reports.RATING_REPORT_SQL),
@@ -55,6 +55,29 @@ CASES = [
     (streams.streaming_review_dedup, streams.STREAMING_REVIEW_DEDUP_SQL),
     (streams.incremental_rating_features, streams.INCREMENTAL_RATING_FEATURES_SQL),
     (suite.adapt_product, suite.ADAPT_INPUT_SQL),
+    (blocks.save_report, blocks.SAVE_REPORT_SQL),
+    (blocks.project_columns, blocks.PROJECT_COLUMNS_SQL),
+    (blocks.derive_conditional, blocks.DERIVE_CONDITIONAL_SQL),
+    (blocks.filter_nulls, blocks.FILTER_NULLS_SQL),
+    (blocks.filter_equals, blocks.FILTER_EQUALS_SQL),
+    (blocks.lookup_related, blocks.LOOKUP_RELATED_SQL),
+    (blocks.group_mean_count, blocks.GROUP_MEAN_COUNT_SQL),
+    (blocks.row_count, blocks.ROW_COUNT_SQL),
+    (blocks.column_mean, blocks.COLUMN_MEAN_SQL),
+    (blocks.column_variance, blocks.COLUMN_VARIANCE_SQL),
+    (blocks.null_count, blocks.NULL_COUNT_SQL),
+    (blocks.distinct_count, blocks.DISTINCT_COUNT_SQL),
+    (blocks.value_count, blocks.VALUE_COUNT_SQL),
+    (blocks.distinct_values, blocks.DISTINCT_VALUES_SQL),
+    (blocks.first_nested, blocks.FIRST_NESTED_SQL),
+    (blocks.empty_to_null, blocks.EMPTY_TO_NULL_SQL),
+    (blocks.first_map_key, blocks.FIRST_MAP_KEY_SQL),
+    (blocks.first_map_value, blocks.FIRST_MAP_VALUE_SQL),
+    (blocks.map_lookup, blocks.MAP_LOOKUP_SQL),
+    (blocks.size_or_null, blocks.SIZE_OR_NULL_SQL),
+    (blocks.cast_float, blocks.CAST_FLOAT_SQL),
+    (blocks.impute_mean, blocks.IMPUTE_MEAN_SQL),
+    (blocks.impute_constant, blocks.IMPUTE_CONSTANT_SQL),
 ]
 
 
