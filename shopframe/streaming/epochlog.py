@@ -1,16 +1,19 @@
 """Idempotent per-batch output for ``foreachBatch`` sinks.
 
 Structured Streaming may run a micro-batch again after a failure, with the
-same batch id.  ``EpochLog`` writes each batch to ``<root>/epoch=<id>``
-through a staging folder and an atomic rename, and skips a batch whose
-folder is already complete, so a replay changes nothing.
+same batch id.  ``EpochLog`` writes each batch to
+``<root>/batches/epoch=<id>`` through a staging folder and an atomic
+rename, and skips a batch whose folder is already complete, so a replay
+changes nothing.
 
 For keyed results (running aggregates, upserted rows) the current table is
 the newest version of every key.  ``EpochLog.current`` resolves it with one
 aggregation over the log: ``max`` of a struct whose first field is the
-ordering (by default the batch id).  Every ``compact_every`` batches the
-current table is written as ``<root>/snapshot=<id>`` so reads only combine
-the newest snapshot with the batches after it.
+ordering (by default the batch id).  The batches are read as one table
+partitioned by ``epoch``, so a read only lists and prunes folders.  Every
+``compact_every`` batches the current table is written as
+``<root>/snapshots/snapshot=<id>``, and reads combine the newest snapshot
+with the batches after it.
 """
 
 from __future__ import annotations
@@ -34,12 +37,20 @@ class EpochLog:
         self.order = order
         self.compact_every = compact_every
 
+    @property
+    def _batches(self) -> str:
+        return f"{self.root}/batches"
+
+    @property
+    def _snapshots(self) -> str:
+        return f"{self.root}/snapshots"
+
     # -- writing ---------------------------------------------------------------
 
-    def _commit(self, df: DataFrame, name: str) -> None:
+    def _commit(self, df: DataFrame, folder: str, name: str) -> None:
         spark = df.sparkSession
-        final = f"{self.root}/{name}"
-        if storage.is_complete(spark, final):
+        final = f"{folder}/{name}"
+        if storage.exists(spark, final):
             return
         staging = f"{self.root}/_staging/{name}-{run_id()}"
         try:
@@ -50,44 +61,40 @@ class EpochLog:
 
     def write(self, batch: DataFrame, epoch_id: int) -> None:
         """Persist one micro-batch (use as the ``foreachBatch`` function)."""
-        self._commit(batch.select(*[f.name for f in self.schema.fields]), f"epoch={epoch_id}")
+        cols = [f.name for f in self.schema.fields]
+        self._commit(batch.select(*cols), self._batches, f"epoch={epoch_id}")
         if self.compact_every and epoch_id > 0 and epoch_id % self.compact_every == 0:
             spark = batch.sparkSession
-            self._commit(self.current(spark, upto=epoch_id), f"snapshot={epoch_id}")
+            self._commit(self.current(spark, upto=epoch_id), self._snapshots,
+                         f"snapshot={epoch_id}")
 
     # -- reading ---------------------------------------------------------------
 
-    def _ids(self, spark: SparkSession, prefix: str) -> list[int]:
-        out = []
-        for name in storage.list_dirs(spark, self.root):
-            if name.startswith(prefix + "=") and storage.is_complete(spark, f"{self.root}/{name}"):
-                out.append(int(name.split("=", 1)[1]))
-        return sorted(out)
-
-    def _read(self, spark: SparkSession, name: str, epoch: int) -> DataFrame:
-        return (spark.read.schema(self.schema).parquet(f"{self.root}/{name}={epoch}")
-                .withColumn("_epoch", F.lit(epoch).cast("long")))
+    def _snapshot_ids(self, spark: SparkSession) -> list[int]:
+        return sorted(int(n.split("=", 1)[1]) for n in storage.list_dirs(spark, self._snapshots)
+                      if n.startswith("snapshot="))
 
     def batches(self, spark: SparkSession, after: int = -1, upto: int | None = None) -> DataFrame:
-        """All committed batches with id in ``(after, upto]``, tagged ``_epoch``."""
-        frames = [self._read(spark, "epoch", e) for e in self._ids(spark, "epoch")
-                  if e > after and (upto is None or e <= upto)]
-        if not frames:
+        """Committed batches with id in ``(after, upto]``, tagged ``_epoch``."""
+        if not storage.list_dirs(spark, self._batches):
             return spark.createDataFrame([], self.schema).withColumn("_epoch", F.lit(0).cast("long"))
-        out = frames[0]
-        for f in frames[1:]:
-            out = out.unionByName(f)
-        return out
+        schema = T.StructType(self.schema.fields + [T.StructField("epoch", T.LongType())])
+        rows = spark.read.schema(schema).option("basePath", self._batches).parquet(self._batches)
+        keep = F.col("epoch") > F.lit(after)
+        if upto is not None:
+            keep = keep & (F.col("epoch") <= F.lit(upto))
+        return rows.where(keep).withColumnRenamed("epoch", "_epoch")
 
     def current(self, spark: SparkSession, upto: int | None = None) -> DataFrame:
         """Newest version of every key, from the newest snapshot plus the
         batches after it."""
-        snaps = [s for s in self._ids(spark, "snapshot") if upto is None or s < upto]
-        base = None
-        if snaps:
-            base = self._read(spark, "snapshot", snaps[-1]).withColumn("_epoch", F.lit(-1).cast("long"))
+        snaps = [s for s in self._snapshot_ids(spark) if upto is None or s < upto]
         recent = self.batches(spark, after=snaps[-1] if snaps else -1, upto=upto)
-        rows = recent if base is None else base.unionByName(recent)
+        rows = recent
+        if snaps:
+            base = (spark.read.schema(self.schema).parquet(f"{self._snapshots}/snapshot={snaps[-1]}")
+                    .withColumn("_epoch", F.lit(-1).cast("long")))
+            rows = base.unionByName(recent)
         cols = [f.name for f in self.schema.fields]
         rest = [c for c in cols if c not in self.keys]
         first = self.order() if self.order else F.col("_epoch")

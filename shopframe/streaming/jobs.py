@@ -97,16 +97,26 @@ def run_daily_counts(stream: DataFrame, checkpoint: str, output: str,
 
 # --- exact-copy removal ----------------------------------------------------------
 
+def row_digest(columns: list[str]) -> F.Column:
+    """SHA-256 of a row's values (nulls included), as 32 bytes."""
+    as_json = F.to_json(F.struct(*columns), {"ignoreNullFields": "false"})
+    return F.unhex(F.sha2(as_json, 256))
+
+
 def run_review_dedup(stream: DataFrame, checkpoint: str, output: str,
                      delay: str = "1 day", available_now: bool = True):
     """Emit each distinct review row once, at its first arrival.
 
     Copies share ``ingestedAt``, which is also the arrival order, so a
-    watermark on it lets Spark forget a row's key once no copy can still
-    arrive.  The parquet sink commits each batch exactly once through its
-    metadata log.
+    watermark on it lets Spark forget a row once no copy can still arrive.
+    The state is keyed by the row's digest and ``ingestedAt`` (40 bytes per
+    row) rather than by the row itself, whose text can run to many
+    kilobytes.  The parquet sink commits each batch exactly once through
+    its metadata log.
     """
-    deduped = (stream.withWatermark("ingestedAt", delay).dropDuplicates(REVIEW_COLUMNS)
+    deduped = (stream.withColumn("_digest", row_digest(REVIEW_COLUMNS))
+               .withWatermark("ingestedAt", delay)
+               .dropDuplicates(["_digest", "ingestedAt"])
                .select(*REVIEW_COLUMNS))
     return _finish(_start(deduped, checkpoint, "append", path=output,
                           available_now=available_now), available_now)

@@ -122,3 +122,24 @@ def test_daily_counts_within_lateness_bounds(spark, odd_dir, dirs):
         on_time = int((~grp["late"]).sum())
         if on_time:
             assert on_time <= got.get(date, 0) <= len(grp)
+
+
+def test_epoch_log_compaction_and_replay(spark, scratch):
+    from pyspark.sql import types as T
+
+    from shopframe.streaming.epochlog import EpochLog
+
+    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.LongType())])
+    log = EpochLog(os.path.join(scratch, "log"), schema, ["k"], compact_every=2)
+    expect = {}
+    for epoch in range(7):
+        rows = [(f"k{epoch % 3}", epoch), (f"k{epoch}", 10 * epoch)]
+        log.write(spark.createDataFrame(rows, schema), epoch)
+        for k, v in rows:
+            expect[k] = v
+        # a replayed batch with other content is ignored
+        log.write(spark.createDataFrame([("k0", -1)], schema), epoch)
+    assert sorted(os.listdir(os.path.join(scratch, "log", "snapshots"))) == [
+        "snapshot=2", "snapshot=4", "snapshot=6"]
+    got = {r["k"]: r["v"] for r in log.current(spark).collect()}
+    assert got == expect
