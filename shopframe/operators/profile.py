@@ -163,8 +163,18 @@ def exact_lower_quantile(df: DataFrame, column: str, p: float = 0.5,
 
     lo, hi = head["b"]
     below, hit = select_in(lo, hi)
-    if hit is None or below >= k:
-        below, hit = select_in(None, None)
+    widen = 10
+    while hit is None or below >= k:
+        # The sketch's guarantee makes this rare; widen the bracket tenfold
+        # and only rank everything when the bracket already covers most ranks.
+        if widen * 6 * eps >= 0.5:
+            below, hit = select_in(None, None)
+            break
+        lo_w, hi_w = values.agg(F.percentile_approx(
+            "v", [max(0.0, p - 3 * eps * widen), min(1.0, p + 3 * eps * widen)],
+            bracket_accuracy)).first()[0]
+        below, hit = select_in(lo_w, hi_w)
+        widen *= 10
     return spark.createDataFrame([(n, float(hit))], schema)
 
 

@@ -183,8 +183,10 @@ def price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """``p, price`` for p = 0.0, 0.1, ..., 1.0 within 1% rank error."""
     probabilities = [i / 10 for i in range(11)]
     q = approx_quantiles(_product(spark, data_dir), "price", probabilities, 0.01)
-    return q.select(F.posexplode("quantiles").alias("i", "price")).select(
-        (F.col("i") / F.lit(10)).cast("double").alias("p"), "price")
+    # One row per probability even when there is no price (then null).
+    return q.select(F.explode(F.sequence(F.lit(0), F.lit(10))).alias("i"), "quantiles").select(
+        (F.col("i") / F.lit(10)).cast("double").alias("p"),
+        F.get("quantiles", F.col("i")).alias("price"))
 
 
 # --- per-group summaries -------------------------------------------------------------

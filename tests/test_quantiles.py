@@ -66,3 +66,19 @@ def test_column_profile_counts_long_text_exactly(spark):
     assert got["t"]["null_count"] == 1 and got["x"]["null_count"] == 1
     assert got["x"]["distinct_count"] == 4  # NaN counts as a value
     assert got["t"]["mean"] is None
+
+
+def test_price_quantiles_without_prices(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from shopframe.plans.catalog import price_quantiles
+    from shopframe.sources.schemas import PRODUCT
+
+    product = spark.createDataFrame([("a",)], "asin STRING").select(*[
+        F.col("asin") if f.name == "asin" else F.lit(None).cast(f.dataType).alias(f.name)
+        for f in PRODUCT.fields
+    ])
+    product.write.parquet(f"{scratch}/product.parquet")
+    rows = price_quantiles(spark, scratch).collect()
+    assert [r["p"] for r in rows] == [i / 10 for i in range(11)]
+    assert all(r["price"] is None for r in rows)
