@@ -40,10 +40,20 @@ def build_session(app_name: str = "shopframe", master: str | None = None,
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster-wide folder named by ``spark.checkpoint.dir``."""
+    """The cluster-wide folder named by ``spark.checkpoint.dir``.
+
+    A local session (``local[...]`` master, one machine) without the setting
+    gets a fresh folder of its own; a cluster session must name one that
+    every executor can reach.
+    """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    if not path and spark.sparkContext.master.startswith("local"):
+        import tempfile
+
+        path = tempfile.mkdtemp(prefix="shopframe-")
+        spark.conf.set("spark.checkpoint.dir", path)
     if not path:
         raise ValueError(
             "spark.checkpoint.dir is not set; point it at a folder every "
