@@ -55,6 +55,34 @@ def fit_word_vectors(tokens: DataFrame, size: int = 16, min_count: int = 100,
     return w2v.fit(trainable)
 
 
+def fit_or_load_word_vectors(tokens: DataFrame, model_dir: str, **params) -> Word2VecModel | None:
+    """``fit_word_vectors``, trained once per ``model_dir``.
+
+    Training on several partitions is not bit-for-bit repeatable, so jobs
+    that must share one set of vectors (vocabulary, neighbours, title
+    averages) load the model saved here instead of retraining.  The model is
+    saved to a staging folder and renamed into place; if another run got
+    there first, its model is used.
+    """
+    from shopframe.session import run_id
+    from shopframe.sources import storage
+
+    spark = tokens.sparkSession
+    if storage.is_complete(spark, f"{model_dir}/metadata"):
+        return Word2VecModel.load(model_dir)
+    model = fit_word_vectors(tokens, **params)
+    if model is None:
+        return None
+    staging = f"{model_dir}-{run_id()}.staging"
+    try:
+        model.write().save(staging)
+        if not storage.rename(spark, staging, model_dir):
+            return Word2VecModel.load(model_dir)
+    finally:
+        storage.delete_own(spark, staging)
+    return model
+
+
 def vocabulary(model: Word2VecModel | None, spark: SparkSession) -> DataFrame:
     """``word, vector`` (array<double>) for every vocabulary word."""
     if model is None:

@@ -6,11 +6,13 @@ model-ready rating tables ``ml_features_train`` / ``ml_features_test``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopframe.operators import embed, encode, trees
-from shopframe.sources.tables import read_input
+from shopframe.session import output_root
+from shopframe.sources.storage import fingerprint
+from shopframe.sources.tables import input_path, read_input
 
 VECTOR_SIZE = 16
 MIN_COUNT = 100
@@ -41,16 +43,25 @@ def default_query_words(counts: DataFrame, n: int = 3) -> list[str]:
     return [r["word"] for r in rows]
 
 
-def _word_model(spark: SparkSession, data_dir: str, partitions: int = 4):
+def word_model(spark: SparkSession, data_dir: str, partitions: int = 4):
+    """Title tokens and the word-vector model for ``data_dir``.
+
+    The model is trained once per version of the input and parameters and
+    kept under the output root, so every job over the same titles uses the
+    same vectors.
+    """
     tokens = embed.title_tokens(_processed(spark, data_dir))
-    model = embed.fit_word_vectors(tokens, size=VECTOR_SIZE, min_count=MIN_COUNT,
-                                   partitions=partitions)
+    source = input_path(data_dir, "product_processed")
+    key = f"{fingerprint(spark, source)}-s{VECTOR_SIZE}-m{MIN_COUNT}-p{partitions}"
+    model = embed.fit_or_load_word_vectors(
+        tokens, f"{output_root(spark)}/models/word2vec/{key}",
+        size=VECTOR_SIZE, min_count=MIN_COUNT, partitions=partitions)
     return tokens, model
 
 
 def title_word_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """``word, vector`` for the learned vocabulary."""
-    _, model = _word_model(spark, data_dir)
+    _, model = word_model(spark, data_dir)
     return embed.vocabulary(model, spark)
 
 
@@ -58,7 +69,7 @@ def nearest_title_words(spark: SparkSession, data_dir: str,
                         words: list[str] | None = None, k: int = 10) -> DataFrame:
     """``query_word, rank, word, similarity`` for the query words (default:
     the three most frequent title words)."""
-    tokens, model = _word_model(spark, data_dir)
+    tokens, model = word_model(spark, data_dir)
     if words is None:
         words = default_query_words(embed.token_counts(tokens, min_count=MIN_COUNT))
     rows = embed.nearest_words(model, words, k)
@@ -68,7 +79,7 @@ def nearest_title_words(spark: SparkSession, data_dir: str,
 
 def title_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """``asin, title_vector``: average word vector of each title."""
-    tokens, model = _word_model(spark, data_dir)
+    tokens, model = word_model(spark, data_dir)
     return embed.title_vectors(model, tokens, VECTOR_SIZE)
 
 
@@ -98,19 +109,14 @@ def category_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def category_shares(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``category_index, category, share``: the mean one-hot vector."""
+    """``category_index, category, share``: the mean one-hot vector.  The
+    window spans the index, one row per category."""
     index = encode.category_index(_processed(spark, data_dir))
-    total = F.sum("products").over(_whole())
+    total = F.sum("products").over(Window.partitionBy())
     return index.select("category_index", "category",
                         (F.col("products") / total).alias("share"))
 
 
-def _whole():
-    from pyspark.sql import Window
-    # One window over the per-category rows (one row per category).
-    return Window.partitionBy()
-
-
 def _pca(spark: SparkSession, data_dir: str) -> tuple[DataFrame, encode.CategoryPCA]:
     processed = _processed(spark, data_dir)
     return processed, encode.fit_category_pca(encode.category_index(processed), PCA_K)

@@ -126,13 +126,12 @@ def title_embedding_report(spark: SparkSession, data_dir: str,
     Query words default to the three most frequent title words.
     """
     processed = read_input(spark, data_dir, "product_processed")
-    tokens = embed.title_tokens(processed)
+    tokens, model = ml.word_model(spark, data_dir)
     counts = embed.token_counts(tokens, min_count=ml.MIN_COUNT)
     words = [word_0, word_1, word_2]
     if any(w is None for w in words):
         defaults = iter(ml.default_query_words(counts, 3) + [""] * 3)
         words = [w if w is not None else next(defaults) for w in words]
-    model = embed.fit_word_vectors(tokens, size=ml.VECTOR_SIZE, min_count=ml.MIN_COUNT)
     sizes = counts.agg(F.count_if("in_vocabulary").alias("v")).first()["v"]
     report = spark.createDataFrame(
         [(processed.count(), int(sizes), *[embed.synonyms(model, w) for w in words])],

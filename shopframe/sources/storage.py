@@ -79,3 +79,21 @@ def write_parquet(df: DataFrame, path: str) -> DataFrame:
         raise FileExistsError(f"refusing to write into existing {path}")
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """Identity of the files under ``path`` (names, sizes, modification
+    times): changes whenever the data does."""
+    import hashlib
+
+    fs, p = _fs_path(spark, path)
+    h = hashlib.sha1(path.encode())
+    if fs.exists(p):
+        files = fs.listFiles(p, True)
+        entries = []
+        while files.hasNext():
+            st = files.next()
+            entries.append(f"{st.getPath()}|{st.getLen()}|{st.getModificationTime()}")
+        for e in sorted(entries):
+            h.update(e.encode())
+    return h.hexdigest()[:16]
