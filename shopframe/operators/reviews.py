@@ -23,6 +23,14 @@ def copy_groups(review: DataFrame) -> DataFrame:
     return review.groupBy(*REVIEW_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
 
 
+def row_digest(columns: list[str] | None = None) -> Column:
+    """SHA-256 of a row's values, nulls included, as 32 bytes.  Two rows
+    have the same digest exactly when they are copies (SHA-256 collisions
+    are not a practical concern)."""
+    as_json = F.to_json(F.struct(*(columns or REVIEW_COLUMNS)), {"ignoreNullFields": "false"})
+    return F.unhex(F.sha2(as_json, 256))
+
+
 def distinct_reviews(review: DataFrame) -> DataFrame:
     """One row per group of exact copies, columns unchanged."""
     return review.dropDuplicates(REVIEW_COLUMNS)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shopframe.functions.columns import month_of_epoch
 from shopframe.operators.profile import column_profile, column_profile_sql
-from shopframe.operators.reviews import REVIEW_COLUMNS, copy_groups, distinct_reviews
+from shopframe.operators.reviews import REVIEW_COLUMNS, copy_groups, distinct_reviews, row_digest
 from shopframe.session import new_run_dir
 from shopframe.sources.storage import write_parquet
 from shopframe.sources.tables import read_input
@@ -85,8 +85,16 @@ def dedup_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resubmitted_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reviewer-product pairs with two or more distinct rows: versions,
-    first and last arrival, and whether the rating changed."""
-    rows = distinct_reviews(_review(spark, data_dir))
+    first and last arrival, and whether the rating changed.
+
+    Distinct rows are told apart by their digest, so the shuffles carry the
+    key, two small columns and 32 bytes per row instead of the review text.
+    """
+    review = _review(spark, data_dir)
+    rows = (review.select("reviewerID", "asin", "ingestedAt", "overall",
+                          row_digest().alias("_digest"))
+            .groupBy("reviewerID", "asin", "_digest")
+            .agg(F.first("ingestedAt").alias("ingestedAt"), F.first("overall").alias("overall")))
     return (rows.groupBy("reviewerID", "asin").agg(
                 F.count(F.lit(1)).alias("versions"),
                 F.min("ingestedAt").alias("first_ingested_at"),

@@ -13,7 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shopframe.operators.reviews import KEY, REVIEW_COLUMNS, latest_order, latest_per_key
+from shopframe.operators.reviews import (
+    KEY,
+    REVIEW_COLUMNS,
+    latest_order,
+    latest_per_key,
+    row_digest,
+)
 from shopframe.sources.schemas import REVIEW
 from shopframe.streaming.epochlog import EpochLog
 from shopframe.streaming.source import review_stream
@@ -97,12 +103,6 @@ def run_daily_counts(stream: DataFrame, checkpoint: str, output: str,
 
 # --- exact-copy removal ----------------------------------------------------------
 
-def row_digest(columns: list[str]) -> F.Column:
-    """SHA-256 of a row's values (nulls included), as 32 bytes."""
-    as_json = F.to_json(F.struct(*columns), {"ignoreNullFields": "false"})
-    return F.unhex(F.sha2(as_json, 256))
-
-
 def run_review_dedup(stream: DataFrame, checkpoint: str, output: str,
                      delay: str = "1 day", available_now: bool = True):
     """Emit each distinct review row once, at its first arrival.
