@@ -85,9 +85,15 @@ class EpochLog:
             keep = keep & (F.col("epoch") <= F.lit(upto))
         return rows.where(keep).withColumnRenamed("epoch", "_epoch")
 
-    def current(self, spark: SparkSession, upto: int | None = None) -> DataFrame:
+    def current(self, spark: SparkSession, upto: int | None = None,
+                only: DataFrame | None = None) -> DataFrame:
         """Newest version of every key, from the newest snapshot plus the
-        batches after it."""
+        batches after it.
+
+        ``only`` (a DataFrame of key columns, or a subset of them) restricts
+        the result to the matching keys; the restriction is applied before
+        the rows are grouped, so just those keys' rows are shuffled.
+        """
         snaps = [s for s in self._snapshot_ids(spark) if upto is None or s < upto]
         recent = self.batches(spark, after=snaps[-1] if snaps else -1, upto=upto)
         rows = recent
@@ -95,6 +101,8 @@ class EpochLog:
             base = (spark.read.schema(self.schema).parquet(f"{self._snapshots}/snapshot={snaps[-1]}")
                     .withColumn("_epoch", F.lit(-1).cast("long")))
             rows = base.unionByName(recent)
+        if only is not None:
+            rows = rows.join(only, list(only.columns), "left_semi")
         cols = [f.name for f in self.schema.fields]
         rest = [c for c in cols if c not in self.keys]
         first = self.order() if self.order else F.col("_epoch")

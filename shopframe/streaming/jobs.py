@@ -173,7 +173,7 @@ def run_incremental_features(stream: DataFrame, checkpoint: str, merged_output:
         spark = batch.sparkSession
         reduced = merge_batch(batch, epoch_id, merged)
         touched = reduced.select("asin").distinct()
-        current = merged.current(spark).join(touched, "asin", "left_semi")
+        current = merged.current(spark, only=touched)
         feats.write(rating_features_from(current), epoch_id)
 
     return _finish(_start(stream, checkpoint, "append", batch_fn,
