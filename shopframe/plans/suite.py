@@ -9,13 +9,15 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopframe import __version__
+
 from shopframe.plans.reports import REPORTS, TASKS
 from shopframe.session import output_root as session_output_root
 from shopframe.session import run_id
 from shopframe.sources import storage
 from shopframe.sources.reports import report_exists, report_path
 from shopframe.sources.schemas import PRODUCT, SCHEMAS
-from shopframe.sources.tables import adapt_input, read_input
+from shopframe.sources.tables import adapt_input, input_path, read_input
 
 
 def curate(spark: SparkSession, data_dir: str, curated_root: str,
@@ -95,11 +97,20 @@ def run_reports(spark: SparkSession, data_dir: str, root: str,
     return out
 
 
+def suite_tag(spark: SparkSession, data_dir: str) -> str:
+    """Identity of one suite run: the input files and the library version.
+    Changed data or code starts a new folder instead of resuming."""
+    h = hashlib.sha1(f"{data_dir.rstrip('/')}|{__version__}".encode())
+    for name in SCHEMAS:
+        h.update(storage.fingerprint(spark, input_path(data_dir, name)).encode())
+    return h.hexdigest()[:16]
+
+
 def report_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eight reports under a folder of the output root that is fixed
-    per input folder, so repeated calls resume instead of recomputing."""
-    tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
-    return run_reports(spark, data_dir, f"{session_output_root(spark)}/report_suite/{tag}")
+    per input version, so a repeated call resumes instead of recomputing."""
+    root = f"{session_output_root(spark)}/report_suite/{suite_tag(spark, data_dir)}"
+    return run_reports(spark, data_dir, root)
 
 
 ADAPT_INPUT_SQL = "SELECT * FROM product"

@@ -69,9 +69,72 @@ def read_input(spark: SparkSession, root: str, name: str,
         return spark.read.schema(schema).parquet(path)
     if fmt == "json":
         return spark.read.schema(schema).option("mode", "FAILFAST").json(path)
+    if fmt == "csv":
+        return _read_csv(spark, path, schema)
     raise ValueError(f"unsupported input format {fmt!r}")
 
 
+#: CSV layout: a header, values kept verbatim (no trimming), ``\N`` for
+#: null so that a quoted empty string stays an empty string, and quoted
+#: values may span lines.
+CSV_OPTIONS = {
+    "header": "true",
+    "nullValue": "\\N",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "multiLine": "true",
+}
+
+
+def _nested(dt: T.DataType) -> bool:
+    return isinstance(dt, (T.ArrayType, T.MapType, T.StructType))
+
+
+def _read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """CSV with a header; nested columns are held as JSON text.
+
+    Flat columns are parsed by the CSV reader with their declared types and
+    nested ones by ``from_json``, both in FAILFAST mode, so a value that does
+    not fit its type fails the job.  Header names are checked first.
+    """
+    carrier = T.StructType([
+        T.StructField(f.name, T.StringType() if _nested(f.dataType) else f.dataType)
+        for f in schema.fields
+    ])
+    header = spark.read.options(**CSV_OPTIONS).csv(path).columns
+    missing = [f.name for f in schema.fields if f.name not in header]
+    if missing:
+        raise SchemaMismatch(f"{path}: missing columns {missing}")
+    raw = (spark.read.schema(carrier).options(**CSV_OPTIONS).option("mode", "FAILFAST")
+           .option("enforceSchema", "false").csv(path))
+    return raw.select(*[
+        F.from_json(F.col(f.name), f.dataType, {"mode": "FAILFAST"}).alias(f.name)
+        if _nested(f.dataType) else F.col(f.name)
+        for f in schema.fields
+    ])
+
+
+#: Timestamps keep their microseconds in text formats.
+TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
+
+def write_csv(df: DataFrame, path: str) -> None:
+    """Write ``df`` as CSV with a header, nested columns as JSON text (the
+    layout ``read_input(..., fmt="csv")`` reads)."""
+    df.select(*[
+        F.to_json(F.col(f.name), {"timestampFormat": TIMESTAMP_FORMAT}).alias(f.name)
+        if _nested(f.dataType) else F.col(f.name)
+        for f in df.schema.fields
+    ]).write.options(**CSV_OPTIONS).option("timestampFormat", TIMESTAMP_FORMAT).csv(path)
+
+
+def write_json(df: DataFrame, path: str) -> None:
+    """Write ``df`` as JSON lines, nulls written out and timestamps with
+    microseconds (the layout ``read_input(..., fmt="json")`` reads)."""
+    (df.write.option("ignoreNullFields", "false")
+     .option("timestampFormat", TIMESTAMP_FORMAT).json(path))
+
+
 def load_inputs(spark: SparkSession, root: str,
                 names: list[str] | None = None, fmt: str = "parquet") -> dict[str, DataFrame]:
     """All named inputs (default: the five) keyed by name."""

@@ -75,3 +75,28 @@ def test_report_suite_resumes(spark, small_dir, scratch):
     assert os.path.getmtime(os.path.join(scratch, "task_1", "_SUCCESS")) == before
     assert [out[t]["field_count"] for t in sorted(TASKS.values())] == [7, 7, 7, 8, 5, 3, 1, 5]
     assert {r["report"] for r in out.values()} == set(TASKS)
+
+
+@pytest.mark.parametrize("fmt", ["json", "csv"])
+def test_text_formats_round_trip(spark, odd_dir, scratch, fmt):
+    from shopframe.sources.tables import write_csv, write_json
+
+    for name in ("product", "review"):
+        df = read_input(spark, odd_dir, name)
+        target = os.path.join(scratch, f"{name}.{fmt}")
+        (write_json if fmt == "json" else write_csv)(df, target)
+        back = read_input(spark, scratch, name, fmt=fmt)
+        assert same_rows(rows_of(back), rows_of(df))[0], name
+
+
+def test_csv_type_errors_fail(spark, scratch):
+    path = os.path.join(scratch, "ml_features_train.csv")
+    os.makedirs(path)
+    with open(os.path.join(path, "part-0.csv"), "w") as fh:
+        fh.write("row_id,features,overall\n1,\"[1.0,2.0]\",4.0\n2,\"[1.0,2.0]\",four\n")
+    with pytest.raises(Exception):
+        read_input(spark, scratch, "ml_features_train", fmt="csv").collect()
+    with open(os.path.join(path, "part-0.csv"), "w") as fh:
+        fh.write("row_id,overall\n1,4.0\n")
+    with pytest.raises(SchemaMismatch):
+        read_input(spark, scratch, "ml_features_train", fmt="csv")
