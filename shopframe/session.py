@@ -78,3 +78,26 @@ def run_id() -> str:
 def new_run_dir(spark: SparkSession, *parts: str) -> str:
     """A fresh folder under the output root for one run of a job."""
     return "/".join([output_root(spark), *parts, run_id()])
+
+
+def tune_for_input(spark: SparkSession, data_dir: str, names=None,
+                   target_partition_bytes: int = 256 << 20, expansion: float = 3.0) -> int:
+    """Size shuffles for the inputs under ``data_dir``.
+
+    Sets ``spark.sql.shuffle.partitions`` so that a shuffle of the whole
+    (decompressed, ``expansion`` times the files) input gives partitions of
+    about ``target_partition_bytes``, never fewer than the cluster's default
+    parallelism, and tells adaptive execution the same target so it
+    coalesces smaller shuffles.  Returns the partition count.
+    """
+    from shopframe.sources.schemas import SCHEMAS
+    from shopframe.sources.storage import size_of
+    from shopframe.sources.tables import input_path
+
+    total = sum(size_of(spark, input_path(data_dir, n)) for n in (names or SCHEMAS))
+    parts = max(spark.sparkContext.defaultParallelism,
+                int(-(-total * expansion // target_partition_bytes)))
+    spark.conf.set("spark.sql.shuffle.partitions", str(parts))
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", str(target_partition_bytes))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", str(min(target_partition_bytes, 512 << 20)))
+    return parts

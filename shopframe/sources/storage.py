@@ -97,3 +97,11 @@ def fingerprint(spark: SparkSession, path: str) -> str:
         for e in sorted(entries):
             h.update(e.encode())
     return h.hexdigest()[:16]
+
+
+def size_of(spark: SparkSession, path: str) -> int:
+    """Total bytes of the files under ``path`` (0 if it does not exist)."""
+    fs, p = _fs_path(spark, path)
+    if not fs.exists(p):
+        return 0
+    return int(fs.getContentSummary(p).getLength())

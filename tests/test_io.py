@@ -100,3 +100,18 @@ def test_csv_type_errors_fail(spark, scratch):
         fh.write("row_id,overall\n1,4.0\n")
     with pytest.raises(SchemaMismatch):
         read_input(spark, scratch, "ml_features_train", fmt="csv")
+
+
+def test_tune_for_input(spark, small_dir):
+    from shopframe.session import tune_for_input
+
+    keys = ["spark.sql.shuffle.partitions", "spark.sql.adaptive.advisoryPartitionSizeInBytes",
+            "spark.sql.files.maxPartitionBytes"]
+    before = {k: spark.conf.get(k) for k in keys}
+    try:
+        parts = tune_for_input(spark, small_dir)
+        assert parts == spark.sparkContext.defaultParallelism
+        assert tune_for_input(spark, small_dir, target_partition_bytes=1 << 10) > parts
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
