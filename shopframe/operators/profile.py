@@ -178,6 +178,18 @@ def exact_lower_quantile(df: DataFrame, column: str, p: float = 0.5,
     return spark.createDataFrame([(n, float(hit))], schema)
 
 
+def vector_mean(df: DataFrame, column: str) -> DataFrame:
+    """One row, ``mean``: the element-wise mean of a vector or
+    ``array<double>`` column, as one distributed aggregation."""
+    from pyspark.ml.functions import array_to_vector, vector_to_array
+    from pyspark.ml.stat import Summarizer
+
+    c = F.col(column)
+    if isinstance(df.schema[column].dataType, T.ArrayType):
+        c = array_to_vector(c)
+    return df.select(Summarizer.mean(c).alias("_m")).select(vector_to_array("_m").alias("mean"))
+
+
 def column_profile_sql(table: str, columns: Sequence[str], numeric: Sequence[str] = (),
                        maps: Sequence[str] = ()) -> str:
     """Reference SQL (DuckDB dialect) for ``column_profile`` of ``table``."""

@@ -115,3 +115,49 @@ def test_split_is_layout_independent(spark, seed):
     a = trees.holdout_split(data.repartition(7), seed=seed)[1].select("row_id").collect()
     b = trees.holdout_split(data.coalesce(1), seed=seed)[1].select("row_id").collect()
     assert sorted(a) == sorted(b)
+
+
+def test_vector_mean_of_one_hot_is_shares(spark, small_dir):
+    from shopframe.operators.profile import vector_mean
+    from shopframe.plans import ml
+
+    one_hot = ml.category_one_hot(spark, small_dir)
+    mean = vector_mean(one_hot, "one_hot").first()["mean"]
+    shares = [r["share"] for r in ml.category_shares(spark, small_dir).orderBy("category_index").collect()]
+    assert np.allclose(mean, shares)
+
+
+def lineitem_examples(spark, data_dir):
+    """Planted-signal regression rows from lineitem: four coarse features and
+    a 1..5 label derived from them."""
+    li = spark.read.parquet(f"{data_dir}/lineitem.parquet")
+    f0 = F.ceil(F.col("l_quantity") / 2).cast("double")
+    f1 = F.round(F.col("l_discount") * 100).cast("double")
+    f2 = F.round(F.col("l_tax") * 100).cast("double")
+    f3 = F.col("l_linenumber").cast("double")
+    label = F.least(F.lit(5.0), F.greatest(F.lit(1.0), F.ceil(
+        (2 * f0 + 2 * f1 - f2 + F.pmod(F.col("l_suppkey"), F.lit(10))) / 14).cast("double")))
+    return li.select("l_orderkey", F.array(f0, f1, f2, f3).alias("features"), label.alias("overall"))
+
+
+def test_trees_on_planted_lineitem_signal(spark):
+    import os
+
+    from conftest import data_root
+
+    rows = lineitem_examples(spark, os.path.join(data_root(), "sf0.01"))
+    test = rows.where(F.pmod("l_orderkey", F.lit(5)) == 0)
+    train = rows.where(F.pmod("l_orderkey", F.lit(5)) != 0)
+    assert (test.count(), train.count()) == (12066, 47934)
+    assert trees.rmse(trees.predict(trees.fit_tree(train, 5), test)) == pytest.approx(0.412737, abs=1e-6)
+    valid = train.where(F.pmod("l_orderkey", F.lit(4)) == 0)
+    fit = train.where(F.pmod("l_orderkey", F.lit(4)) != 0)
+    scores = dict(trees.depth_sweep(fit, valid, (5, 7, 9, 12)))
+    assert scores[5] == pytest.approx(0.413772, abs=1e-6)
+    assert scores[7] == pytest.approx(0.371394, abs=1e-6)
+    assert scores[9] == pytest.approx(0.352544, abs=1e-6)
+    assert scores[12] == pytest.approx(0.377170, abs=1e-3)
+    depth, _ = trees.select_best(list(scores.items()))
+    assert depth == 9
+    refit = trees.rmse(trees.predict(trees.fit_tree(train, depth), test))
+    assert refit == pytest.approx(0.349140, abs=1e-6)
