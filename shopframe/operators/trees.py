@@ -81,15 +81,25 @@ def holdout_split(df: DataFrame, key: str = "row_id", weights=(0.75, 0.25),
 
 def depth_sweep(fit: DataFrame, valid: DataFrame, depths: Sequence[int] = (5, 7, 9, 12),
                 label: str = "overall", features: str = "features",
-                seed: int = SEED) -> list[tuple[int, float]]:
-    """Validation RMSE per depth, all trees fit on the same cached part."""
+                seed: int = SEED, parallelism: int | None = None) -> list[tuple[int, float]]:
+    """Validation RMSE per depth, all trees fit on the same cached part.
+
+    The fits are independent, so up to ``parallelism`` of them (default: all)
+    run as concurrent Spark jobs, as Spark ML's own tuning estimators do;
+    the scheduler interleaves their tasks on the executors.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
     fit_v = as_vectors(fit, features).persist(StorageLevel.MEMORY_AND_DISK)
     valid_v = as_vectors(valid, features).persist(StorageLevel.MEMORY_AND_DISK)
+
+    def score(depth: int) -> float:
+        model = tree_estimator(depth, label, features, seed=seed).fit(fit_v)
+        return rmse(model.transform(valid_v), label)
+
     try:
-        est = tree_estimator(label=label, features=features, seed=seed)
-        maps = [{est.maxDepth: d} for d in depths]
-        models = dict(est.fitMultiple(fit_v, maps))
-        return [(d, rmse(models[i].transform(valid_v), label)) for i, d in enumerate(depths)]
+        with ThreadPoolExecutor(max_workers=max(1, parallelism or len(depths))) as pool:
+            return list(zip(depths, pool.map(score, depths)))
     finally:
         fit_v.unpersist()
         valid_v.unpersist()
