@@ -121,6 +121,41 @@ def approx_distinct_reviewers(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum("n").alias("reviews"), F.count("reviewerID").alias("reviewers"))
 
 
+def helpful_vote_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``asin, reviews, voted_reviews, helpful_votes, total_votes,
+    helpful_share`` per reviewed product.
+
+    ``helpful`` holds ``[helpful votes, total votes]``; the share is the
+    helpful votes over all votes of the product's reviews, null when no
+    review received a vote.  Repeated rows count each time.
+    """
+    review = _review(spark, data_dir)
+    helpful = F.get(F.col("helpful"), 0).cast("bigint")
+    total = F.get(F.col("helpful"), 1).cast("bigint")
+    return review.groupBy("asin").agg(
+        F.count(F.lit(1)).alias("reviews"),
+        F.count_if(total > 0).alias("voted_reviews"),
+        F.coalesce(F.sum(helpful), F.lit(0)).alias("helpful_votes"),
+        F.coalesce(F.sum(total), F.lit(0)).alias("total_votes"),
+    ).withColumn("helpful_share",
+                 F.col("helpful_votes") / F.nullif(F.col("total_votes"), F.lit(0)))
+
+
+def review_text_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``asin, reviews, empty_texts, mean_length, max_length`` per reviewed
+    product: review text length in characters; a null or empty text counts
+    as empty and has no length."""
+    review = _review(spark, data_dir)
+    text = F.col("reviewText")
+    length = F.when(text != F.lit(""), F.length(text))
+    return review.groupBy("asin").agg(
+        F.count(F.lit(1)).alias("reviews"),
+        F.count_if(text.isNull() | (text == F.lit(""))).alias("empty_texts"),
+        F.avg(length).alias("mean_length"),
+        F.max(length).alias("max_length"),
+    )
+
+
 def review_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, nulls, distinct values, and mean/variance of ``overall`` and
     ``unixReviewTime``, per review column."""
@@ -188,3 +223,19 @@ FROM review GROUP BY asin
 
 REVIEW_COLUMN_PROFILE_SQL = column_profile_sql(
     "review", REVIEW_COLUMNS, numeric=["overall", "unixReviewTime"])
+
+HELPFUL_VOTE_SHARES_SQL = """
+SELECT asin, count(*) AS reviews, count(*) FILTER (WHERE helpful[2] > 0) AS voted_reviews,
+       coalesce(sum(helpful[1]), 0)::BIGINT AS helpful_votes,
+       coalesce(sum(helpful[2]), 0)::BIGINT AS total_votes,
+       sum(helpful[1]) / NULLIF(sum(helpful[2]), 0) AS helpful_share
+FROM review GROUP BY asin
+"""
+
+REVIEW_TEXT_PROFILE_SQL = """
+SELECT asin, count(*) AS reviews,
+       count(*) FILTER (WHERE reviewText IS NULL OR reviewText = '') AS empty_texts,
+       avg(CASE WHEN reviewText <> '' THEN length(reviewText) END) AS mean_length,
+       max(CASE WHEN reviewText <> '' THEN length(reviewText) END) AS max_length
+FROM review GROUP BY asin
+"""

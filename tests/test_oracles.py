@@ -45,6 +45,8 @@ CASES = [
     (reviews.resubmitted_reviews, reviews.RESUBMITTED_REVIEWS_SQL),
     (reviews.approx_distinct_reviewers, reviews.APPROX_DISTINCT_REVIEWERS_SQL),
     (reviews.review_column_profile, reviews.REVIEW_COLUMN_PROFILE_SQL),
+    (reviews.helpful_vote_shares, reviews.HELPFUL_VOTE_SHARES_SQL),
+    (reviews.review_text_profile, reviews.REVIEW_TEXT_PROFILE_SQL),
     (ml.title_tokens, ml.TITLE_TOKENS_SQL),
     (ml.title_word_counts, ml.TITLE_WORD_COUNTS_SQL),
     (ml.category_index, ml.CATEGORY_INDEX_SQL),
