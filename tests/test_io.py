@@ -115,3 +115,11 @@ def test_tune_for_input(spark, small_dir):
     finally:
         for k, v in before.items():
             spark.conf.set(k, v)
+
+
+def test_adapt_pandas_on_spark(spark, odd_dir):
+    review = read_input(spark, odd_dir, "review")
+    product = read_input(spark, odd_dir, "product")
+    for df, schema in ((review, REVIEW), (product, PRODUCT)):
+        back = adapt_input(spark, df.pandas_api(), schema)
+        assert same_rows(rows_of(back), rows_of(df))[0]
