@@ -127,14 +127,15 @@ def title_embedding_report(spark: SparkSession, data_dir: str,
     """
     processed = read_input(spark, data_dir, "product_processed")
     tokens, model = ml.word_model(spark, data_dir)
-    counts = embed.token_counts(tokens, min_count=ml.MIN_COUNT)
     words = [word_0, word_1, word_2]
     if any(w is None for w in words):
+        counts = embed.token_counts(tokens, min_count=ml.MIN_COUNT)
         defaults = iter(ml.default_query_words(counts, 3) + [""] * 3)
         words = [w if w is not None else next(defaults) for w in words]
-    sizes = counts.agg(F.count_if("in_vocabulary").alias("v")).first()["v"]
+    # The vocabulary lives in the model on the driver; counting it is local.
+    size = 0 if model is None else model.getVectors().count()
     report = spark.createDataFrame(
-        [(processed.count(), int(sizes), *[embed.synonyms(model, w) for w in words])],
+        [(processed.count(), size, *[embed.synonyms(model, w) for w in words])],
         TITLE_EMBEDDING_SCHEMA,
     )
     return save_report(report, _report_root(spark, output_root), TASKS["title_embedding_report"])
