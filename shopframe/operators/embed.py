@@ -39,20 +39,22 @@ def token_counts(tokens: DataFrame, key: str = "asin", min_count: int = 100) ->
 def fit_word_vectors(tokens: DataFrame, size: int = 16, min_count: int = 100,
                      seed: int = 102, partitions: int = 4, window: int = 5,
                      max_iter: int = 1, tokens_col: str = "tokens") -> Word2VecModel | None:
-    """Train skip-gram vectors; None when no token reaches ``min_count``
-    (Spark refuses to train on an empty vocabulary)."""
+    """Train skip-gram vectors; None when no token reaches ``min_count``."""
+    from pyspark.errors import IllegalArgumentException
+
     trainable = tokens.where(F.col(tokens_col).isNotNull())
-    has_vocabulary = (
-        trainable.select(F.explode(tokens_col).alias("w")).groupBy("w").count()
-        .where(F.col("count") >= min_count).limit(1).count() > 0
-    )
-    if not has_vocabulary:
-        return None
     w2v = Word2Vec(
         vectorSize=size, minCount=min_count, seed=seed, numPartitions=partitions,
         windowSize=window, maxIter=max_iter, inputCol=tokens_col, outputCol="title_vector",
     )
-    return w2v.fit(trainable)
+    try:
+        return w2v.fit(trainable)
+    except IllegalArgumentException as exc:
+        # Spark refuses an empty vocabulary with this requirement; checking
+        # it here saves a separate counting pass over all titles.
+        if "vocabulary size should be > 0" in str(exc):
+            return None
+        raise
 
 
 def fit_or_load_word_vectors(tokens: DataFrame, model_dir: str, **params) -> Word2VecModel | None:
