@@ -70,21 +70,29 @@ def adapt_product(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_reports(spark: SparkSession, data_dir: str, root: str,
-                words: tuple[str | None, str | None, str | None] = (None, None, None)) -> DataFrame:
+                words: tuple[str | None, str | None, str | None] = (None, None, None),
+                parallelism: int = 4) -> DataFrame:
     """Run the eight reports into ``root``, skipping those already complete.
 
-    Every report is renamed into place only after Spark commits it, so a
-    stop leaves finished reports and no partial one; the next run writes
-    just the missing reports.  Returns ``task, report, field_count`` with
-    the number of fields in each written JSON object.
+    The reports are independent, so up to ``parallelism`` of them run as
+    concurrent Spark jobs.  Every report is renamed into place only after
+    Spark commits it, so a stop leaves finished reports and no partial one;
+    the next run writes just the missing reports.  Returns ``task, report,
+    field_count`` with the number of fields in each written JSON object.
     """
-    for name, job in REPORTS.items():
-        if report_exists(spark, root, TASKS[name]):
-            continue
+    from concurrent.futures import ThreadPoolExecutor
+
+    def run(name: str) -> None:
+        job = REPORTS[name]
         if name == "title_embedding_report":
             job(spark, data_dir, *words, output_root=root)
         else:
             job(spark, data_dir, output_root=root)
+
+    missing = [n for n in REPORTS if not report_exists(spark, root, TASKS[n])]
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        for future in [pool.submit(run, n) for n in missing]:
+            future.result()
     frames = [
         spark.read.text(report_path(root, TASKS[name])).select(
             F.lit(TASKS[name]).alias("task"), F.lit(name).alias("report"),
