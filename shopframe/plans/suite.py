@@ -30,14 +30,21 @@ def curate(spark: SparkSession, data_dir: str, curated_root: str,
     Spark commits it; ``latest_curated`` returns the newest complete one, so
     a rerun after a stop supersedes any partial folder without deleting it.
     """
+    from concurrent.futures import ThreadPoolExecutor
+
     inputs = {name: read_input(spark, data_dir, name, fmt=fmt) for name in SCHEMAS}
     run = run_id()
-    rows = []
-    for name, df in inputs.items():
+
+    def curate_one(name: str) -> tuple[str, int, int]:
+        df = inputs[name]
         target = f"{curated_root.rstrip('/')}/{name}/{run}"
         df.write.parquet(target)
         written = spark.read.schema(df.schema).parquet(target).count()
-        rows.append((name, df.count(), written))
+        return name, df.count(), written
+
+    # The five tables are independent: write them as concurrent jobs.
+    with ThreadPoolExecutor(max_workers=len(inputs)) as pool:
+        rows = list(pool.map(curate_one, inputs))
     return spark.createDataFrame(rows, "table_name STRING, rows_read BIGINT, rows_written BIGINT")
 
 
