@@ -1,5 +1,5 @@
-"""A six-product catalogue and six reviews covering every null and empty
-shape of the nested columns.  Maps are built with SQL ``map`` so their
+"""A made-up six-product catalogue and six reviews covering every null and
+empty shape of the nested columns.  Maps are built with SQL ``map`` so their
 entry order is the written one."""
 
 PRODUCT_SQL = """

@@ -16,6 +16,7 @@ from shopframe.sources.tables import SchemaMismatch, adapt_input, read_input
 
 
 def test_schema_mismatch_fails(spark, scratch):
+    # a made-up table whose rating column has the wrong type
     pq.write_table(pa.table({"asin": ["a"], "overall": ["five"]}),
                    os.path.join(scratch, "review.parquet"))
     with pytest.raises(SchemaMismatch):
@@ -90,6 +91,7 @@ def test_text_formats_round_trip(spark, odd_dir, scratch, fmt):
 
 
 def test_csv_type_errors_fail(spark, scratch):
+    # deliberately malformed rows, made up for the test
     path = os.path.join(scratch, "ml_features_train.csv")
     os.makedirs(path)
     with open(os.path.join(path, "part-0.csv"), "w") as fh:
