@@ -25,19 +25,21 @@ def curate(spark: SparkSession, data_dir: str, curated_root: str,
     """Read the five inputs with their declared schemas and write each as a
     curated parquet table; ``table_name, rows_read, rows_written``.
 
-    A schema mismatch fails before anything is written.  Each table goes to
-    a new folder ``<curated_root>/<table>/<run id>`` that is complete once
-    Spark commits it; ``latest_curated`` returns the newest complete one, so
-    a rerun after a stop supersedes any partial folder without deleting it.
+    A schema mismatch fails before anything is written.  A run writes a new
+    folder ``<curated_root>/<run id>`` holding ``<table>.parquet`` for each
+    input, the same layout the jobs read, so ``latest_curated_dir`` can be
+    passed to any job as its ``data_dir``.  A run is complete once all five
+    tables are committed; a rerun after a stop supersedes a partial folder
+    without deleting it.
     """
     from concurrent.futures import ThreadPoolExecutor
 
     inputs = {name: read_input(spark, data_dir, name, fmt=fmt) for name in SCHEMAS}
-    run = run_id()
+    run_dir = f"{curated_root.rstrip('/')}/{run_id()}"
 
     def curate_one(name: str) -> tuple[str, int, int]:
         df = inputs[name]
-        target = f"{curated_root.rstrip('/')}/{name}/{run}"
+        target = input_path(run_dir, name)
         df.write.parquet(target)
         written = spark.read.schema(df.schema).parquet(target).count()
         return name, df.count(), written
@@ -48,12 +50,19 @@ def curate(spark: SparkSession, data_dir: str, curated_root: str,
     return spark.createDataFrame(rows, "table_name STRING, rows_read BIGINT, rows_written BIGINT")
 
 
+def latest_curated_dir(spark: SparkSession, curated_root: str) -> str:
+    """The newest curated run folder in which all five tables are complete."""
+    root = curated_root.rstrip("/")
+    for run in reversed(storage.list_dirs(spark, root)):
+        folder = f"{root}/{run}"
+        if all(storage.is_complete(spark, input_path(folder, n)) for n in SCHEMAS):
+            return folder
+    raise FileNotFoundError(f"no complete curated run under {curated_root}")
+
+
 def latest_curated(spark: SparkSession, curated_root: str, name: str) -> DataFrame:
-    """The newest complete curated version of table ``name``."""
-    path = storage.latest_complete(spark, f"{curated_root.rstrip('/')}/{name}")
-    if path is None:
-        raise FileNotFoundError(f"no complete curated {name} under {curated_root}")
-    return spark.read.schema(SCHEMAS[name]).parquet(path)
+    """Table ``name`` from the newest complete curated run."""
+    return read_input(spark, latest_curated_dir(spark, curated_root), name)
 
 
 def load_datasets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,11 +28,21 @@ def test_curate_round_trip_and_rerun(spark, small_dir, scratch):
     assert set(first) == {"review", "product", "product_processed",
                           "ml_features_train", "ml_features_test"}
     assert all(r["rows_read"] == r["rows_written"] for r in first.values())
+    # a stopped run leaves a partial folder; the rerun's folder supersedes it
+    os.makedirs(os.path.join(scratch, "99991231T000000000000-partial", "review.parquet"))
     suite.curate(spark, small_dir, scratch)
     curated = suite.latest_curated(spark, scratch, "product")
     original = read_input(spark, small_dir, "product")
     assert same_rows(rows_of(curated), rows_of(original))[0]
-    assert len(storage.list_dirs(spark, os.path.join(scratch, "product"))) == 2
+    assert len(storage.list_dirs(spark, scratch)) == 3
+    # a curated run folder is a valid input folder for every job
+    from shopframe.plans import reports
+
+    folder = suite.latest_curated_dir(spark, scratch)
+    assert "partial" not in folder
+    assert reports.rating_summary(read_input(spark, folder, "review"),
+                                  read_input(spark, folder, "product")).first()["count_total"] \
+        == original.count()
 
 
 def test_adapt_rdd_and_pandas(spark, odd_dir):
