@@ -88,7 +88,10 @@ def run_daily_counts(stream: DataFrame, checkpoint: str, output: str,
     Rows whose review time is older than the watermark (the newest review
     time seen minus ``lateness``) are dropped by Spark and a day's state is
     released once the watermark passes its end, so state stays bounded by
-    the lateness window.
+    the lateness window.  Update mode emits every changed day each batch; a
+    day's count is final once the watermark has passed its end.  (Append
+    mode would emit only closed days, leaving the newest ``lateness`` worth
+    of days out of the table until later data arrives.)
     """
     events = stream.withColumn("_t", F.timestamp_seconds("unixReviewTime")).withWatermark("_t", lateness)
     counts = events.groupBy(F.window("_t", "1 day")).agg(F.count(F.lit(1)).alias("reviews"))
