@@ -2,16 +2,18 @@
 
 A shuffle join sends every row of a key to one task.  When a single key
 (the hot product, say) carries a third of the rows, that task does a third
-of the work.  ``salted_join`` spreads such keys over ``buckets`` tasks:
+of the work.  ``salted_join`` spreads such keys over many tasks:
 
-1. ``hot_keys`` finds the heaviest keys from a row sample.  Its result is a
-   top-k, so at most ``max_hot_keys`` values reach the driver whatever the
-   input size.
-2. Rows of a hot key get a salt in ``[0, buckets)`` from a hash of their own
-   columns (deterministic, so a recomputed partition salts identically);
-   all other rows get salt 0.
-3. The lookup rows of the hot keys are replicated once per salt (at most
-   ``max_hot_keys * buckets`` extra rows); the others keep salt 0.
+1. ``hot_keys`` finds the heaviest keys from a row sample and estimates
+   their row counts.  Its result is a top-k, so at most ``max_hot_keys``
+   values reach the driver whatever the input size.
+2. Each hot key gets ``ceil(estimated rows / rows_per_bucket)`` salt
+   buckets (at most ``max_buckets``), so the work per task stays about
+   ``rows_per_bucket`` rows however large the key grows.  A hot row's salt
+   is a hash of its own columns (deterministic, so a recomputed partition
+   salts identically); all other rows get salt 0.
+3. The lookup rows of the hot keys are replicated once per bucket (at most
+   ``max_hot_keys * max_buckets`` extra rows); the others keep salt 0.
 4. One ordinary shuffle join on ``(key, salt)``.
 
 Every row still takes part: the sample only decides which keys are salted.
@@ -21,7 +23,7 @@ and anti joins keep their meaning.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,9 +33,10 @@ SALT = "_salt"
 
 def hot_keys(df: DataFrame, key: str, sample_fraction: float = 0.01,
              max_hot_keys: int = 64, min_sample_count: int = 100,
-             seed: int = 17) -> list:
+             seed: int = 17) -> dict:
     """The heaviest keys of a row sample (at most ``max_hot_keys``, each seen
-    at least ``min_sample_count`` times in the sample), heaviest first."""
+    at least ``min_sample_count`` times in it), heaviest first, with their
+    estimated row counts in the whole input."""
     sample = df.select(key).where(F.col(key).isNotNull()).sample(
         fraction=sample_fraction, seed=seed)
     rows = (sample.groupBy(key).agg(F.count(F.lit(1)).alias("_c"))
@@ -41,30 +44,35 @@ def hot_keys(df: DataFrame, key: str, sample_fraction: float = 0.01,
             .orderBy(F.col("_c").desc(), F.col(key))
             .limit(max_hot_keys)
             .collect())
-    return [r[key] for r in rows]
+    return {r[key]: int(r["_c"] / sample_fraction) for r in rows}
 
 
 def salted_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner",
-                hot: Sequence | None = None, buckets: int = 32,
+                hot: Sequence | Mapping | None = None, buckets: int = 32,
+                rows_per_bucket: int = 2_000_000, max_buckets: int = 4096,
                 salt_columns: Sequence[str] | None = None, **hot_options) -> DataFrame:
-    """``rows.join(lookup, key, how)`` with the heavy keys of ``rows`` salted
-    over ``buckets`` partitions.
+    """``rows.join(lookup, key, how)`` with the heavy keys of ``rows`` salted.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``: joins in
     which each row of ``rows`` is matched on its own.  ``hot`` gives the keys
-    to salt; by default they are detected with ``hot_keys``.  The salt of a
-    hot row hashes ``salt_columns`` (default: all columns of ``rows``).
+    to salt, either as a mapping from key to estimated rows (bucket counts
+    follow the weights) or as a plain list (``buckets`` each); by default
+    they are detected with ``hot_keys``.  A hot row's salt hashes
+    ``salt_columns`` (default: all columns of ``rows``).
     """
     if how not in ("inner", "left", "left_outer", "left_semi", "left_anti"):
         raise ValueError(f"salted_join does not support how={how!r}")
-    hot = list(hot) if hot is not None else hot_keys(rows, key, **hot_options)
-    if not hot:
+    if hot is None:
+        hot = hot_keys(rows, key, **hot_options)
+    if isinstance(hot, Mapping):
+        sizes = {k: min(max_buckets, max(2, -(-int(n) // rows_per_bucket))) for k, n in hot.items()}
+    else:
+        sizes = {k: buckets for k in hot}
+    if not sizes:
         return rows.join(lookup, key, how)
-    is_hot = F.col(key).isin(hot)
-    spread = F.pmod(F.xxhash64(*[F.col(c) for c in (salt_columns or rows.columns)]),
-                    F.lit(buckets))
-    salted_rows = rows.withColumn(SALT, F.when(is_hot, spread).otherwise(F.lit(0)).cast("int"))
-    all_salts = F.sequence(F.lit(0), F.lit(buckets - 1))
-    salted_lookup = lookup.withColumn(
-        SALT, F.explode(F.when(is_hot, all_salts).otherwise(F.array(F.lit(0)))))
+    count_of = F.create_map(*[x for k, b in sizes.items() for x in (F.lit(k), F.lit(b))])
+    n = F.coalesce(F.element_at(count_of, F.col(key)), F.lit(1))
+    spread = F.pmod(F.xxhash64(*[F.col(c) for c in (salt_columns or rows.columns)]), n)
+    salted_rows = rows.withColumn(SALT, spread.cast("int"))
+    salted_lookup = lookup.withColumn(SALT, F.explode(F.sequence(F.lit(0), (n - 1).cast("int"))))
     return salted_rows.join(salted_lookup, [key, SALT], how).drop(SALT)

@@ -17,12 +17,12 @@ def tables(spark):
 
 def test_hot_keys_are_bounded(spark, tables):
     rows, _ = tables
-    assert hot_keys(rows, "k", sample_fraction=1.0, min_sample_count=40) == ["hot", "warm"]
-    assert hot_keys(rows, "k", sample_fraction=1.0, min_sample_count=1, max_hot_keys=1) == ["hot"]
+    assert hot_keys(rows, "k", sample_fraction=1.0, min_sample_count=40) == {"hot": 501, "warm": 50}
+    assert list(hot_keys(rows, "k", sample_fraction=1.0, min_sample_count=1, max_hot_keys=1)) == ["hot"]
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-@pytest.mark.parametrize("hot", [None, ["hot"], ["hot", "warm", "missing"]])
+@pytest.mark.parametrize("hot", [None, ["hot"], ["hot", "warm", "missing"], {"hot": 10**9, "warm": 30}])
 def test_salted_join_equals_plain_join(spark, tables, how, hot):
     rows, lookup = tables
     want = sorted(map(tuple, rows.join(lookup, "k", how).collect()), key=repr)
