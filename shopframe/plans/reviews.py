@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from shopframe.functions.columns import month_of_epoch
 from shopframe.operators.profile import column_profile, column_profile_sql
 from shopframe.operators.reviews import REVIEW_COLUMNS, copy_groups, distinct_reviews, row_digest
+from shopframe.operators.skew import salted_join
 from shopframe.session import new_run_dir
 from shopframe.sources.storage import write_parquet
 from shopframe.sources.tables import read_input
@@ -156,6 +157,29 @@ def review_text_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def reviewer_rating_bias(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``reviewerID, rated, mean_rating, mean_product_rating, bias`` per
+    reviewer with at least one rating.
+
+    ``mean_product_rating`` averages, over the reviewer's rated reviews, the
+    mean rating of the reviewed product (all its non-null ratings);
+    ``bias`` is ``mean_rating - mean_product_rating``, how much more
+    generous than average the reviewer is.  Ratings are first reduced per
+    (reviewer, product), and the product means are attached with a salted
+    join because a popular product has a large share of all reviewers.
+    """
+    rated = _review(spark, data_dir).where(F.col("overall").isNotNull())
+    product_mean = rated.groupBy("asin").agg(F.avg("overall").alias("product_mean"))
+    per_pair = rated.groupBy("reviewerID", "asin").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("overall").alias("s"))
+    with_means = salted_join(per_pair, product_mean, "asin", "inner")
+    return (with_means.groupBy("reviewerID").agg(
+                F.sum("n").alias("rated"),
+                (F.sum("s") / F.sum("n")).alias("mean_rating"),
+                (F.sum(F.col("product_mean") * F.col("n")) / F.sum("n")).alias("mean_product_rating"))
+            .withColumn("bias", F.col("mean_rating") - F.col("mean_product_rating")))
+
+
 def review_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, nulls, distinct values, and mean/variance of ``overall`` and
     ``unixReviewTime``, per review column."""
@@ -239,3 +263,11 @@ SELECT asin, count(*) AS reviews,
        max(CASE WHEN reviewText <> '' THEN length(reviewText) END) AS max_length
 FROM review GROUP BY asin
 """
+
+REVIEWER_RATING_BIAS_SQL = """
+WITH r AS (SELECT reviewerID, asin, overall FROM review WHERE overall IS NOT NULL),
+pm AS (SELECT asin, avg(overall) AS product_mean FROM r GROUP BY asin)
+SELECT reviewerID, count(*) AS rated, avg(overall) AS mean_rating,
+       avg(product_mean) AS mean_product_rating, avg(overall) - avg(product_mean) AS bias
+FROM r JOIN pm USING (asin) GROUP BY reviewerID
+"""
