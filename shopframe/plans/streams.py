@@ -83,6 +83,10 @@ SELECT * EXCLUDE (rn) FROM (
 ) WHERE rn = 1
 """
 
+#: The merged table: ties on arrival and review time are broken by the
+#: remaining columns, the same total order the merge uses.
+REVIEW_UPSERT_MERGE_SQL = _LATEST_SQL
+
 INCREMENTAL_RATING_FEATURES_SQL = f"""
 SELECT asin, count(*) AS reviews, count(overall) AS countRating, avg(overall) AS meanRating
 FROM ({_LATEST_SQL}) GROUP BY asin

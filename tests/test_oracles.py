@@ -57,6 +57,7 @@ CASES = [
     (streams.streaming_rating_aggregation, streams.STREAMING_RATING_AGGREGATION_SQL),
     (streams.streaming_review_dedup, streams.STREAMING_REVIEW_DEDUP_SQL),
     (streams.incremental_rating_features, streams.INCREMENTAL_RATING_FEATURES_SQL),
+    (streams.review_upsert_merge, streams.REVIEW_UPSERT_MERGE_SQL),
     (suite.adapt_product, suite.ADAPT_INPUT_SQL),
     (blocks.save_report, blocks.SAVE_REPORT_SQL),
     (blocks.project_columns, blocks.PROJECT_COLUMNS_SQL),
