@@ -67,6 +67,13 @@ SELECT asin, count(*) AS reviews, count(overall) AS countRating, avg(overall) AS
 FROM review GROUP BY asin
 """
 
+#: The input folder is read as one micro-batch, and nothing is late in the
+#: first batch, so every row is counted.
+STREAMING_DAILY_REVIEW_COUNTS_SQL = """
+SELECT CAST(make_timestamp(unixReviewTime * 1000000) AS DATE) AS review_date, count(*) AS reviews
+FROM review GROUP BY 1
+"""
+
 STREAMING_REVIEW_DEDUP_SQL = """
 SELECT DISTINCT reviewerID, asin, reviewerName, helpful, reviewText, overall, summary,
        unixReviewTime, reviewTime, ingestedAt

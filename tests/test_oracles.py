@@ -55,6 +55,7 @@ CASES = [
     (ml.category_shares, ml.CATEGORY_SHARES_SQL),
     (ml.baseline_rmse, ml.BASELINE_RMSE_SQL),
     (streams.streaming_rating_aggregation, streams.STREAMING_RATING_AGGREGATION_SQL),
+    (streams.streaming_daily_review_counts, streams.STREAMING_DAILY_REVIEW_COUNTS_SQL),
     (streams.streaming_review_dedup, streams.STREAMING_REVIEW_DEDUP_SQL),
     (streams.incremental_rating_features, streams.INCREMENTAL_RATING_FEATURES_SQL),
     (streams.review_upsert_merge, streams.REVIEW_UPSERT_MERGE_SQL),
