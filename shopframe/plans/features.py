@@ -251,3 +251,16 @@ SELECT p.asin, p.price, rel.meanPriceAlsoViewed,
 FROM product p JOIN rel ON rel.asin = p.asin
 WHERE p.price IS NOT NULL AND rel.meanPriceAlsoViewed IS NOT NULL
 """
+
+PRODUCT_FEATURE_TABLE_SQL = f"""
+WITH r AS ({RATING_FEATURES_SQL}),
+c AS ({CATEGORY_FEATURES_SQL}),
+rel AS ({RELATED_PRICE_FEATURES_SQL}),
+m AS (SELECT avg(CAST(CAST(price AS FLOAT) AS DOUBLE)) AS m FROM product)
+SELECT p.asin, r.meanRating, r.countRating, c.category, c.bestSalesCategory, c.bestSalesRank,
+       rel.countAlsoViewed, rel.meanPriceAlsoViewed,
+       coalesce(CAST(CAST(p.price AS FLOAT) AS DOUBLE), m.m) AS meanImputedPrice,
+       coalesce(NULLIF(p.title, ''), 'unknown') AS unknownImputedTitle
+FROM product p
+JOIN r ON r.asin = p.asin JOIN c ON c.asin = p.asin JOIN rel ON rel.asin = p.asin, m
+"""

@@ -138,3 +138,18 @@ def report_suite(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 ADAPT_INPUT_SQL = "SELECT * FROM product"
+
+LOAD_DATASETS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, count(*) AS rows_read, count(*) AS rows_written FROM {name}"
+    for name in SCHEMAS
+)
+
+#: Fields per report JSON object, in task order.
+REPORT_FIELDS = {"task_1": 7, "task_2": 7, "task_3": 7, "task_4": 8,
+                 "task_5": 5, "task_6": 3, "task_7": 1, "task_8": 5}
+
+REPORT_SUITE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{TASKS[name]}' AS task, '{name}' AS report, "
+    f"CAST({REPORT_FIELDS[TASKS[name]]} AS BIGINT) AS field_count"
+    for name in REPORTS
+)

@@ -60,6 +60,9 @@ CASES = [
     (streams.incremental_rating_features, streams.INCREMENTAL_RATING_FEATURES_SQL),
     (streams.review_upsert_merge, streams.REVIEW_UPSERT_MERGE_SQL),
     (suite.adapt_product, suite.ADAPT_INPUT_SQL),
+    (suite.load_datasets, suite.LOAD_DATASETS_SQL),
+    (suite.report_suite, suite.REPORT_SUITE_SQL),
+    (features.product_feature_table, features.PRODUCT_FEATURE_TABLE_SQL),
     (blocks.save_report, blocks.SAVE_REPORT_SQL),
     (blocks.project_columns, blocks.PROJECT_COLUMNS_SQL),
     (blocks.derive_conditional, blocks.DERIVE_CONDITIONAL_SQL),
