@@ -100,3 +100,20 @@ def test_tokenize_keeps_empty_tokens(spark):
     df = spark.sql("SELECT 'Red  Bolt ' AS t UNION ALL SELECT '   ' UNION ALL SELECT 'a\tB'")
     got = sorted(r[0] for r in df.select(C.tokenize("t")).collect())
     assert sorted(got) == sorted([["red", "", "bolt", ""], ["", "", "", ""], ["a\tb"]])
+
+
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_nested_shapes_with_and_without_ansi(spark, ansi):
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", ansi)
+    try:
+        cats = by_asin(feat.category_features(product(spark)))
+        assert (cats["C"]["category"], cats["D"]["bestSalesRank"], cats["E"]["bestSalesCategory"]) \
+            == (None, None, "Toys")
+        rel = by_asin(feat.related_price_features(product(spark)))
+        assert (rel["A"]["countAlsoViewed"], rel["C"]["countAlsoViewed"], rel["D"]["countAlsoViewed"]) \
+            == (4, None, None)
+        text = spark.sql("SELECT 'abc' AS price")
+        assert text.select(C.cast_float("price")).first()[0] is None
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
