@@ -1,6 +1,7 @@
 """Streaming jobs fed file by file, stopped and resumed, compared with the
 same computation in batch."""
 
+import datetime as dt
 import math
 import os
 import time
@@ -111,12 +112,21 @@ def test_daily_counts_within_lateness_bounds(spark, odd_dir, dirs):
     got = {r["review_date"]: r["reviews"] for r in jobs.daily_log(out).current(spark).collect()}
     pdf = pq.read_table(f"{odd_dir}/review.parquet").to_pandas()
     pdf = pdf.sort_values("ingestedAt", kind="stable")
+    # a row is late when its review time is over 30 days before the newest
+    # review time among rows that arrived strictly earlier
     t = pdf["unixReviewTime"].to_numpy()
-    prev_max = [None] + list(__import__("itertools").accumulate(t, max))[:-1]
-    late = [p is not None and x < p - 30 * 86400 for x, p in zip(t, prev_max)]
+    arrived = pdf["ingestedAt"].to_numpy()
+    late, newest, i = [], None, 0
+    while i < len(t):
+        j = i
+        while j < len(t) and arrived[j] == arrived[i]:
+            j += 1
+        late += [newest is not None and x < newest - 30 * 86400 for x in t[i:j]]
+        group_max = max(t[i:j])
+        newest = group_max if newest is None else max(newest, group_max)
+        i = j
     pdf["day"] = (pdf["unixReviewTime"] // 86400).astype(int)
     pdf["late"] = late
-    import datetime as dt
     for day, grp in pdf.groupby("day"):
         date = dt.date(1970, 1, 1) + dt.timedelta(days=int(day))
         on_time = int((~grp["late"]).sum())
