@@ -184,10 +184,15 @@ def _plain(value):
 
 
 def _missing(value) -> bool:
-    """pandas stores a missing number as NaN; it is a null in the table."""
+    """pandas stores a missing value as NaN, NaT or NA; it is a null in the
+    table."""
     import math
 
-    return value is None or (isinstance(value, float) and math.isnan(value))
+    import pandas as pd
+
+    if value is None or value is pd.NA or value is pd.NaT:
+        return True
+    return isinstance(value, float) and math.isnan(value)
 
 
 def _rebuild_maps(df: DataFrame, schema: T.StructType) -> DataFrame:
@@ -254,7 +259,10 @@ def adapt_input(spark: SparkSession, data, schema: T.StructType) -> DataFrame:
                 local[name] = local[name].map(_plain)
         for name in maps:
             local[name] = local[name].map(_as_entries)
-        rows = [tuple(None if _missing(v) else v for v in r)
+        integral = [isinstance(f.dataType, (T.IntegerType, T.LongType, T.ShortType, T.ByteType))
+                    for f in schema.fields]
+        rows = [tuple(None if _missing(v) else int(v) if whole and isinstance(v, float) else v
+                      for v, whole in zip(r, integral))
                 for r in local.itertuples(index=False, name=None)]
         return _rebuild_maps(spark.createDataFrame(rows, carrier), schema)
 

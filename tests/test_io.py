@@ -135,3 +135,15 @@ def test_adapt_pandas_on_spark(spark, odd_dir):
     for df, schema in ((review, REVIEW), (product, PRODUCT)):
         back = adapt_input(spark, df.pandas_api(), schema)
         assert same_rows(rows_of(back), rows_of(df))[0]
+
+
+def test_adapt_pandas_missing_values(spark):
+    import pandas as pd
+
+    from shopframe.sources.schemas import ML_FEATURES
+
+    # made-up rows: a missing id (pandas turns the column into floats) and NA
+    pdf = pd.DataFrame({"row_id": [1.0, None], "features": [[1.0, 2.0], None],
+                        "overall": [4.0, pd.NA]})
+    rows = sorted(adapt_input(spark, pdf, ML_FEATURES).collect(), key=lambda r: r["row_id"] or 0)
+    assert [tuple(r) for r in rows] == [(None, None, None), (1, [1.0, 2.0], 4.0)]
