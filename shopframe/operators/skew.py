@@ -76,3 +76,16 @@ def salted_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner"
     salted_rows = rows.withColumn(SALT, spread.cast("int"))
     salted_lookup = lookup.withColumn(SALT, F.explode(F.sequence(F.lit(0), (n - 1).cast("int"))))
     return salted_rows.join(salted_lookup, [key, SALT], how).drop(SALT)
+
+
+def skew_options(spark, path: str) -> dict:
+    """Options for ``salted_join`` on rows derived from the table at
+    ``path``: no hot-key detection when the whole table is no larger than
+    one shuffle partition should be
+    (``spark.sql.adaptive.advisoryPartitionSizeInBytes``), since no single
+    key can then overload a task."""
+    from shopframe.sources.storage import size_of
+
+    raw = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64m")
+    target = spark.sparkContext._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(str(raw))
+    return {"hot": []} if size_of(spark, path) <= int(target) else {}

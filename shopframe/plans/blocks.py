@@ -111,7 +111,8 @@ def lookup_related(spark: SparkSession, data_dir: str) -> DataFrame:
     edges = product.select("asin", F.explode(feat.also_viewed()).alias("related_asin"))
     prices = product.select(F.col("asin").alias("related_asin"),
                             F.col("price").alias("related_price"))
-    return salted_join(edges, prices, "related_asin", "left").select(
+    return salted_join(edges, prices, "related_asin", "left",
+                       **feat._skew(spark, data_dir)).select(
         "asin", "related_asin", "related_price")
 
 

@@ -116,7 +116,8 @@ def dangling_related_refs(spark: SparkSession, data_dir: str) -> DataFrame:
     counted = related_edge_table(product).groupBy("asin", "relation", "related_asin").agg(
         F.count(F.lit(1)).alias("occurrences"))
     known = product.select(F.col("asin").alias("related_asin"))
-    return salted_join(counted, known, "related_asin", "left_anti").select(
+    return salted_join(counted, known, "related_asin", "left_anti",
+                       **feat._skew(spark, data_dir)).select(
         "asin", "relation", "related_asin", "occurrences")
 
 

@@ -105,7 +105,8 @@ def category_rank_report(spark: SparkSession, data_dir: str,
 def related_price_report(spark: SparkSession, data_dir: str,
                          output_root: str | None = None) -> DataFrame:
     """Also-viewed price features, profiled and saved as ``task_3``."""
-    report = related_price_summary(read_input(spark, data_dir, "product"))
+    report = related_price_summary(read_input(spark, data_dir, "product"),
+                                   **feat._skew(spark, data_dir))
     return save_report(report, _report_root(spark, output_root), TASKS["related_price_report"])
 
 
