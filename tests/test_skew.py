@@ -35,3 +35,24 @@ def test_rejects_outer_joins(spark, tables):
     rows, lookup = tables
     with pytest.raises(ValueError):
         salted_join(rows, lookup, "k", "full", hot=["hot"])
+
+
+def test_jobs_with_detection_enabled(spark, odd_dir):
+    from compare import assert_matches_sql
+    from conftest import duck
+
+    from shopframe.plans import catalog, features, reviews
+
+    key = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "1k")  # every table now counts as large
+    try:
+        con = duck(odd_dir)
+        assert_matches_sql(features.product_related_price_features(spark, odd_dir), con,
+                           features.RELATED_PRICE_FEATURES_SQL)
+        assert_matches_sql(catalog.dangling_related_refs(spark, odd_dir), con,
+                           catalog.DANGLING_RELATED_REFS_SQL)
+        assert_matches_sql(reviews.reviewer_rating_bias(spark, odd_dir), con,
+                           reviews.REVIEWER_RATING_BIAS_SQL)
+    finally:
+        spark.conf.set(key, before)
