@@ -57,7 +57,7 @@ def incremental_rating_features(spark: SparkSession, data_dir: str) -> DataFrame
     checkpoint, output = _dirs(spark, "incremental_rating_features")
     jobs.run_incremental_features(review_stream(spark, data_dir, REVIEW_GLOB), checkpoint,
                                   f"{output}/merged", f"{output}/features")
-    return jobs.feature_log(f"{output}/features").current(spark)
+    return jobs.rating_features(jobs.feature_log(f"{output}/features").current(spark))
 
 
 # --- reference SQL (DuckDB dialect) ------------------------------------------------

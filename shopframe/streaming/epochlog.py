@@ -94,7 +94,7 @@ class EpochLog:
         the result to the matching keys; the restriction is applied before
         the rows are grouped, so just those keys' rows are shuffled.
         """
-        snaps = [s for s in self._snapshot_ids(spark) if upto is None or s < upto]
+        snaps = [s for s in self._snapshot_ids(spark) if upto is None or s <= upto]
         recent = self.batches(spark, after=snaps[-1] if snaps else -1, upto=upto)
         rows = recent
         if snaps:

@@ -130,8 +130,24 @@ def merged_log(output: str) -> EpochLog:
     return EpochLog(output, REVIEW, KEY, order=latest_order)
 
 
+#: Running per-product totals kept by the incremental feature job.
+TOTALS_SCHEMA = T.StructType([
+    T.StructField("asin", T.StringType()),
+    T.StructField("reviews", T.LongType()),
+    T.StructField("countRating", T.LongType()),
+    T.StructField("sumRating", T.DoubleType()),
+])
+
+
 def feature_log(output: str) -> EpochLog:
-    return EpochLog(output, RATING_SCHEMA, ["asin"])
+    return EpochLog(output, TOTALS_SCHEMA, ["asin"])
+
+
+def rating_features(totals: DataFrame) -> DataFrame:
+    """``asin, reviews, countRating, meanRating`` from running totals."""
+    return totals.select(
+        "asin", "reviews", "countRating",
+        (F.col("sumRating") / F.nullif(F.col("countRating"), F.lit(0))).alias("meanRating"))
 
 
 def merge_batch(batch: DataFrame, epoch_id: int, merged: EpochLog) -> DataFrame:
@@ -155,28 +171,52 @@ def run_upsert_merge(stream: DataFrame, checkpoint: str, output: str,
 
 
 def rating_features_from(merged: DataFrame) -> DataFrame:
+    """Batch computation of the same features over a merged table."""
     return merged.groupBy("asin").agg(
         F.count(F.lit(1)).alias("reviews"), F.count("overall").alias("countRating"),
         F.avg("overall").alias("meanRating"))
 
 
+def _totals(rows: DataFrame, sign: int) -> DataFrame:
+    return rows.groupBy("asin").agg(
+        (F.count(F.lit(1)) * sign).alias("reviews"),
+        (F.count("overall") * sign).alias("countRating"),
+        (F.coalesce(F.sum("overall"), F.lit(0.0)) * sign).alias("sumRating"))
+
+
+def update_totals(batch: DataFrame, epoch_id: int, merged: EpochLog, totals: EpochLog) -> None:
+    """Merge one batch and add its effect to the per-product totals.
+
+    For the keys in the batch, the previous winners (as of the batch before)
+    are compared with the winners after it; their difference per product is
+    added to the stored totals, so a re-submission replaces the earlier
+    rating.  The work is proportional to the batch, not to the table: a
+    popular product touched by every batch costs only its new rows.  Reading
+    state "as of the batch before" makes a replay recompute the same result.
+    """
+    spark = batch.sparkSession
+    reduced = latest_per_key(batch)
+    before = merged.current(spark, upto=epoch_id - 1, only=reduced.select(*KEY))
+    merged.write(reduced, epoch_id)
+    after = latest_per_key(before.unionByName(reduced))
+    delta = _totals(after, 1).unionByName(_totals(before, -1))
+    previous = totals.current(spark, upto=epoch_id - 1, only=delta.select("asin").distinct())
+    updated = previous.unionByName(delta).groupBy("asin").agg(
+        F.sum("reviews").alias("reviews"), F.sum("countRating").alias("countRating"),
+        F.sum("sumRating").alias("sumRating"))
+    totals.write(updated, epoch_id)
+
+
 def run_incremental_features(stream: DataFrame, checkpoint: str, merged_output: str,
                              feature_output: str, available_now: bool = True):
     """Per-product rating features kept current as merged reviews arrive.
 
-    Each batch is first upserted; then the features of just the products it
-    touched are recomputed from the merged table, so a re-submission
-    replaces the earlier rating instead of adding to it.
+    Each batch is upserted into the merged table and its effect on the
+    per-product totals is applied as a difference (``update_totals``); read
+    the features with ``rating_features(feature_log(out).current(spark))``.
     """
     merged = merged_log(merged_output)
-    feats = feature_log(feature_output)
-
-    def batch_fn(batch: DataFrame, epoch_id: int) -> None:
-        spark = batch.sparkSession
-        reduced = merge_batch(batch, epoch_id, merged)
-        touched = reduced.select("asin").distinct()
-        current = merged.current(spark, only=touched)
-        feats.write(rating_features_from(current), epoch_id)
-
-    return _finish(_start(stream, checkpoint, "append", batch_fn,
+    totals = feature_log(feature_output)
+    return _finish(_start(stream, checkpoint, "append",
+                          lambda b, e: update_totals(b, e, merged, totals),
                           available_now=available_now), available_now)

@@ -77,7 +77,7 @@ def test_upsert_merge_and_incremental_features(spark, odd_dir, dirs):
     merged = jobs.merged_log(f"{out}/merged").current(spark)
     want = latest_per_key(batch_reviews(spark, odd_dir))
     assert same_rows(rows_of(merged), rows_of(want))[0]
-    feats = jobs.feature_log(f"{out}/features").current(spark)
+    feats = jobs.rating_features(jobs.feature_log(f"{out}/features").current(spark))
     assert same_rows(rows_of(feats), rows_of(jobs.rating_features_from(want)))[0]
 
 
@@ -153,3 +153,30 @@ def test_epoch_log_compaction_and_replay(spark, scratch):
         "snapshot=2", "snapshot=4", "snapshot=6"]
     got = {r["k"]: r["v"] for r in log.current(spark).collect()}
     assert got == expect
+
+
+def test_update_totals_replaces_resubmissions(spark, scratch):
+    from test_reviews import frame, row
+
+    from shopframe.streaming.epochlog import EpochLog
+
+    merged = EpochLog(os.path.join(scratch, "m"), REVIEW, ["reviewerID", "asin"],
+                      order=jobs.latest_order, compact_every=2)
+    totals = EpochLog(os.path.join(scratch, "t"), jobs.TOTALS_SCHEMA, ["asin"], compact_every=2)
+    batches = [
+        [row("R1", "A", 2.0, "x", 0), row("R2", "A", 4.0, "y", 0), row("R2", "A", 4.0, "y", 0)],
+        [row("R1", "A", 5.0, "edit", 1), row("R3", "B", None, "z", 1)],
+        [row("R3", "B", 3.0, "rated now", 2), row("R1", "A", 1.0, "older copy", -1)],
+        [row("R4", "A", None, "w", 3)],
+    ]
+    for epoch, rows in enumerate(batches):
+        jobs.update_totals(frame(spark, rows), epoch, merged, totals)
+        if epoch == 2:  # a replayed batch changes nothing
+            jobs.update_totals(frame(spark, rows), epoch, merged, totals)
+    got = {r["asin"]: tuple(r)[1:] for r in jobs.rating_features(totals.current(spark)).collect()}
+    # A: R1 edited to 5 (the older copy loses), R2 4, R4 unrated; B: R3 now rated 3
+    assert got == {"A": (3, 2, 4.5), "B": (1, 1, 3.0)}
+    everything = frame(spark, [r for b in batches for r in b])
+    want = {r["asin"]: tuple(r)[1:] for r in
+            jobs.rating_features_from(latest_per_key(everything)).collect()}
+    assert got == want
