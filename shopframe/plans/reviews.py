@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopframe.functions.columns import month_of_epoch
+from shopframe.functions.columns import date_of_epoch, month_of_epoch
 from shopframe.operators.profile import column_profile, column_profile_sql
 from shopframe.operators.reviews import REVIEW_COLUMNS, copy_groups, distinct_reviews, row_digest
 from shopframe.operators.skew import salted_join, skew_options
@@ -181,6 +181,29 @@ def reviewer_rating_bias(spark: SparkSession, data_dir: str) -> DataFrame:
             .withColumn("bias", F.col("mean_rating") - F.col("mean_product_rating")))
 
 
+def product_rating_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``asin, first_year, last_year, first_year_mean, last_year_mean,
+    drift`` per reviewed product.
+
+    Years are UTC review years; the means are over non-null ratings of the
+    first and the last year with reviews (null when that year has none);
+    ``drift = last_year_mean - first_year_mean``, null when either is null
+    or all reviews fall in one year.  Reviews are reduced per (product,
+    year) first, so each product reaches the final step as a handful of
+    rows.
+    """
+    review = _review(spark, data_dir)
+    per_year = review.groupBy("asin", F.year(date_of_epoch("unixReviewTime")).alias("year")).agg(
+        F.avg("overall").alias("mean"))
+    first_last = per_year.groupBy("asin").agg(
+        F.min("year").alias("first_year"), F.max("year").alias("last_year"),
+        F.min_by("mean", "year").alias("first_year_mean"),
+        F.max_by("mean", "year").alias("last_year_mean"))
+    drift = F.when(F.col("last_year") > F.col("first_year"),
+                   F.col("last_year_mean") - F.col("first_year_mean"))
+    return first_last.withColumn("drift", drift)
+
+
 def review_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, nulls, distinct values, and mean/variance of ``overall`` and
     ``unixReviewTime``, per review column."""
@@ -272,3 +295,14 @@ SELECT reviewerID, count(*) AS rated, avg(overall) AS mean_rating,
        avg(product_mean) AS mean_product_rating, avg(overall) - avg(product_mean) AS bias
 FROM r JOIN pm USING (asin) GROUP BY reviewerID
 """
+
+PRODUCT_RATING_DRIFT_SQL = """
+WITH y AS (
+    SELECT asin, year(make_timestamp(unixReviewTime * 1000000)) AS year, avg(overall) AS mean
+    FROM review GROUP BY 1, 2
+)
+SELECT asin, CAST(min(year) AS INTEGER) AS first_year, CAST(max(year) AS INTEGER) AS last_year,
+       arg_min_null(mean, year) AS first_year_mean, arg_max_null(mean, year) AS last_year_mean,
+       CASE WHEN max(year) > min(year) THEN arg_max_null(mean, year) - arg_min_null(mean, year) END AS drift
+FROM y GROUP BY asin
+"""

@@ -48,6 +48,7 @@ CASES = [
     (reviews.helpful_vote_shares, reviews.HELPFUL_VOTE_SHARES_SQL),
     (reviews.review_text_profile, reviews.REVIEW_TEXT_PROFILE_SQL),
     (reviews.reviewer_rating_bias, reviews.REVIEWER_RATING_BIAS_SQL),
+    (reviews.product_rating_drift, reviews.PRODUCT_RATING_DRIFT_SQL),
     (ml.title_tokens, ml.TITLE_TOKENS_SQL),
     (ml.title_word_counts, ml.TITLE_WORD_COUNTS_SQL),
     (ml.category_index, ml.CATEGORY_INDEX_SQL),
