@@ -78,6 +78,14 @@ def salted_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner"
     return salted_rows.join(salted_lookup, [key, SALT], how).drop(SALT)
 
 
+def byte_size(text: str) -> int:
+    """Bytes in a Spark size setting such as ``64MB``, ``1k`` or ``1048576``."""
+    units = {"b": 0, "k": 1, "kb": 1, "m": 2, "mb": 2, "g": 3, "gb": 3, "t": 4, "tb": 4}
+    value = str(text).strip().lower()
+    digits = value.rstrip("abcdefghijklmnopqrstuvwxyz")
+    return int(float(digits) * 1024 ** units.get(value[len(digits):], 0))
+
+
 def skew_options(spark, path: str) -> dict:
     """Options for ``salted_join`` on rows derived from the table at
     ``path``: no hot-key detection when the whole table is no larger than
@@ -86,6 +94,5 @@ def skew_options(spark, path: str) -> dict:
     key can then overload a task."""
     from shopframe.sources.storage import size_of
 
-    raw = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64m")
-    target = spark.sparkContext._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(str(raw))
-    return {"hot": []} if size_of(spark, path) <= int(target) else {}
+    target = byte_size(spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64m"))
+    return {"hot": []} if size_of(spark, path) <= target else {}

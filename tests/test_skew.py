@@ -56,3 +56,12 @@ def test_jobs_with_detection_enabled(spark, odd_dir):
                            reviews.REVIEWER_RATING_BIAS_SQL)
     finally:
         spark.conf.set(key, before)
+
+
+def test_byte_size():
+    from shopframe.operators.skew import byte_size
+
+    assert byte_size("64MB") == 64 << 20
+    assert byte_size("1k") == 1024
+    assert byte_size("1048576") == 1 << 20
+    assert byte_size("2g") == 2 << 30
