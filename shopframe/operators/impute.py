@@ -29,6 +29,11 @@ def price_statistics(df: DataFrame, column: str = "price",
     return row["mean"], row["median"]
 
 
+def price_mean(df: DataFrame, column: str = "price") -> float | None:
+    """Mean of the float-narrowed, non-null values (one aggregation)."""
+    return df.agg(F.avg(cast_float(column).cast("double"))).first()[0]
+
+
 def impute_value(column: Column, value: float | None) -> Column:
     """``column`` with nulls replaced by ``value`` (left null if ``value``
     is None)."""

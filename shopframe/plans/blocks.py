@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shopframe.functions import columns as C
 from shopframe.operators.enrich import group_mean_count as _group_mean_count
-from shopframe.operators.impute import impute_value, price_statistics
+from shopframe.operators.impute import impute_value, price_mean, price_statistics
 from shopframe.operators.profile import distinct_count as _distinct_count
 from shopframe.operators.profile import row_count as _row_count
 from shopframe.operators.skew import salted_join
@@ -160,7 +160,7 @@ def value_count(spark: SparkSession, data_dir: str) -> DataFrame:
 def impute_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """``asin, meanImputedPrice``: float-narrowed price, nulls filled by the mean."""
     product = _product(spark, data_dir)
-    mean, _ = price_statistics(product)
+    mean = price_mean(product)
     return product.select("asin", impute_value(C.cast_float("price").cast("double"), mean)
                           .alias("meanImputedPrice"))
 

@@ -23,7 +23,7 @@ from shopframe.functions.columns import (
     size_or_null,
 )
 from shopframe.operators.enrich import group_mean_count, left_enrich, related_mean
-from shopframe.operators.impute import impute_value, price_statistics
+from shopframe.operators.impute import impute_value, price_mean, price_statistics
 from shopframe.operators.skew import skew_options
 from shopframe.session import new_run_dir
 from shopframe.sources.storage import write_parquet
@@ -97,11 +97,10 @@ def imputed_features(product: DataFrame, relative_error: float = 0.01) -> DataFr
     )
 
 
-def feature_table(review: DataFrame, product: DataFrame,
-                  relative_error: float = 0.01, **hot_options) -> DataFrame:
+def feature_table(review: DataFrame, product: DataFrame, **hot_options) -> DataFrame:
     """The wide per-product table: rating, category, sales-rank,
     related-price and imputed fields, one row per product."""
-    mean, _ = price_statistics(product, "price", relative_error)
+    mean = price_mean(product, "price")
     price = cast_float("price").cast("double")
     base = product.select(
         "asin",
