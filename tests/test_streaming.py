@@ -180,3 +180,34 @@ def test_update_totals_replaces_resubmissions(spark, scratch):
     want = {r["asin"]: tuple(r)[1:] for r in
             jobs.rating_features_from(latest_per_key(everything)).collect()}
     assert got == want
+
+
+def test_incremental_features_survive_a_crash_mid_batch(spark, odd_dir, dirs):
+    src, ck, out = dirs
+    feed(src, odd_dir, parts=3)
+    merged, totals = jobs.merged_log(f"{out}/merged"), jobs.feature_log(f"{out}/features")
+    crashed = []
+
+    class Crash(RuntimeError):
+        pass
+
+    def crashing(batch, epoch_id):
+        if epoch_id == 1 and not crashed:
+            # write the merged rows, then fail before the totals are written
+            merged.write(latest_per_key(batch), epoch_id)
+            crashed.append(epoch_id)
+            raise Crash("simulated failure")
+        jobs.update_totals(batch, epoch_id, merged, totals)
+
+    query = (stream(spark, src).writeStream.foreachBatch(crashing)
+             .option("checkpointLocation", ck).trigger(availableNow=True).start())
+    with pytest.raises(Exception):
+        query.awaitTermination()
+        if query.exception():
+            raise query.exception()
+    assert crashed == [1]
+    # restart from the checkpoint: batch 1 runs again, then the rest
+    jobs.run_incremental_features(stream(spark, src), ck, f"{out}/merged", f"{out}/features")
+    want = jobs.rating_features_from(latest_per_key(batch_reviews(spark, odd_dir)))
+    got = jobs.rating_features(totals.current(spark))
+    assert same_rows(rows_of(got), rows_of(want))[0]
