@@ -8,7 +8,8 @@
 The job is named ``<module>.<function>`` under ``shopframe.plans``.  Jobs that
 persist their result (reports, feature tables, streams) write under the
 output root; for the others ``--save`` writes the result as parquet to a new
-folder.  ``--show`` prints the first rows.
+folder.  ``--show`` prints the first rows and ``--explain`` the physical plan
+(for jobs that persist, the plan of reading back what they wrote).
 """
 
 from __future__ import annotations
@@ -27,6 +28,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--save", help="write the result as parquet to this new folder")
     parser.add_argument("--show", type=int, default=20, help="rows to print (0: none)")
     parser.add_argument("--tune", action="store_true", help="size shuffles from the input size")
+    parser.add_argument("--explain", action="store_true",
+                        help="print the physical plan of the returned table")
     args = parser.parse_args(argv)
 
     sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
@@ -40,6 +43,8 @@ def main(argv: list[str] | None = None) -> int:
     if args.tune:
         tune_for_input(spark, args.data_dir)
     result = job(spark, args.data_dir)
+    if args.explain:
+        result.explain("formatted")
     if args.save:
         result.write.parquet(args.save)
     if args.show:
