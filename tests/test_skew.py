@@ -65,3 +65,32 @@ def test_byte_size():
     assert byte_size("1k") == 1024
     assert byte_size("1048576") == 1 << 20
     assert byte_size("2g") == 2 << 30
+
+
+def test_salting_spreads_a_key_holding_a_third_of_the_rows(spark):
+    from pyspark.sql import functions as F
+
+    # made-up rows: key "hot" holds a third of 30,000 rows
+    rows = spark.range(30000).select(
+        F.when(F.col("id") % 3 == 0, F.lit("hot")).otherwise(F.concat(F.lit("k"), F.col("id").cast("string"))).alias("k"),
+        F.col("id").alias("v"))
+    lookup = rows.select("k").distinct().withColumn("w", F.lit(1.0))
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false",
+                "spark.sql.shuffle.partitions": "16"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+
+        def hot_partitions(df):
+            return (df.where(F.col("k") == "hot").select(F.spark_partition_id().alias("p"))
+                    .distinct().count())
+
+        plain = rows.join(lookup, "k")
+        salted = salted_join(rows, lookup, "k", hot={"hot": 10000}, rows_per_bucket=250)
+        assert hot_partitions(plain) == 1
+        assert hot_partitions(salted) >= 10  # 40 buckets over 16 partitions
+        assert salted.count() == plain.count() == 30000
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
