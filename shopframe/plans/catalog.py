@@ -190,6 +190,28 @@ def price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
         F.get("quantiles", F.col("i")).alias("price"))
 
 
+def category_price_quantiles(spark: SparkSession, data_dir: str,
+                             relative_error: float = 0.01) -> DataFrame:
+    """``category, n, q25, q50, q75`` of non-null, non-NaN prices per first
+    category (null category excluded), each an observed price whose rank is
+    within ``relative_error * n`` of the requested rank.
+
+    One grouped aggregation with Spark's mergeable quantile sketch: every
+    partition keeps a small summary per category and only the summaries are
+    shuffled, so a category holding most products costs no more than any
+    other.
+    """
+    product = _product(spark, data_dir)
+    price = F.col("price")
+    accuracy = max(1, int(round(1.0 / relative_error)))
+    priced = (product.select(_category(product).alias("category"), price)
+              .where(F.col("category").isNotNull() & price.isNotNull() & ~F.isnan(price)))
+    q = F.percentile_approx("price", [0.25, 0.5, 0.75], accuracy)
+    return priced.groupBy("category").agg(F.count(F.lit(1)).alias("n"), q.alias("_q")).select(
+        "category", "n", F.get("_q", 0).alias("q25"), F.get("_q", 1).alias("q50"),
+        F.get("_q", 2).alias("q75"))
+
+
 # --- per-group summaries -------------------------------------------------------------
 
 def _category(product: DataFrame) -> Column:

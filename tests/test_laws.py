@@ -121,3 +121,23 @@ def test_price_quantiles_rank_bound(spark, mid_dir):
     assert prices == sorted(prices)
     for r in got:
         assert within_rank(vals, r["price"], r["p"] * n, 0.01 * n + 1)
+
+
+def test_category_price_quantiles_rank_bound(spark, mid_dir):
+    from shopframe.functions.columns import empty_to_null, first_nested
+
+    product = read_input(spark, mid_dir, "product")
+    rows = product.select(empty_to_null(first_nested("categories")).alias("c"), "price").collect()
+    by_cat = {}
+    for r in rows:
+        if r["c"] is not None and r["price"] is not None and not math.isnan(r["price"]):
+            by_cat.setdefault(r["c"], []).append(r["price"])
+    got = {r["category"]: r for r in catalog.category_price_quantiles(spark, mid_dir).collect()}
+    assert set(got) == set(by_cat)
+    for cat, vals in by_cat.items():
+        vals.sort()
+        n = len(vals)
+        row = got[cat]
+        assert row["n"] == n and row["q25"] <= row["q50"] <= row["q75"]
+        for p, q in ((0.25, row["q25"]), (0.5, row["q50"]), (0.75, row["q75"])):
+            assert within_rank(vals, q, p * n, 0.01 * n + 1)
