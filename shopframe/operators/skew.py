@@ -27,6 +27,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 SALT = "_salt"
 
@@ -58,7 +59,7 @@ def salted_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner"
     to salt, either as a mapping from key to estimated rows (bucket counts
     follow the weights) or as a plain list (``buckets`` each); by default
     they are detected with ``hot_keys``.  A hot row's salt hashes
-    ``salt_columns`` (default: all columns of ``rows``).
+    ``salt_columns`` (default: all columns of ``rows`` except maps).
     """
     if how not in ("inner", "left", "left_outer", "left_semi", "left_anti"):
         raise ValueError(f"salted_join does not support how={how!r}")
@@ -72,7 +73,9 @@ def salted_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner"
         return rows.join(lookup, key, how)
     count_of = F.create_map(*[x for k, b in sizes.items() for x in (F.lit(k), F.lit(b))])
     n = F.coalesce(F.element_at(count_of, F.col(key)), F.lit(1))
-    spread = F.pmod(F.xxhash64(*[F.col(c) for c in (salt_columns or rows.columns)]), n)
+    # Maps cannot be hashed; every other column helps spread a hot key.
+    hashable = [f.name for f in rows.schema.fields if not isinstance(f.dataType, T.MapType)]
+    spread = F.pmod(F.xxhash64(*[F.col(c) for c in (salt_columns or hashable)]), n)
     salted_rows = rows.withColumn(SALT, spread.cast("int"))
     salted_lookup = lookup.withColumn(SALT, F.explode(F.sequence(F.lit(0), (n - 1).cast("int"))))
     return salted_rows.join(salted_lookup, [key, SALT], how).drop(SALT)

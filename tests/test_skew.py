@@ -94,3 +94,10 @@ def test_salting_spreads_a_key_holding_a_third_of_the_rows(spark):
     finally:
         for k, v in before.items():
             spark.conf.set(k, v)
+
+
+def test_salting_rows_with_map_columns(spark):
+    rows = spark.sql("SELECT 'hot' AS k, map('a', id) AS m, id FROM range(50)")
+    lookup = spark.createDataFrame([("hot", 1.0)], "k STRING, w DOUBLE")
+    got = salted_join(rows, lookup, "k", hot=["hot"], buckets=4)
+    assert got.count() == 50
