@@ -59,8 +59,11 @@ def read_input(spark: SparkSession, root: str, name: str,
     """Read input ``name`` under ``root`` with its declared schema.
 
     Parquet sources carry their own schema in the footer, which is checked
-    first (a metadata read, no data scanned).  JSON sources are parsed in
-    FAILFAST mode so a value that does not fit its type fails the job.
+    first (a metadata read, no data scanned).  CSV sources have their header
+    checked.  JSON and CSV values are parsed in FAILFAST mode, so a value
+    that does not fit its type fails the job.  (JSON lines carry no schema:
+    a field absent from every object cannot be told from one that is always
+    null, and reads as null.)
     """
     schema = schema or SCHEMAS[name]
     path = input_path(root, name, fmt)
