@@ -1,5 +1,11 @@
 """Idempotent per-batch output for ``foreachBatch`` sinks.
 
+This is the foreachBatch pattern from the Structured Streaming guide (write
+each micro-batch keyed by its batch id so a replay is harmless) applied to
+plain parquet folders.  Where a table format with MERGE (Delta Lake, Iceberg)
+is available, its upsert would take this place; the jobs need only
+``write`` and ``current``.
+
 Structured Streaming may run a micro-batch again after a failure, with the
 same batch id.  ``EpochLog`` writes each batch to
 ``<root>/batches/epoch=<id>`` through a staging folder and an atomic
