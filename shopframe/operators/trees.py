@@ -33,9 +33,25 @@ def tree_estimator(max_depth: int = 5, label: str = "overall", features: str = "
     )
 
 
+class NoTrainingRows(ValueError):
+    """A tree was asked to fit on an empty table."""
+
+
+def _fit(estimator: DecisionTreeRegressor, train: DataFrame) -> DecisionTreeRegressionModel:
+    from pyspark.errors import IllegalArgumentException
+
+    try:
+        return estimator.fit(train)
+    except IllegalArgumentException as exc:
+        if "size of input RDD > 0" in str(exc):
+            raise NoTrainingRows("cannot fit a regression tree: no training rows") from exc
+        raise
+
+
 def fit_tree(train: DataFrame, max_depth: int = 5, label: str = "overall",
              features: str = "features", seed: int = SEED) -> DecisionTreeRegressionModel:
-    return tree_estimator(max_depth, label, features, seed=seed).fit(as_vectors(train, features))
+    """A variance-reducing regression tree; ``NoTrainingRows`` if empty."""
+    return _fit(tree_estimator(max_depth, label, features, seed=seed), as_vectors(train, features))
 
 
 def predict(model: DecisionTreeRegressionModel, df: DataFrame, features: str = "features") -> DataFrame:
@@ -43,10 +59,12 @@ def predict(model: DecisionTreeRegressionModel, df: DataFrame, features: str = "
     return model.transform(as_vectors(df, features))
 
 
-def rmse(predictions: DataFrame, label: str = "overall", prediction: str = "prediction") -> float:
-    """Root mean squared error, one aggregation."""
+def rmse(predictions: DataFrame, label: str = "overall",
+         prediction: str = "prediction") -> float | None:
+    """Root mean squared error, one aggregation; None without rows."""
     err = F.col(label) - F.col(prediction)
-    return float(predictions.agg(F.sqrt(F.avg(err * err))).first()[0])
+    value = predictions.agg(F.sqrt(F.avg(err * err))).first()[0]
+    return None if value is None else float(value)
 
 
 def split_column(key: str = "row_id", weights: Sequence[float] = (0.75, 0.25),
@@ -93,8 +111,8 @@ def depth_sweep(fit: DataFrame, valid: DataFrame, depths: Sequence[int] = (5, 7,
     fit_v = as_vectors(fit, features).persist(StorageLevel.MEMORY_AND_DISK)
     valid_v = as_vectors(valid, features).persist(StorageLevel.MEMORY_AND_DISK)
 
-    def score(depth: int) -> float:
-        model = tree_estimator(depth, label, features, seed=seed).fit(fit_v)
+    def score(depth: int) -> float | None:
+        model = _fit(tree_estimator(depth, label, features, seed=seed), fit_v)
         return rmse(model.transform(valid_v), label)
 
     try:
@@ -105,7 +123,9 @@ def depth_sweep(fit: DataFrame, valid: DataFrame, depths: Sequence[int] = (5, 7,
         valid_v.unpersist()
 
 
-def select_best(scores: Sequence[tuple[int, float]]) -> tuple[int, float]:
-    """Lowest RMSE; ties go to the candidate listed first (the shallowest)."""
-    best = min(range(len(scores)), key=lambda i: (scores[i][1], i))
+def select_best(scores: Sequence[tuple[int, float | None]]) -> tuple[int, float | None]:
+    """Lowest RMSE; ties go to the candidate listed first (the shallowest).
+    Unscored candidates (no validation rows) rank last."""
+    best = min(range(len(scores)),
+               key=lambda i: (scores[i][1] is None, scores[i][1] or 0.0, i))
     return scores[best]

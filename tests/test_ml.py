@@ -161,3 +161,11 @@ def test_trees_on_planted_lineitem_signal(spark):
     assert depth == 9
     refit = trees.rmse(trees.predict(trees.fit_tree(train, depth), test))
     assert refit == pytest.approx(0.349140, abs=1e-6)
+
+
+def test_empty_training_table_raises_clearly(spark):
+    empty = planted(spark, 10).where(F.lit(False))
+    with pytest.raises(trees.NoTrainingRows):
+        trees.fit_tree(empty, 3)
+    assert trees.rmse(empty.withColumn("prediction", F.lit(1.0))) is None
+    assert trees.select_best([(5, None), (7, 0.4)]) == (7, 0.4)
