@@ -141,3 +141,15 @@ def test_category_price_quantiles_rank_bound(spark, mid_dir):
         assert row["n"] == n and row["q25"] <= row["q50"] <= row["q75"]
         for p, q in ((0.25, row["q25"]), (0.5, row["q50"]), (0.75, row["q75"])):
             assert within_rank(vals, q, p * n, 0.01 * n + 1)
+
+
+def test_category_pca_projection_laws(spark, mid_dir):
+    rows = ml.category_pca_projection(spark, mid_dir).collect()
+    vectors = np.array([r["pca"] for r in rows])
+    assert np.all(np.linalg.norm(vectors, axis=1) <= 1 + 1e-9)
+    by_category = {}
+    for r in rows:
+        by_category.setdefault(r["category"], set()).add(tuple(np.round(r["pca"], 12)))
+    assert all(len(v) == 1 for v in by_category.values())
+    report = reports.category_pca_report(spark, mid_dir).first()
+    assert np.allclose(vectors.mean(axis=0), report["meanVector_categoryPCA"], atol=1e-9)
