@@ -153,3 +153,20 @@ def test_category_pca_projection_laws(spark, mid_dir):
     assert all(len(v) == 1 for v in by_category.values())
     report = reports.category_pca_report(spark, mid_dir).first()
     assert np.allclose(vectors.mean(axis=0), report["meanVector_categoryPCA"], atol=1e-9)
+
+
+def test_nearest_words_match_vocabulary_cosines(spark, mid_dir):
+    vectors = {r["word"]: np.array(r["vector"]) for r in ml.title_word_vectors(spark, mid_dir).collect()}
+    rows = ml.nearest_title_words(spark, mid_dir).collect()
+    assert rows
+    for query in {r["query_word"] for r in rows}:
+        mine = sorted((r for r in rows if r["query_word"] == query), key=lambda r: r["rank"])
+        assert [r["rank"] for r in mine] == list(range(1, min(10, len(vectors) - 1) + 1))
+        assert all(r["word"] != query for r in mine)
+        sims = [r["similarity"] for r in mine]
+        assert sims == sorted(sims, reverse=True)
+        a = vectors[query]
+        for r in mine:
+            b = vectors[r["word"]]
+            assert math.isclose(r["similarity"], a @ b / np.linalg.norm(a) / np.linalg.norm(b),
+                                abs_tol=1e-5)
