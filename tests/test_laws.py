@@ -170,3 +170,26 @@ def test_nearest_words_match_vocabulary_cosines(spark, mid_dir):
             b = vectors[r["word"]]
             assert math.isclose(r["similarity"], a @ b / np.linalg.norm(a) / np.linalg.norm(b),
                                 abs_tol=1e-5)
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_imputed_product_features_rows(spark, which):
+    from shopframe.plans import features
+
+    data_dir = os.path.join(data_root(), which)
+    source = {r["asin"]: r for r in read_input(spark, data_dir, "product").collect()}
+    vals = float_prices(spark, data_dir)
+    mean = sum(vals) / len(vals)
+    medians = set()
+    for r in features.imputed_product_features(spark, data_dir).collect():
+        raw = source[r["asin"]]["price"]
+        title = source[r["asin"]]["title"]
+        assert r["unknownImputedTitle"] == ("unknown" if title in (None, "") else title)
+        if raw is None:
+            assert r["price"] is None
+            assert math.isclose(r["meanImputedPrice"], mean, rel_tol=1e-9)
+            medians.add(r["medianImputedPrice"])
+        else:
+            assert r["meanImputedPrice"] == r["medianImputedPrice"] == float(np.float32(raw))
+    assert len(medians) == 1
+    assert within_rank(vals, medians.pop(), len(vals) / 2, 0.01 * len(vals) + 1)
