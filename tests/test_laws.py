@@ -8,6 +8,8 @@ import numpy as np
 import pytest
 from conftest import data_root
 
+from pyspark.sql import functions as F
+
 from shopframe.plans import catalog, ml, reports
 from shopframe.sources.tables import read_input
 
@@ -193,3 +195,16 @@ def test_imputed_product_features_rows(spark, which):
             assert r["meanImputedPrice"] == r["medianImputedPrice"] == float(np.float32(raw))
     assert len(medians) == 1
     assert within_rank(vals, medians.pop(), len(vals) / 2, 0.01 * len(vals) + 1)
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "sf0.1"])
+def test_holdout_split_on_training_table(spark, which):
+    data_dir = os.path.join(data_root(), which)
+    parts = ml.holdout_split(spark, data_dir)
+    n = read_input(spark, data_dir, "ml_features_train").count()
+    stats = parts.groupBy().agg(
+        F.count(F.lit(1)).alias("rows"), F.countDistinct("row_id").alias("ids"),
+        F.avg((F.col("part") == "validation").cast("double")).alias("share")).first()
+    assert stats["rows"] == stats["ids"] == n
+    assert set(r[0] for r in parts.select("part").distinct().collect()) == {"fit", "validation"}
+    assert abs(stats["share"] - 0.25) <= max(0.01, 3 * math.sqrt(0.1875 / n))
