@@ -7,7 +7,6 @@ import os
 import numpy as np
 import pytest
 from conftest import data_root
-
 from pyspark.sql import functions as F
 
 from shopframe.plans import catalog, ml, reports
