@@ -4,6 +4,8 @@
     python -m shopframe catalog.nested_shape_audit /data/catalogue --show 50
     python -m shopframe features.product_feature_table /data/catalogue \\
         --output-root /shared/features
+    python -m shopframe reports.title_embedding_report /data/catalogue \\
+        --param word_0=red --param word_1=gear --param word_2=widget
 
 The job is named ``<module>.<function>`` under ``shopframe.plans``.  Jobs that
 persist their result (reports, feature tables, streams) write under the
@@ -30,6 +32,9 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--tune", action="store_true", help="size shuffles from the input size")
     parser.add_argument("--explain", action="store_true",
                         help="print the physical plan of the returned table")
+    parser.add_argument("--param", action="append", default=[], metavar="NAME=VALUE",
+                        help="extra keyword argument for the job (repeatable), "
+                             "e.g. --param word_0=red")
     args = parser.parse_args(argv)
 
     sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
@@ -42,7 +47,8 @@ def main(argv: list[str] | None = None) -> int:
         spark.conf.set(OUTPUT_ROOT_CONF, args.output_root)
     if args.tune:
         tune_for_input(spark, args.data_dir)
-    result = job(spark, args.data_dir)
+    params = dict(p.split("=", 1) for p in args.param)
+    result = job(spark, args.data_dir, **params)
     if args.explain:
         result.explain("formatted")
     if args.save:

@@ -66,9 +66,13 @@ def title_word_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def nearest_title_words(spark: SparkSession, data_dir: str,
-                        words: list[str] | None = None, k: int = 10) -> DataFrame:
-    """``query_word, rank, word, similarity`` for the query words (default:
-    the three most frequent title words)."""
+                        words: list[str] | str | None = None, k: int = 10) -> DataFrame:
+    """``query_word, rank, word, similarity`` for the query words (a list or
+    a comma-separated string; default: the three most frequent title
+    words)."""
+    if isinstance(words, str):
+        words = words.split(",")
+    k = int(k)
     tokens, model = word_model(spark, data_dir)
     if words is None:
         words = default_query_words(embed.token_counts(tokens, min_count=MIN_COUNT))
