@@ -280,6 +280,7 @@ def top_rated_products(spark: SparkSession, data_dir: str, k: int = 100,
     A distributed top-k: every partition keeps its best ``k`` candidates
     and only those are merged, then ranked.
     """
+    k, min_ratings = int(k), int(min_ratings)
     product = _product(spark, data_dir)
     stats = group_mean_count(_review(spark, data_dir), "asin", "overall",
                              "meanRating", "countRating")

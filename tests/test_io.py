@@ -147,3 +147,13 @@ def test_adapt_pandas_missing_values(spark):
                         "overall": [4.0, pd.NA]})
     rows = sorted(adapt_input(spark, pdf, ML_FEATURES).collect(), key=lambda r: r["row_id"] or 0)
     assert [tuple(r) for r in rows] == [(None, None, None), (1, [1.0, 2.0], 4.0)]
+
+
+def test_command_line_runner(spark, small_dir, scratch):
+    from shopframe.cli import main
+
+    target = os.path.join(scratch, "shapes")
+    assert main(["catalog.nested_shape_audit", small_dir, "--show", "0", "--save", target]) == 0
+    assert spark.read.parquet(target).count() > 0
+    assert main(["catalog.top_rated_products", small_dir, "--show", "0",
+                 "--param", "min_ratings=1"]) == 0
