@@ -106,17 +106,25 @@ def resubmitted_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.coalesce(F.col("_changed"), F.lit(False)).alias("rating_changed")))
 
 
-def approx_distinct_reviewers(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_reviewers(spark: SparkSession, data_dir: str,
+                              rsd: float | None = None) -> DataFrame:
     """``asin, reviews, reviewers`` per reviewed product.
 
-    The reviewer count is computed exactly, which meets any error allowance:
-    reviews are first reduced per (product, reviewer) and then counted per
-    product.  Both steps are partially aggregated, so the hot product's rows
-    are spread over all tasks by reviewer; the shuffle carries at most one
-    (product, reviewer) pair per partition, which for long-tail products is
-    smaller than a per-product sketch would be.
+    By default the reviewer count is computed exactly, which meets any error
+    allowance: reviews are first reduced per (product, reviewer) and then
+    counted per product.  Both steps are partially aggregated, so the hot
+    product's rows are spread over all tasks by reviewer; the shuffle
+    carries at most one (product, reviewer) pair per partition, which for
+    long-tail products is smaller than a per-product sketch would be.  With
+    ``rsd`` the count is a HyperLogLog++ estimate with that relative
+    standard deviation instead (one aggregation, fixed-size sketches).
     """
-    per_pair = _review(spark, data_dir).groupBy("asin", "reviewerID").agg(
+    review = _review(spark, data_dir)
+    if rsd is not None:
+        return review.groupBy("asin").agg(
+            F.count(F.lit(1)).alias("reviews"),
+            F.approx_count_distinct("reviewerID", float(rsd)).alias("reviewers"))
+    per_pair = review.groupBy("asin", "reviewerID").agg(
         F.count(F.lit(1)).alias("n"))
     return per_pair.groupBy("asin").agg(
         F.sum("n").alias("reviews"), F.count("reviewerID").alias("reviewers"))

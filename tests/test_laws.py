@@ -207,3 +207,14 @@ def test_holdout_split_on_training_table(spark, which):
     assert stats["rows"] == stats["ids"] == n
     assert set(r[0] for r in parts.select("part").distinct().collect()) == {"fit", "validation"}
     assert abs(stats["share"] - 0.25) <= max(0.01, 3 * math.sqrt(0.1875 / n))
+
+
+def test_sketched_distinct_reviewers_within_allowance(spark, mid_dir):
+    from shopframe.plans import reviews
+
+    exact = {r["asin"]: r for r in reviews.approx_distinct_reviewers(spark, mid_dir).collect()}
+    sketch = {r["asin"]: r for r in reviews.approx_distinct_reviewers(spark, mid_dir, rsd=0.02).collect()}
+    assert set(exact) == set(sketch)
+    for asin, r in exact.items():
+        assert sketch[asin]["reviews"] == r["reviews"]
+        assert abs(sketch[asin]["reviewers"] - r["reviewers"]) <= 0.15 * r["reviewers"]
