@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shopframe import __version__
 from shopframe.operators import embed, encode, trees
 from shopframe.session import output_root
 from shopframe.sources.storage import fingerprint
@@ -46,13 +47,13 @@ def default_query_words(counts: DataFrame, n: int = 3) -> list[str]:
 def word_model(spark: SparkSession, data_dir: str, partitions: int = 4):
     """Title tokens and the word-vector model for ``data_dir``.
 
-    The model is trained once per version of the input and parameters and
-    kept under the output root, so every job over the same titles uses the
+    The model is trained once per version of the input, the library and the
+    parameters, and kept under the output root, so every job over the same titles uses the
     same vectors.
     """
     tokens = embed.title_tokens(_processed(spark, data_dir))
     source = input_path(data_dir, "product_processed")
-    key = f"{fingerprint(spark, source)}-s{VECTOR_SIZE}-m{MIN_COUNT}-p{partitions}"
+    key = f"{fingerprint(spark, source)}-v{__version__}-s{VECTOR_SIZE}-m{MIN_COUNT}-p{partitions}"
     model = embed.fit_or_load_word_vectors(
         tokens, f"{output_root(spark)}/models/word2vec/{key}",
         size=VECTOR_SIZE, min_count=MIN_COUNT, partitions=partitions)
