@@ -1,6 +1,6 @@
 """The building blocks of the jobs, each applied on its own to the inputs.
 
-Useful for inspecting one step of a pipeline on real data (what does
+Useful for inspecting one step of a job on real data (what does
 ``first_map_key`` give for every product?) and for testing each operator
 in isolation.  Each block is ``(spark, data_dir) -> DataFrame``.
 """
