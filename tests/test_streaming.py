@@ -211,3 +211,20 @@ def test_incremental_features_survive_a_crash_mid_batch(spark, odd_dir, dirs):
     want = jobs.rating_features_from(latest_per_key(batch_reviews(spark, odd_dir)))
     got = jobs.rating_features(totals.current(spark))
     assert same_rows(rows_of(got), rows_of(want))[0]
+
+
+def test_continuous_mode_picks_up_new_files(spark, odd_dir, dirs):
+    src, ck, out = dirs
+    rest = feed(src, odd_dir, parts=2, first=1)
+    query = jobs.run_rating_aggregation(stream(spark, src), ck, out, available_now=False)
+    try:
+        query.processAllAvailable()
+        rest()  # a file lands while the query runs
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    got = jobs.rating_log(out).current(spark)
+    want = batch_reviews(spark, odd_dir).groupBy("asin").agg(
+        F.count(F.lit(1)).alias("reviews"), F.count("overall").alias("countRating"),
+        F.avg("overall").alias("meanRating"))
+    assert same_rows(rows_of(got), rows_of(want))[0]
