@@ -144,6 +144,18 @@ def load_inputs(spark: SparkSession, root: str,
     return {n: read_input(spark, root, n, fmt=fmt) for n in (names or list(SCHEMAS))}
 
 
+def register_views(spark: SparkSession, root: str, fmt: str = "parquet",
+                   prefix: str = "") -> list[str]:
+    """Register the five inputs (declared schemas, checked) as temporary
+    views named ``<prefix><name>`` so they can be queried with
+    ``spark.sql``; returns the view names."""
+    names = []
+    for name, df in load_inputs(spark, root, fmt=fmt).items():
+        df.createOrReplaceTempView(f"{prefix}{name}")
+        names.append(f"{prefix}{name}")
+    return names
+
+
 # --- other representations -------------------------------------------------
 
 def _entries_type(mt: T.MapType) -> T.ArrayType:

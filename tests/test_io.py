@@ -157,3 +157,13 @@ def test_command_line_runner(spark, small_dir, scratch):
     assert spark.read.parquet(target).count() > 0
     assert main(["catalog.top_rated_products", small_dir, "--show", "0",
                  "--param", "min_ratings=1"]) == 0
+
+
+def test_register_views(spark, small_dir):
+    from shopframe.sources.tables import register_views
+
+    names = register_views(spark, small_dir, prefix="t_")
+    assert names == ["t_review", "t_product", "t_product_processed",
+                     "t_ml_features_train", "t_ml_features_test"]
+    n = spark.sql("SELECT count(*) FROM t_product").first()[0]
+    assert n == read_input(spark, small_dir, "product").count()
