@@ -1,6 +1,9 @@
 import os
 import tempfile
 
+# pandas-on-Spark expects this with pyarrow >= 2 (see its import warning)
+os.environ.setdefault("PYARROW_IGNORE_TIMEZONE", "1")
+
 import duckdb
 import pytest
 from pyspark.sql import SparkSession
