@@ -90,13 +90,16 @@ def measure(docs: DataFrame, text_col: str = "text") -> DataFrame:
             .withColumn("n_dup_lines", F.col("n_lines") - F.size(F.array_distinct("lines")))
             .withColumn("n_stop", F.expr(
                 f"size(filter(words, w -> lower(rtrim('.,;:!?', w)) in ({stop})))")))
-    return _repeated_windows(rows).select(
-        "row", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+    measures = F.struct(
+        "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         _share(F.col("n_repeat_words"), F.col("n_words")).alias("repeat_share"),
         _share(F.col("word_chars"), F.col("n_words")).alias("mean_word_length"),
         _share(F.col("n_symbols"), F.col("word_chars")).alias("symbol_share"),
         _share(F.col("n_stop"), F.col("n_words")).alias("stop_share"),
         _share(F.col("n_dup_lines"), F.col("n_lines")).alias("dup_line_share"))
+    # unnesting keeps later filters on the measures from being pushed below
+    # them, where each would compute every measure again
+    return _repeated_windows(rows).select("row", F.inline_outer(F.array(measures)))
 
 
 def failed_rules(thresholds=None) -> Column:
