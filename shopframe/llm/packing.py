@@ -125,7 +125,7 @@ def pack(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str
     source = docs.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer))
     measured = keep(docs.select(docs[id_col].alias("id"), docs[source_col].alias("source"),
                                 _measure(source)(docs[text_col]).alias("m"))
-                    .select("id", "source", "m.*").where("n_tokens > 0"))
+                    .select("id", "source", "m.*")).where("n_tokens > 0")
     shards = max(1, -(-measured.count() // SHARD_DOCUMENTS))
     kind = docs.schema[id_col].dataType.simpleString()
     return (measured.withColumn("shard", F.expr(f"pmod(xxhash64(id, copies, n_tokens), {shards})"))
