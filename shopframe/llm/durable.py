@@ -1,7 +1,9 @@
-"""Cutting lineage with copies that survive the loss of an executor."""
+"""Stored copies that survive the loss of an executor, and small results for
+the driver."""
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame
 
 from shopframe.session import shared_dir
@@ -17,3 +19,8 @@ def keep(df: DataFrame) -> DataFrame:
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(shared_dir(df.sparkSession))
     return df.checkpoint(eager=True)
+
+
+def to_driver(df: DataFrame) -> pd.DataFrame:
+    """The rows of a result of bounded size, as columns rather than objects."""
+    return df.toArrow().to_pandas()

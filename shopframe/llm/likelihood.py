@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopframe.llm.durable import keep
+from shopframe.llm.durable import keep, to_driver
 from shopframe.llm.mixing import HEAD, SLOTS, Mixer, count_bits, head_values
 from shopframe.llm.resampling import kth_largest
 from shopframe.llm.words import range_hasher, word_hashes
@@ -83,13 +83,13 @@ def fit(words: DataFrame) -> Mixer:
     the number of context slots and of different first bytes.
     """
     known = words.where("train > 0")
-    slots = (known.select("word").mapInPandas(_count_contexts, "slot int, zeros double, ones double")
+    slots = to_driver(known.select("word").mapInPandas(_count_contexts, "slot int, zeros double, ones double")
              .groupBy("slot").agg(F.sum("zeros").cast("float").alias("zeros"),
-                                  F.sum("ones").cast("float").alias("ones")).toPandas())
+                                  F.sum("ones").cast("float").alias("ones")))
     zeros, ones = np.zeros(SLOTS, dtype=np.float32), np.zeros(SLOTS, dtype=np.float32)
     zeros[slots["slot"]], ones[slots["slot"]] = slots["zeros"], slots["ones"]
-    heads = (known.groupBy(_head("word").alias("head"))
-             .agg(F.sum("train").alias("tokens"), F.count("*").alias("words")).toPandas())
+    heads = to_driver(known.groupBy(_head("word").alias("head"))
+             .agg(F.sum("train").alias("tokens"), F.count("*").alias("words")))
     values = head_values([bytes(head) for head in heads["head"]])
     order = np.argsort(values)
     mixer = Mixer(zeros, ones, values[order], heads["tokens"].to_numpy()[order])
@@ -97,8 +97,8 @@ def fit(words: DataFrame) -> Mixer:
         mixed = heads.sample(frac=1, random_state=1)
         chosen = mixed["head"][mixed["words"].cumsum().shift(fill_value=0) < FIT_WORDS]
         chosen = words.sparkSession.createDataFrame([(bytes(head),) for head in chosen], "head binary")
-        sample = (known.withColumn("head", _head("word")).join(F.broadcast(chosen), "head", "left_semi")
-                  .select("word", "train").toPandas())
+        sample = to_driver(known.withColumn("head", _head("word")).join(F.broadcast(chosen), "head", "left_semi")
+                  .select("word", "train"))
         closed = _closed(sample["word"])
         order = sorted(range(len(closed)), key=closed.__getitem__)
         mixer.fit([closed[place] for place in order], sample["train"].to_numpy()[order])
@@ -202,7 +202,7 @@ def score_documents(docs: DataFrame, trains: Column, id_col: str = "doc_id", tex
     end_hash = int(range_hasher(END)(np.array([0]), np.array([1])).view(np.int64)[0])
     end = scored.where(F.col("hash") == end_hash).select("train", "score").first() or (0, 0.0)
     least = kth_largest(scored.select("total"), TABLE_WORDS)
-    frequent = (scored if least is None else scored.where(F.col("total") > least)).toPandas()
+    frequent = to_driver(scored if least is None else scored.where(F.col("total") > least))
     table = docs.sparkSession.sparkContext.broadcast(
         (frequent["hash"].to_numpy(np.int64).view(np.uint64), frequent["train"].to_numpy(), frequent["score"].to_numpy()))
     added = keep(texts.select(id_col, F.octet_length(F.coalesce("text", F.lit(""))).alias("size"),

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from shopframe.llm.durable import keep
+from shopframe.llm.durable import keep, to_driver
 
 CURVES = 16
 DIRECTIONS = 7
@@ -179,7 +179,7 @@ def nearest(vectors: DataFrame, is_query: Column, count: int = 20, id_col: str =
     squares = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
     longest, total, queries = rows.agg(
         F.sqrt(F.max(squares)), F.count("*"), F.sum(F.col("query").cast("long"))).first()
-    sample = rows.orderBy(F.xxhash64("id"), "id").limit(FIT_VECTORS).select("vector").toPandas()["vector"]
+    sample = to_driver(rows.orderBy(F.xxhash64("id"), "id").limit(FIT_VECTORS).select("vector"))["vector"]
     curves = spark.sparkContext.broadcast(Curves(np.stack(sample.to_numpy()).astype(np.float64), longest))
 
     # a query is placed as a query and, for the others, as a candidate

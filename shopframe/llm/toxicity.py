@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopframe.llm.durable import keep
+from shopframe.llm.durable import keep, to_driver
 from shopframe.llm.words import NOT_LETTER, copy_key, range_hasher, slices, word_bounds
 
 #: Labelled documents of each class that the model is fitted on, at most.
@@ -296,7 +296,8 @@ def _sample_matches(sample: DataFrame, model: Model) -> tuple[Matches, np.ndarra
                 "position": np.split(found.position, ends) if len(batch) else [],
                 "features": [part.ravel() for part in np.split(found.features, ends)] if len(batch) else []})
 
-    rows = sample.mapInPandas(match, "toxic int, tokens long, position array<long>, features array<long>").toPandas()
+    rows = to_driver(sample.mapInPandas(
+        match, "toxic int, tokens long, position array<long>, features array<long>"))
     counts = rows["position"].map(len).to_numpy()
     joined = [np.concatenate([np.asarray(x, dtype=np.int64) for x in rows[c]]) for c in ("position", "features")]
     return (Matches(rows["tokens"].to_numpy(), np.repeat(np.arange(len(rows)), counts), joined[0],
