@@ -11,4 +11,4 @@ The package is organised by role:
 * ``streaming`` - Structured Streaming jobs over the review feed.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

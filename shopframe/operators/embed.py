@@ -113,10 +113,9 @@ def nearest_words(model: Word2VecModel | None, words: list[str], k: int = 10) ->
 
 def synonyms(model: Word2VecModel | None, word: str, k: int = 10) -> list[tuple[str, float]] | None:
     """``[(word, similarity)]`` for one query word, None when unknown."""
-    rows = nearest_words(model, [word], k)
-    if not rows:
+    if model is None or model.getVectors().where(F.col("word") == word).isEmpty():
         return None
-    return [(w, s) for _, _, w, s in rows]
+    return [(w, s) for _, _, w, s in nearest_words(model, [word], k)]
 
 
 def title_vectors(model: Word2VecModel | None, tokens: DataFrame, size: int = 16,

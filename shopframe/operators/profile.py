@@ -43,32 +43,26 @@ def comparable(column: Column, dtype: T.DataType) -> Column:
     return column
 
 
-def distinct_count(column: Column, dtype: T.DataType,
-                   digest_over: int | None = 64) -> Column:
+def distinct_count(column: Column, dtype: T.DataType) -> Column:
     """Exact number of distinct non-null values, as an aggregate.
 
-    Strings longer than ``digest_over`` characters are counted by their
-    SHA-256 digest (32 bytes) rather than by their text, so counting the
-    distinct review texts shuffles digests, not the texts.  Short and long
-    values cannot be equal, so the two counts add up.
+    Strings are counted by their SHA-256 digest (32 bytes), so counting the
+    distinct review texts shuffles digests, not the texts.
     """
-    if digest_over is None or not isinstance(dtype, T.StringType):
-        return F.count_distinct(comparable(column, dtype))
-    long_text = F.length(column) > F.lit(digest_over)
-    short = F.count_distinct(F.when(~long_text, column))
-    digests = F.count_distinct(F.when(long_text, F.unhex(F.sha2(column, 256))))
-    return short + digests
+    if isinstance(dtype, T.StringType):
+        return F.count_distinct(F.unhex(F.sha2(column, 256)))
+    return F.count_distinct(comparable(column, dtype))
 
 
 def column_profile(df: DataFrame, columns: Sequence[str],
-                   numeric: Sequence[str] = (), digest_over: int | None = 64) -> DataFrame:
+                   numeric: Sequence[str] = ()) -> DataFrame:
     """One row per column: ``column_name, row_count, null_count,
     distinct_count, mean, variance``.
 
     All statistics come from a single aggregation.  Exact distinct counts are
     planned by Spark as one expanded aggregation whose map-side partial step
     removes repeated values before the shuffle, so a hot value costs one row
-    per partition, not one row per occurrence.  Long strings travel as
+    per partition, not one row per occurrence.  Strings travel as
     digests (see ``distinct_count``).
     """
     types = {f.name: f.dataType for f in df.schema.fields}
@@ -76,7 +70,7 @@ def column_profile(df: DataFrame, columns: Sequence[str],
     for i, name in enumerate(columns):
         c = F.col(name)
         aggs.append(F.count_if(c.isNull()).alias(f"_n{i}"))
-        aggs.append(distinct_count(c, types[name], digest_over).alias(f"_d{i}"))
+        aggs.append(distinct_count(c, types[name]).alias(f"_d{i}"))
         if name in numeric:
             x = c.cast("double")
             aggs.append(F.avg(x).alias(f"_m{i}"))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopframe.sources.schemas import REVIEW
+from shopframe.sources.schemas import REVIEW, TIMESTAMP_FORMAT
 
 REVIEW_COLUMNS = [f.name for f in REVIEW.fields]
 KEY = ["reviewerID", "asin"]
@@ -27,7 +27,8 @@ def row_digest(columns: list[str] | None = None) -> Column:
     """SHA-256 of a row's values, nulls included, as 32 bytes.  Two rows
     have the same digest exactly when they are copies (SHA-256 collisions
     are not a practical concern)."""
-    as_json = F.to_json(F.struct(*(columns or REVIEW_COLUMNS)), {"ignoreNullFields": "false"})
+    as_json = F.to_json(F.struct(*(columns or REVIEW_COLUMNS)), {
+        "ignoreNullFields": "false", "timestampFormat": TIMESTAMP_FORMAT})
     return F.unhex(F.sha2(as_json, 256))
 
 

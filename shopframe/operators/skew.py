@@ -4,16 +4,14 @@ A shuffle join sends every row of a key to one task.  When a single key
 (the hot product, say) carries a third of the rows, that task does a third
 of the work.  ``salted_join`` spreads such keys over many tasks:
 
-1. ``hot_keys`` finds the heaviest keys from a row sample and estimates
-   their row counts.  Its result is a top-k, so at most ``max_hot_keys``
-   values reach the driver whatever the input size.
-2. Each hot key gets ``ceil(estimated rows / rows_per_bucket)`` salt
-   buckets (at most ``max_buckets``), so the work per task stays about
-   ``rows_per_bucket`` rows however large the key grows.  A hot row's salt
-   is a hash of its own columns (deterministic, so a recomputed partition
-   salts identically); all other rows get salt 0.
-3. The lookup rows of the hot keys are replicated once per bucket (at most
-   ``max_hot_keys * max_buckets`` extra rows); the others keep salt 0.
+1. ``hot_keys`` estimates from a row sample which keys hold more rows than a
+   shuffle partition's even share.  There can be no more such keys than there
+   are partitions, so that many values reach the driver at most.
+2. Each hot key gets as many salt buckets as it holds partition shares.  A hot
+   row's salt is a hash of its own columns (deterministic, so a recomputed
+   partition salts identically); all other rows get salt 0.
+3. The lookup rows of the hot keys are replicated once per bucket (in all, at
+   most two extra rows per partition); the others keep salt 0.
 4. One ordinary shuffle join on ``(key, salt)``.
 
 Every row still takes part: the sample only decides which keys are salted.
@@ -33,40 +31,41 @@ SALT = "_salt"
 
 
 def hot_keys(df: DataFrame, key: str, sample_fraction: float = 0.01,
-             max_hot_keys: int = 64, min_sample_count: int = 100,
-             seed: int = 17) -> dict:
-    """The heaviest keys of a row sample (at most ``max_hot_keys``, each seen
-    at least ``min_sample_count`` times in it), heaviest first, with their
-    estimated row counts in the whole input."""
-    sample = df.select(key).where(F.col(key).isNotNull()).sample(
-        fraction=sample_fraction, seed=seed)
-    rows = (sample.groupBy(key).agg(F.count(F.lit(1)).alias("_c"))
-            .where(F.col("_c") >= F.lit(min_sample_count))
-            .orderBy(F.col("_c").desc(), F.col(key))
-            .limit(max_hot_keys)
+             min_sample_count: int = 100, seed: int = 17) -> dict:
+    """Keys that hold more than one shuffle partition's even share of the
+    rows, with that number of shares.
+
+    A key seen fewer than ``min_sample_count`` times in the sample is never
+    hot: its share would be a guess, and it has few rows for one task.
+    """
+    sample = df.select(key).sample(fraction=sample_fraction, seed=seed)
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = sample.groupBy(key).agg(F.count(F.lit(1)).alias("_c"))
+    rows = (counts.join(F.broadcast(counts.agg(F.sum("_c").alias("_all"))))
+            .withColumn("_shares", F.col("_c") * partitions / F.col("_all"))
+            .where(F.col(key).isNotNull() & (F.col("_c") >= min_sample_count) & (F.col("_shares") > 1))
             .collect())
-    return {r[key]: int(r["_c"] / sample_fraction) for r in rows}
+    return {r[key]: r["_shares"] for r in rows}
 
 
 def salted_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner",
                 hot: Sequence | Mapping | None = None, buckets: int = 32,
-                rows_per_bucket: int = 2_000_000, max_buckets: int = 4096,
                 salt_columns: Sequence[str] | None = None, **hot_options) -> DataFrame:
     """``rows.join(lookup, key, how)`` with the heavy keys of ``rows`` salted.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``: joins in
     which each row of ``rows`` is matched on its own.  ``hot`` gives the keys
-    to salt, either as a mapping from key to estimated rows (bucket counts
-    follow the weights) or as a plain list (``buckets`` each); by default
-    they are detected with ``hot_keys``.  A hot row's salt hashes
-    ``salt_columns`` (default: all columns of ``rows`` except maps).
+    to salt, either as a mapping from key to partition shares (as many
+    buckets each) or as a plain list (``buckets`` each); by default they are
+    detected with ``hot_keys``.  A hot row's salt hashes ``salt_columns``
+    (default: all columns of ``rows`` except maps).
     """
     if how not in ("inner", "left", "left_outer", "left_semi", "left_anti"):
         raise ValueError(f"salted_join does not support how={how!r}")
     if hot is None:
         hot = hot_keys(rows, key, **hot_options)
     if isinstance(hot, Mapping):
-        sizes = {k: min(max_buckets, max(2, -(-int(n) // rows_per_bucket))) for k, n in hot.items()}
+        sizes = {k: max(2, -int(-shares // 1)) for k, shares in hot.items()}
     else:
         sizes = {k: buckets for k in hot}
     if not sizes:
@@ -79,23 +78,3 @@ def salted_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner"
     salted_rows = rows.withColumn(SALT, spread.cast("int"))
     salted_lookup = lookup.withColumn(SALT, F.explode(F.sequence(F.lit(0), (n - 1).cast("int"))))
     return salted_rows.join(salted_lookup, [key, SALT], how).drop(SALT)
-
-
-def byte_size(text: str) -> int:
-    """Bytes in a Spark size setting such as ``64MB``, ``1k`` or ``1048576``."""
-    units = {"b": 0, "k": 1, "kb": 1, "m": 2, "mb": 2, "g": 3, "gb": 3, "t": 4, "tb": 4}
-    value = str(text).strip().lower()
-    digits = value.rstrip("abcdefghijklmnopqrstuvwxyz")
-    return int(float(digits) * 1024 ** units.get(value[len(digits):], 0))
-
-
-def skew_options(spark, path: str) -> dict:
-    """Options for ``salted_join`` on rows derived from the table at
-    ``path``: no hot-key detection when the whole table is no larger than
-    one shuffle partition should be
-    (``spark.sql.adaptive.advisoryPartitionSizeInBytes``), since no single
-    key can then overload a task."""
-    from shopframe.sources.storage import size_of
-
-    target = byte_size(spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64m"))
-    return {"hot": []} if size_of(spark, path) <= target else {}

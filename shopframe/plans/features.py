@@ -24,10 +24,9 @@ from shopframe.functions.columns import (
 )
 from shopframe.operators.enrich import group_mean_count, left_enrich, related_mean
 from shopframe.operators.impute import impute_value, price_mean, price_statistics
-from shopframe.operators.skew import skew_options
 from shopframe.session import new_run_dir
 from shopframe.sources.storage import write_parquet
-from shopframe.sources.tables import input_path, read_input
+from shopframe.sources.tables import read_input
 
 ALSO_VIEWED = "also_viewed"
 
@@ -152,11 +151,6 @@ def related_price_gap_table(product: DataFrame, **hot_options) -> DataFrame:
 
 # --- jobs ------------------------------------------------------------------
 
-def _skew(spark: SparkSession, data_dir: str) -> dict:
-    """Hot-key handling for joins over the catalogue's reference lists."""
-    return skew_options(spark, input_path(data_dir, "product"))
-
-
 def _write(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
     return write_parquet(df, new_run_dir(spark, "features", name))
 
@@ -176,7 +170,7 @@ def product_category_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_related_price_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return per-product also-viewed count and mean price."""
     return _write(spark, "related_price_features", related_price_features(
-        read_input(spark, data_dir, "product"), **_skew(spark, data_dir)))
+        read_input(spark, data_dir, "product")))
 
 
 def imputed_product_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -188,20 +182,18 @@ def imputed_product_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return the wide per-product feature table."""
     return _write(spark, "product_feature_table", feature_table(
-        read_input(spark, data_dir, "review"), read_input(spark, data_dir, "product"),
-        **_skew(spark, data_dir)))
+        read_input(spark, data_dir, "review"), read_input(spark, data_dir, "product")))
 
 
 def product_related_rating_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean rating of each product's also-viewed products."""
     return related_rating_features(
-        read_input(spark, data_dir, "review"), read_input(spark, data_dir, "product"),
-        **_skew(spark, data_dir))
+        read_input(spark, data_dir, "review"), read_input(spark, data_dir, "product"))
 
 
 def related_price_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each priced product's price against its also-viewed mean price."""
-    return related_price_gap_table(read_input(spark, data_dir, "product"), **_skew(spark, data_dir))
+    return related_price_gap_table(read_input(spark, data_dir, "product"))
 
 
 # --- reference SQL (DuckDB dialect, inputs registered as views) ------------

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from shopframe.functions.columns import date_of_epoch, month_of_epoch
 from shopframe.operators.profile import column_profile, column_profile_sql
 from shopframe.operators.reviews import REVIEW_COLUMNS, copy_groups, distinct_reviews, row_digest
-from shopframe.operators.skew import salted_join, skew_options
+from shopframe.operators.skew import hot_keys, salted_join
 from shopframe.session import new_run_dir
 from shopframe.sources.storage import write_parquet
-from shopframe.sources.tables import input_path, read_input
+from shopframe.sources.tables import read_input
 
 LATE_SECONDS = 30 * 86400
 
@@ -181,7 +181,7 @@ def reviewer_rating_bias(spark: SparkSession, data_dir: str) -> DataFrame:
     per_pair = rated.groupBy("reviewerID", "asin").agg(
         F.count(F.lit(1)).alias("n"), F.sum("overall").alias("s"))
     with_means = salted_join(per_pair, product_mean, "asin", "inner",
-                             **skew_options(spark, input_path(data_dir, "review")))
+                             hot=hot_keys(rated, "asin"))
     return (with_means.groupBy("reviewerID").agg(
                 F.sum("n").alias("rated"),
                 (F.sum("s") / F.sum("n")).alias("mean_rating"),

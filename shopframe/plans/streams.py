@@ -2,8 +2,9 @@
 
 Each call reads the review files in ``data_dir`` as a stream, processes
 everything that has arrived with an ``availableNow`` trigger, and returns
-the resulting table.  Checkpoints and outputs go to a fresh folder under the
-session's output root.
+the resulting table.  Checkpoints and outputs go to the ``state`` folder, from
+which a later call goes on where the last one stopped; by default that is a
+fresh folder under the session's output root.
 """
 
 from __future__ import annotations
@@ -12,50 +13,48 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shopframe.session import new_run_dir
 from shopframe.streaming import jobs
-from shopframe.streaming.source import review_stream
+from shopframe.streaming.source import review_table_stream
 
-REVIEW_GLOB = "review.parquet"
 
-
-def _dirs(spark: SparkSession, name: str) -> tuple[str, str]:
-    root = new_run_dir(spark, "streams", name)
+def _dirs(spark: SparkSession, name: str, state: str | None) -> tuple[str, str]:
+    root = state or new_run_dir(spark, "streams", name)
     return f"{root}/checkpoint", f"{root}/output"
 
 
-def streaming_rating_aggregation(spark: SparkSession, data_dir: str) -> DataFrame:
+def streaming_rating_aggregation(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
     """Running rating count and mean per product over the review stream."""
-    checkpoint, output = _dirs(spark, "streaming_rating_aggregation")
-    jobs.run_rating_aggregation(review_stream(spark, data_dir, REVIEW_GLOB), checkpoint, output)
+    checkpoint, output = _dirs(spark, "streaming_rating_aggregation", state)
+    jobs.run_rating_aggregation(review_table_stream(spark, data_dir), checkpoint, output)
     return jobs.rating_log(output).current(spark)
 
 
-def streaming_daily_review_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def streaming_daily_review_counts(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
     """Reviews per review day with a 30-day lateness allowance."""
-    checkpoint, output = _dirs(spark, "streaming_daily_review_counts")
-    jobs.run_daily_counts(review_stream(spark, data_dir, REVIEW_GLOB), checkpoint, output)
+    checkpoint, output = _dirs(spark, "streaming_daily_review_counts", state)
+    jobs.run_daily_counts(review_table_stream(spark, data_dir), checkpoint, output)
     return jobs.daily_log(output).current(spark)
 
 
-def streaming_review_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+def streaming_review_dedup(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
     """Each distinct review row emitted once."""
-    checkpoint, output = _dirs(spark, "streaming_review_dedup")
-    jobs.run_review_dedup(review_stream(spark, data_dir, REVIEW_GLOB), checkpoint, output)
+    checkpoint, output = _dirs(spark, "streaming_review_dedup", state)
+    jobs.run_review_dedup(review_table_stream(spark, data_dir), checkpoint, output)
     return spark.read.parquet(output)
 
 
-def review_upsert_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def review_upsert_merge(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
     """The latest review of every reviewer and product, merged from the
     stream."""
-    checkpoint, output = _dirs(spark, "review_upsert_merge")
-    jobs.run_upsert_merge(review_stream(spark, data_dir, REVIEW_GLOB), checkpoint, output)
+    checkpoint, output = _dirs(spark, "review_upsert_merge", state)
+    jobs.run_upsert_merge(review_table_stream(spark, data_dir), checkpoint, output)
     return jobs.merged_log(output).current(spark)
 
 
-def incremental_rating_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def incremental_rating_features(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
     """Per-product rating features over the merged reviews, maintained per
     batch."""
-    checkpoint, output = _dirs(spark, "incremental_rating_features")
-    jobs.run_incremental_features(review_stream(spark, data_dir, REVIEW_GLOB), checkpoint,
+    checkpoint, output = _dirs(spark, "incremental_rating_features", state)
+    jobs.run_incremental_features(review_table_stream(spark, data_dir), checkpoint,
                                   f"{output}/merged", f"{output}/features")
     return jobs.rating_features(jobs.feature_log(f"{output}/features").current(spark))
 

@@ -130,11 +130,17 @@ def suite_tag(spark: SparkSession, data_dir: str) -> str:
     return h.hexdigest()[:16]
 
 
-def report_suite(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The eight reports under a folder of the output root that is fixed
-    per input version, so a repeated call resumes instead of recomputing."""
-    root = f"{session_output_root(spark)}/report_suite/{suite_tag(spark, data_dir)}"
-    return run_reports(spark, data_dir, root)
+def report_suite(spark: SparkSession, data_dir: str, output_root: str | None = None,
+                 words: tuple[str | None, str | None, str | None] = (None, None, None)) -> DataFrame:
+    """The eight reports, with the ten nearest title words of ``words``.
+
+    They go to a folder under ``output_root`` (by default the session's) that
+    is fixed per input version and words, so a repeated call resumes instead
+    of recomputing."""
+    tag = suite_tag(spark, data_dir)
+    if any(word is not None for word in words):
+        tag += "-" + hashlib.sha1(repr(tuple(words)).encode()).hexdigest()[:8]
+    return run_reports(spark, data_dir, f"{output_root or session_output_root(spark)}/report_suite/{tag}", words)
 
 
 ADAPT_INPUT_SQL = "SELECT * FROM product"

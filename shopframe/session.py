@@ -9,11 +9,15 @@ the cluster names in ``spark.checkpoint.dir``, or under
 from __future__ import annotations
 
 import datetime as _dt
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 OUTPUT_ROOT_CONF = "shopframe.output.root"
+#: Where a local session remembers the folder it made for itself.
+LOCAL_CONF = "shopframe.local.dir"
 
 #: Settings the jobs are tuned for.  Adaptive execution coalesces small
 #: shuffle partitions, splits skewed join partitions and switches a join to
@@ -42,18 +46,16 @@ def build_session(app_name: str = "shopframe", master: str | None = None,
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
-    A local session (``local[...]`` master, one machine) without the setting
+    A local session (``local[...]`` master, one process) without the setting
     gets a fresh folder of its own; a cluster session must name one that
     every executor can reach.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not path and spark.sparkContext.master.startswith("local"):
-        import tempfile
-
-        path = tempfile.mkdtemp(prefix="shopframe-")
-        spark.conf.set("spark.checkpoint.dir", path)
+    if not path and re.match(r"local($|\[)", spark.sparkContext.master):
+        path = spark.conf.get(LOCAL_CONF, None) or tempfile.mkdtemp(prefix="shopframe-")
+        spark.conf.set(LOCAL_CONF, path)
     if not path:
         raise ValueError(
             "spark.checkpoint.dir is not set; point it at a folder every "

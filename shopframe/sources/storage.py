@@ -26,6 +26,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_dir(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs_path(spark, path)
+    return bool(fs.exists(p)) and fs.getFileStatus(p).isDirectory()
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds a finished Spark write."""
     return exists(spark, f"{path.rstrip('/')}/{SUCCESS}")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shopframe.sources.schemas import SCHEMAS
+from shopframe.sources.schemas import SCHEMAS, TIMESTAMP_FORMAT
 
 
 class SchemaMismatch(ValueError):
@@ -117,10 +117,6 @@ def _read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame
     ])
 
 
-#: Timestamps keep their microseconds in text formats.
-TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
-
-
 def write_csv(df: DataFrame, path: str) -> None:
     """Write ``df`` as CSV with a header, nested columns as JSON text (the
     layout ``read_input(..., fmt="csv")`` reads)."""

@@ -61,7 +61,8 @@ class EpochLog:
         staging = f"{self.root}/_staging/{name}-{run_id()}"
         try:
             df.write.parquet(staging)
-            storage.rename(spark, staging, final)
+            if not storage.rename(spark, staging, final) and not storage.exists(spark, final):
+                raise OSError(f"could not move {staging} to {final}")
         finally:
             storage.delete_own(spark, staging)
 

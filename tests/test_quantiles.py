@@ -61,7 +61,7 @@ def test_column_profile_counts_long_text_exactly(spark):
     df = spark.createDataFrame(rows, "t STRING, x DOUBLE")
     got = {r["column_name"]: r for r in column_profile(df, ["t", "x"], numeric=["x"]).collect()}
     plain = {r["column_name"]: r for r in
-             column_profile(df, ["t", "x"], numeric=["x"], digest_over=None).collect()}
+             column_profile(df, ["t", "x"], numeric=["x"]).collect()}
     assert got["t"]["distinct_count"] == plain["t"]["distinct_count"] == 4
     assert got["t"]["null_count"] == 1 and got["x"]["null_count"] == 1
     assert got["x"]["distinct_count"] == 4  # NaN counts as a value

@@ -54,3 +54,13 @@ def test_latest_per_key_is_order_free(spark):
     merged = latest_per_key(latest_per_key(halves[0]).unionByName(latest_per_key(halves[1])))
     assert sorted(map(tuple, merged.collect()), key=repr) == whole
     assert latest_per_key(df.where(F.lit(False))).count() == 0
+
+
+def test_rows_a_microsecond_apart_are_two_versions(spark, small_dir):
+    from pyspark.sql import functions as F
+
+    from shopframe.operators.reviews import row_digest
+
+    row = spark.read.parquet(f"{small_dir}/review.parquet").limit(1)
+    later = row.withColumn("ingestedAt", F.col("ingestedAt") + F.expr("interval 1 microsecond"))
+    assert row.union(later).select(row_digest()).distinct().count() == 2

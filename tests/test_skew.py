@@ -15,14 +15,34 @@ def tables(spark):
     return rows_df, lookup
 
 
-def test_hot_keys_are_bounded(spark, tables):
+def test_hot_keys_hold_more_than_a_partition(spark, tables):
     rows, _ = tables
-    assert hot_keys(rows, "k", sample_fraction=1.0, min_sample_count=40) == {"hot": 501, "warm": 50}
-    assert list(hot_keys(rows, "k", sample_fraction=1.0, min_sample_count=1, max_hot_keys=1)) == ["hot"]
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    shares = hot_keys(rows, "k", sample_fraction=1.0, min_sample_count=40)
+    assert shares == {"hot": pytest.approx(501 * partitions / rows.count())}
+    assert hot_keys(rows, "k", sample_fraction=1.0, min_sample_count=600) == {}
+
+
+def test_any_number_of_hot_keys_is_spread(spark):
+    from pyspark.sql import functions as F
+
+    # made-up rows: 90 keys hold 1% of the rows each
+    rows = spark.range(20000).select(
+        F.when(F.col("id") % 100 < 90, F.col("id") % 100).otherwise(F.col("id")).alias("k"), F.col("id").alias("v"))
+    lookup = rows.select("k").distinct().withColumn("w", F.col("k") * 2)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "300")
+    try:
+        hot = hot_keys(rows, "k", sample_fraction=1.0)
+        assert set(hot) == set(range(90)) and all(2.9 < shares < 3.1 for shares in hot.values())
+        got = salted_join(rows, lookup, "k", hot=hot)
+        assert got.count() == 20000 and got.where("w <> 2 * k").isEmpty()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-@pytest.mark.parametrize("hot", [None, ["hot"], ["hot", "warm", "missing"], {"hot": 10**9, "warm": 30}])
+@pytest.mark.parametrize("hot", [None, ["hot"], ["hot", "warm", "missing"], {"hot": 40.5, "warm": 1.2}])
 def test_salted_join_equals_plain_join(spark, tables, how, hot):
     rows, lookup = tables
     want = sorted(map(tuple, rows.join(lookup, "k", how).collect()), key=repr)
@@ -37,36 +57,6 @@ def test_rejects_outer_joins(spark, tables):
         salted_join(rows, lookup, "k", "full", hot=["hot"])
 
 
-def test_jobs_with_detection_enabled(spark, odd_dir):
-    from compare import assert_matches_sql
-    from conftest import duck
-
-    from shopframe.plans import catalog, features, reviews
-
-    key = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
-    before = spark.conf.get(key)
-    spark.conf.set(key, "1k")  # every table now counts as large
-    try:
-        con = duck(odd_dir)
-        assert_matches_sql(features.product_related_price_features(spark, odd_dir), con,
-                           features.RELATED_PRICE_FEATURES_SQL)
-        assert_matches_sql(catalog.dangling_related_refs(spark, odd_dir), con,
-                           catalog.DANGLING_RELATED_REFS_SQL)
-        assert_matches_sql(reviews.reviewer_rating_bias(spark, odd_dir), con,
-                           reviews.REVIEWER_RATING_BIAS_SQL)
-    finally:
-        spark.conf.set(key, before)
-
-
-def test_byte_size():
-    from shopframe.operators.skew import byte_size
-
-    assert byte_size("64MB") == 64 << 20
-    assert byte_size("1k") == 1024
-    assert byte_size("1048576") == 1 << 20
-    assert byte_size("2g") == 2 << 30
-
-
 def test_salting_spreads_a_key_holding_a_third_of_the_rows(spark):
     from pyspark.sql import functions as F
 
@@ -87,7 +77,7 @@ def test_salting_spreads_a_key_holding_a_third_of_the_rows(spark):
                     .distinct().count())
 
         plain = rows.join(lookup, "k")
-        salted = salted_join(rows, lookup, "k", hot={"hot": 10000}, rows_per_bucket=250)
+        salted = salted_join(rows, lookup, "k", hot={"hot": 40})
         assert hot_partitions(plain) == 1
         assert hot_partitions(salted) >= 10  # 40 buckets over 16 partitions
         assert salted.count() == plain.count() == 30000

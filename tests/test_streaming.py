@@ -228,3 +228,17 @@ def test_continuous_mode_picks_up_new_files(spark, odd_dir, dirs):
         F.count(F.lit(1)).alias("reviews"), F.count("overall").alias("countRating"),
         F.avg("overall").alias("meanRating"))
     assert same_rows(rows_of(got), rows_of(want))[0]
+
+
+def test_review_table_may_be_a_folder_and_streams_resume(spark, small_dir, scratch):
+    from shopframe.plans import streams
+
+    review = spark.read.parquet(f"{small_dir}/review.parquet")
+    halves = [review.where(f"pmod(hash(asin), 2) = {half}") for half in (0, 1)]
+    halves[0].repartition(3).write.parquet(f"{scratch}/review.parquet")
+    first = streams.streaming_rating_aggregation(spark, scratch, f"{scratch}/state")
+    assert first.agg({"reviews": "sum"}).first()[0] == halves[0].count()
+    halves[1].write.mode("append").parquet(f"{scratch}/review.parquet")
+    both = streams.streaming_rating_aggregation(spark, scratch, f"{scratch}/state")
+    assert both.agg({"reviews": "sum"}).first()[0] == review.count()
+    assert streams.streaming_review_dedup(spark, scratch).count() == review.distinct().count()
