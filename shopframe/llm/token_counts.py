@@ -34,10 +34,12 @@ def frequent_pre_tokens(texts: DataFrame, size: int = TABLE_SIZE) -> list[str]:
     words = texts.select(
         F.explode(F.regexp_extract_all(F.lower(texts[0]), F.lit(_PRE_TOKEN), F.lit(0))).alias("word"),
         F.expr(f"spark_partition_id() % {SKETCH_GROUPS}").alias("part"))
+    # the last step has a key, too: sketches cannot be combined from partitions without any
     top = (words.groupBy("part").agg(F.expr(f"approx_top_k_accumulate(word, {TRACKED})").alias("sketch"))
+           .groupBy((F.col("part") >= 0).alias("all"))
            .agg(F.expr(f"approx_top_k_combine(sketch, {TRACKED})").alias("sketch"))
-           .select(F.expr(f"approx_top_k_estimate(sketch, {size})").alias("top")).first()["top"])
-    return [row["item"] for row in top or []]
+           .select(F.expr(f"approx_top_k_estimate(sketch, {size})").alias("top")).first())
+    return [row["item"] for row in top["top"]] if top else []
 
 
 class Lengths:
