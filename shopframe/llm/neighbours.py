@@ -74,7 +74,7 @@ class Curves:
         self._longest = longest
         size = sample.shape[1] + 1
         self._directions = [np.linalg.qr(rng.normal(size=(size, size)))[0][:, :DIRECTIONS] for _ in range(curves)]
-        self._shifts = rng.random((curves, DIRECTIONS))
+        self._shifts = rng.random((curves, min(DIRECTIONS, size)))
         lifted = self._lifted(sample, np.zeros(len(sample), dtype=bool))
         self._ranges = []
         for directions in self._directions:
