@@ -29,8 +29,6 @@ def spark():
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="run-"))
     session.conf.set("shopframe.output.root", tempfile.mkdtemp(prefix="run-"))
     yield session
     session.stop()
