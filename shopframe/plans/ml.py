@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from shopframe import __version__
 from shopframe.operators import embed, encode, trees
+from shopframe.operators.profile import vector_mean
 from shopframe.session import output_root
 from shopframe.sources.storage import fingerprint
 from shopframe.sources.tables import input_path, read_input
@@ -134,6 +135,11 @@ def category_pca_variance(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "component INT, explained_ratio DOUBLE")
 
 
+def mean_feature_vector(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``mean``: the element-wise mean of the training rows' feature vectors."""
+    return vector_mean(read_input(spark, data_dir, "ml_features_train"), "features")
+
+
 def category_pca_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     """``asin, category, category_index, pca``: each row's one-hot vector
     projected on the top components (a lookup of its index's row of the
@@ -235,6 +241,14 @@ SELECT p.asin, idx.category_index,
 FROM product_processed p JOIN idx ON idx.category = p.category, k
 """
 
+MEAN_FEATURE_VECTOR_SQL = """
+SELECT list(m ORDER BY i) AS mean FROM (
+    SELECT i, avg(x) AS m FROM (
+        SELECT unnest(features) AS x, generate_subscripts(features, 1) AS i FROM ml_features_train
+    ) GROUP BY i
+)
+"""
+
 BASELINE_RMSE_SQL = """
 WITH m AS (SELECT avg(overall) AS train_mean FROM ml_features_train)
 SELECT m.train_mean, sqrt(avg((t.overall - m.train_mean) * (t.overall - m.train_mean))) AS test_rmse

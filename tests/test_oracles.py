@@ -55,6 +55,7 @@ CASES = [
     (ml.category_one_hot, ml.CATEGORY_ONE_HOT_SQL),
     (ml.category_shares, ml.CATEGORY_SHARES_SQL),
     (ml.baseline_rmse, ml.BASELINE_RMSE_SQL),
+    (ml.mean_feature_vector, ml.MEAN_FEATURE_VECTOR_SQL),
     (streams.streaming_rating_aggregation, streams.STREAMING_RATING_AGGREGATION_SQL),
     (streams.streaming_daily_review_counts, streams.STREAMING_DAILY_REVIEW_COUNTS_SQL),
     (streams.streaming_review_dedup, streams.STREAMING_REVIEW_DEDUP_SQL),
