@@ -1,32 +1,33 @@
 """Score documents with a language model learned from the corpus.
 
-The corpus is reduced to its distinct words with their counts, the model scores
-each of those once, and documents add up the values of their words.  Frequent
-words come from a broadcast table of bounded size; the rest are looked up by a
-join, so that neither the vocabulary nor any text has to fit in one place.
+The model reads every text as a whole, so the order of its words counts.  Word
+frequencies, to compare it with, come from a broadcast table of bounded size
+for frequent words; the rest are looked up by a join, so that the vocabulary
+does not have to fit in one place.
 """
 
 from __future__ import annotations
 
 import math
+import zlib
 from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopframe.llm.durable import keep, to_driver
-from shopframe.llm.mixing import HEAD, SLOTS, Mixer, count_bits, head_values
+from shopframe.llm.mixing import BLOCK, SLOTS, Learner, Mixer, combined, count_bits, passages, states
 from shopframe.llm.resampling import kth_largest
 from shopframe.llm.words import range_hasher, word_hashes
 
 #: What ends a text, written as a word: no word can hold a line break.
 END = b"\n"
 TABLE_WORDS = 1 << 19
-#: Words that the mixing weights are learned from, about.
-FIT_WORDS = 30_000
+MERGE_TASKS = 64
 HELD_WORDS = 400_000
 
 
@@ -58,86 +59,70 @@ def vocabulary(texts: DataFrame) -> DataFrame:
             .groupBy("word").agg(F.sum("total").alias("total"), F.sum("train").alias("train")))
 
 
-def _closed(words: pd.Series) -> list[bytes]:
-    return [bytes(word) + b" " for word in words]
-
-
 def _count_contexts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    counts = np.zeros((2, SLOTS))
-    words: list[bytes] = []
+    """What follows each context in the texts: used slots of every block."""
+    counts = np.zeros(2 * SLOTS, dtype=np.uint32)
     for batch in batches:
-        words += _closed(batch["word"])
-        if len(words) >= HELD_WORDS:
-            counts += count_bits(words)
-            words = []
-    counts += count_bits(words)
-    seen = np.flatnonzero(counts.any(axis=0))
-    yield pd.DataFrame({"slot": seen, "zeros": counts[0, seen], "ones": counts[1, seen]})
+        for passage in passages(batch["text"]):
+            count_bits(counts, passage)
+    rows = []
+    for block, held in enumerate(counts.reshape(-1, BLOCK, 2)):
+        used = held.any(axis=1)
+        if used.any():
+            rows.append((block, np.packbits(used).tobytes(), zlib.compress(held[used].tobytes(), 1)))
+        if len(rows) == 32:
+            yield pd.DataFrame(rows, columns=["block", "slots", "counts"])
+            rows = []
+    yield pd.DataFrame(rows, columns=["block", "slots", "counts"])
 
 
-def fit(words: DataFrame) -> Mixer:
-    """Learn the spelling model from a vocabulary.
+def _merge_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    merged: dict[int, np.ndarray] = {}
+    for batch in batches:
+        for block, slots, counts in zip(batch["block"], batch["slots"], batch["counts"]):
+            held = merged.setdefault(block, np.zeros((BLOCK, 2), dtype=np.int64))
+            used = np.unpackbits(np.frombuffer(slots, dtype=np.uint8)).astype(bool)
+            held[used] += np.frombuffer(zlib.decompress(counts), dtype=np.uint32).reshape(-1, 2)
+    for block, held in merged.items():
+        yield pd.DataFrame({"block": [block], "states": [states(*held.T).tobytes()]})
 
-    All words count towards the predictors; the few mixing weights are learned
-    from about ``FIT_WORDS`` of them.  What reaches the driver is bounded by
-    the number of context slots and of different first bytes.
-    """
-    known = words.where("train > 0")
-    slots = to_driver(known.select("word").mapInPandas(_count_contexts, "slot int, zeros double, ones double")
-             .groupBy("slot").agg(F.sum("zeros").cast("float").alias("zeros"),
-                                  F.sum("ones").cast("float").alias("ones")))
-    zeros, ones = np.zeros(SLOTS, dtype=np.float32), np.zeros(SLOTS, dtype=np.float32)
-    zeros[slots["slot"]], ones[slots["slot"]] = slots["zeros"], slots["ones"]
-    heads = to_driver(known.groupBy(_head("word").alias("head"))
-             .agg(F.sum("train").alias("tokens"), F.count("*").alias("words")))
-    values = head_values([bytes(head) for head in heads["head"]])
-    order = np.argsort(values)
-    mixer = Mixer(zeros, ones, values[order], heads["tokens"].to_numpy()[order])
-    if len(heads):
-        mixed = heads.sample(frac=1, random_state=1)
-        chosen = mixed["head"][mixed["words"].cumsum().shift(fill_value=0) < FIT_WORDS]
-        chosen = words.sparkSession.createDataFrame([(bytes(head),) for head in chosen], "head binary")
-        sample = to_driver(known.withColumn("head", _head("word")).join(F.broadcast(chosen), "head", "left_semi")
-                  .select("word", "train"))
-        closed = _closed(sample["word"])
-        order = sorted(range(len(closed)), key=closed.__getitem__)
-        mixer.fit([closed[place] for place in order], sample["train"].to_numpy()[order])
-    return mixer
-
-
-def _head(word: str) -> Column:
-    """First bytes of the closed word."""
-    return F.substring(F.concat(F.col(word), F.lit(b" ")), 1, HEAD)
-
-
-def score_words(words: DataFrame, mixer: Mixer) -> DataFrame:
-    """``hash``, ``total``, ``train`` and ``score`` (log10 probability) of
-    every word.  Words that begin alike are scored in one go."""
-    shared = words.sparkSession.sparkContext.broadcast(mixer)
-
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        def scored(rows: pd.DataFrame) -> pd.DataFrame:
-            closed = _closed(rows["word"])
-            lengths = np.array([len(word) for word in closed])
-            starts = np.cumsum(lengths) - lengths
-            hashes = range_hasher(b"".join(closed))(starts, starts + lengths - 1)
-            return pd.DataFrame({"hash": hashes.view(np.int64), "total": rows["total"], "train": rows["train"],
-                                 "score": shared.value.score(closed, rows["train"].to_numpy())})
-
-        waiting: list[pd.DataFrame] = []
+
+def _learner(table: Broadcast):
+    def learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        learner = Learner(Mixer(table.value))
         for batch in batches:
-            heads = head_values(_closed(batch["word"]))
-            border = int(np.searchsorted(heads, heads[-1])) if len(heads) else 0
-            if border or (waiting and len(heads) and head_values(_closed(waiting[-1]["word"][-1:]))[0] != heads[0]):
-                yield scored(pd.concat([*waiting, batch[:border]], ignore_index=True))
-                waiting = []
-            waiting.append(batch[border:])
-        if waiting:
-            yield scored(pd.concat(waiting, ignore_index=True))
+            for passage in passages(batch["text"]):
+                learner.learn(passage)
+        sums = learner.sums()
+        yield pd.DataFrame({"place": np.arange(len(sums)), "value": sums})
 
-    return (words.withColumn("closed", F.concat("word", F.lit(b" ")))
-            .repartition(_head("word")).sortWithinPartitions("closed").select("word", "total", "train")
-            .mapInPandas(score, "hash long, total long, train long, score double"))
+    return learn
+
+
+def fit(texts: DataFrame) -> Mixer:
+    """Learn the model from the column ``text``.
+
+    Every text counts towards the predictors and towards the mixing weights.
+    What reaches the driver is bounded by the number of context slots.
+    """
+    blocks = to_driver(texts.select("text").mapInPandas(_count_contexts, "block int, slots binary, counts binary")
+                       .repartition(MERGE_TASKS, "block").mapInPandas(_merge_blocks, "block int, states binary"))
+    table = np.zeros(SLOTS, dtype=np.uint16)
+    for block, held in zip(blocks["block"], blocks["states"]):
+        table[block * BLOCK:(block + 1) * BLOCK] = np.frombuffer(held, dtype=np.uint16)
+    shared = texts.sparkSession.sparkContext.broadcast(table)
+    sums = to_driver(texts.select("text").mapInPandas(_learner(shared), "place int, value double")
+                     .groupBy("place").agg(F.sum("value").alias("value"))).sort_values("place")
+    return combined(table, sums["value"].to_numpy()) if len(sums) else Mixer(table)
+
+
+def _hash_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        words = [bytes(word) for word in batch["word"]]
+        ends = np.cumsum([len(word) for word in words], dtype=np.int64)
+        starts = np.concatenate([[0], ends])[:-1].astype(np.int64)
+        hashes = range_hasher(b"".join(words))(starts, ends) if words else np.empty(0, dtype=np.uint64)
+        yield pd.DataFrame({"hash": hashes.view(np.int64), "total": batch["total"], "train": batch["train"]})
 
 
 class WordTable:
@@ -160,12 +145,13 @@ class WordTable:
         return np.where(found, place, -1)
 
 
-def _adder(table, end: tuple[int, float]):
-    """Per text: number of tokens, known ones, the sums of both logarithms
-    over the words in the table, and the hashes of the others."""
+def _adder(table: Broadcast, model: Broadcast, end: int):
+    """Per text: number of tokens, known ones, the sum of the logarithms of
+    their counts over the words in the table, the hashes of the others, and
+    the model's value of the whole text."""
     def add(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         words = WordTable(*table.value)
-        counts, scores = words.values
+        counts, = words.values
         logs = np.log10(counts + 0.5)
         for texts in batches:
             rows = []
@@ -173,12 +159,14 @@ def _adder(table, end: tuple[int, float]):
                 hashes = word_hashes(text)
                 place = words.places(hashes)
                 held = place[place >= 0]
-                rows.append((len(hashes) + 1, int((counts[held] > 0).sum()) + (end[0] > 0),
-                             logs[held].sum() + math.log10(end[0] + 0.5), scores[held].sum() + end[1],
-                             hashes[place < 0].view(np.int64)))
-            yield pd.DataFrame(rows, columns=["n_tokens", "n_known", "logs", "score", "others"])
+                rows.append((len(hashes) + 1, int((counts[held] > 0).sum()) + (end > 0),
+                             logs[held].sum() + math.log10(end + 0.5), hashes[place < 0].view(np.int64)))
+            scores = np.zeros(len(rows))
+            for passage in passages(texts):
+                scores += np.bincount(passage.texts, model.value.score(passage), minlength=len(rows))
+            yield pd.DataFrame(rows, columns=["n_tokens", "n_known", "logs", "others"]).assign(score=scores)
 
-    return F.pandas_udf(add, "n_tokens long, n_known long, logs double, score double, others array<long>")
+    return F.pandas_udf(add, "n_tokens long, n_known long, logs double, others array<long>, score double")
 
 
 def score_documents(docs: DataFrame, trains: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -197,26 +185,25 @@ def score_documents(docs: DataFrame, trains: Column, id_col: str = "doc_id", tex
     counted = keep(vocabulary(texts.select("text", "train")))
     train_tokens, distinct = counted.agg(
         F.coalesce(F.sum("train"), F.lit(0)), F.count(F.when(F.col("train") > 0, 1))).first()
-    scored = keep(score_words(counted, fit(counted)))
-
-    end_hash = int(range_hasher(END)(np.array([0]), np.array([1])).view(np.int64)[0])
-    end = scored.where(F.col("hash") == end_hash).select("train", "score").first() or (0, 0.0)
-    least = kth_largest(scored.select("total"), TABLE_WORDS)
-    frequent = to_driver(scored if least is None else scored.where(F.col("total") > least))
-    table = docs.sparkSession.sparkContext.broadcast(
-        (frequent["hash"].to_numpy(np.int64).view(np.uint64), frequent["train"].to_numpy(), frequent["score"].to_numpy()))
+    words = keep(counted.mapInPandas(_hash_words, "hash long, total long, train long"))
+    context = docs.sparkSession.sparkContext
+    model = context.broadcast(fit(texts.where("train")))
+
+    end = (counted.where(F.col("word") == F.lit(END)).select("train").first() or (0,))[0]
+    least = kth_largest(words.select("total"), TABLE_WORDS)
+    frequent = to_driver(words if least is None else words.where(F.col("total") > least))
+    table = context.broadcast((frequent["hash"].to_numpy(np.int64).view(np.uint64), frequent["train"].to_numpy()))
     added = keep(texts.select(id_col, F.octet_length(F.coalesce("text", F.lit(""))).alias("size"),
                               F.monotonically_increasing_id().alias("row"),
-                              _adder(table, tuple(end))("text").alias("sums")).select(id_col, "size", "row", "sums.*"))
+                              _adder(table, model, end)("text").alias("sums")).select(id_col, "size", "row", "sums.*"))
 
-    rare = (added.select("row", F.explode("others").alias("hash")).join(scored, "hash").groupBy("row")
+    rare = (added.select("row", F.explode("others").alias("hash")).join(words, "hash").groupBy("row")
             .agg(F.count(F.when(F.col("train") > 0, 1)).alias("more_known"),
-                 F.sum(F.log10(F.col("train") + F.lit(0.5))).alias("more_logs"), F.sum("score").alias("more_score")))
-    more = {name: F.coalesce(name, F.lit(0)) for name in ("more_known", "more_logs", "more_score")}
+                 F.sum(F.log10(F.col("train") + F.lit(0.5))).alias("more_logs")))
+    more = {name: F.coalesce(name, F.lit(0)) for name in ("more_known", "more_logs")}
     norm = math.log10(train_tokens + 0.5 * (distinct + 1))
-    score = F.col("score") + more["more_score"]
     return added.join(rare, "row", "left").select(
         id_col, "n_tokens", (F.col("n_known") + more["more_known"]).alias("n_known"),
         F.lit(train_tokens).cast("long").alias("train_tokens"),
         (F.col("logs") + more["more_logs"] - F.col("n_tokens") * norm).alias("base_score"),
-        score.alias("score"), (-score * math.log2(10) / F.greatest("size", F.lit(1))).alias("bits_per_byte"))
+        "score", (-F.col("score") * math.log2(10) / F.greatest("size", F.lit(1))).alias("bits_per_byte"))

@@ -1,200 +1,236 @@
-"""A spelling model of words by logistic context mixing.
-
-A word is a run of bytes and a closing space, coded bit by bit.  Several
-predictors estimate each bit from counts: one knows all training words that
-begin like this one, the others look up hashed contexts of the last one to four
-bytes.  Their estimates are combined in the logistic domain with weights that a
-gate selects by how much the first predictor has seen; the weights are learned
-online, and a last table, adapted alike, corrects what the mix gets wrong
-systematically.  The product of the bits' probabilities is the word's.
+"""A model of running text by logistic context mixing.
+
+A text is its words in lower case, each closed by a space, and a line break as
+its end.  It is coded bit by bit.  Several predictors estimate each bit from
+what followed the same context in the training texts: the last bytes, which
+reach back over word borders, the word so far, and that with the word before it.
+Their estimates are combined in the logistic domain with weights that a gate
+selects by how often the two word contexts were seen; a last table corrects
+what the mix gets wrong systematically.  The product of the bits' probabilities
+is the text's.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
 
-from shopframe.llm.words import mix
-
-ORDERS = 4
-SLOTS = 1 << 21
-GATES = 20
+from shopframe.llm.words import range_hasher
+
+#: Contexts of so many last bytes; the two word contexts come after them.
+ORDERS = (1, 2, 3, 5)
+#: Binary logarithm of the table slots of each context.
+SIZES = (17, 22, 22, 22, 23, 23)
+OFFSETS = np.cumsum([0, *(1 << size for size in SIZES)])
+BLOCK = 1 << 16
+#: All slots, in whole blocks; the last context's bits may reach past its part.
+SLOTS = (int(OFFSETS[-1]) // BLOCK + 1) * BLOCK
+INPUTS = len(SIZES) + 1
+GATES = 32
 CURVE = 24
-#: Weight of the starting values against what a bit position shows.
+#: Weight of the starting values against what the texts show.
 PRIOR = 200
-HEAD = 3
-
-
-def head_values(words: list[bytes]) -> np.ndarray:
-    """The first ``HEAD`` bytes of each closed word as a number."""
-    return np.array([int.from_bytes(word[:HEAD].ljust(HEAD, b"\0"), "big") for word in words], dtype=np.int64)
-
-
-class Bytes:
-    """Closed words side by side, to be read byte by byte."""
-
-    def __init__(self, words: list[bytes]):
-        self.lengths = np.array([len(word) for word in words])
-        self._starts = np.cumsum(self.lengths) - self.lengths
-        self._data = np.frombuffer(b"".join(words), dtype=np.uint8)
-
-    def column(self, place: int, rows: np.ndarray) -> np.ndarray:
-        return self._data[self._starts[rows] + place].astype(np.int64)
-
-
-def context_slots(history: np.ndarray) -> np.ndarray:
-    """First table slot of each order's context, one column per order;
-    ``history`` holds the word's bytes so far, the last one lowest."""
-    slots = [mix((history & np.uint64((1 << 8 * order) - 1)) * np.uint64(8) + np.uint64(order)) >> np.uint64(43)
-             for order in range(1, ORDERS + 1)]
-    return np.stack(slots, axis=1).astype(np.int64)
-
-
-def count_bits(words: list[bytes]) -> np.ndarray:
-    """Zeros and ones seen in every slot (two rows), each word counted once."""
-    counts = np.zeros(2 * SLOTS)
-    held = Bytes(words)
-    history = np.zeros(len(words), dtype=np.uint64)
-    for place in range(held.lengths.max(initial=0)):
-        rows = np.flatnonzero(held.lengths > place)
-        byte = held.column(place, rows)
-        slots = context_slots(history[rows])
-        seen = []
+PASSAGE = 1 << 17
+#: Bytes in view before a passage that continues a long text.
+LEAD = 256
+
+#: Counts are held as one of 256 levels: exact up to 32, then 16 an octave.
+LEVELS = np.concatenate([np.arange(32), 32 * 2 ** (np.arange(224) / 16)])
+
+
+def _state_tables() -> tuple[np.ndarray, np.ndarray]:
+    """Logit and binary logarithm of the count for every pair of levels: as it
+    is, without one zero, and without one one."""
+    zeros, ones = np.repeat(LEVELS, 256), np.tile(LEVELS, 256)
+    zeros = np.concatenate([zeros, np.maximum(zeros - 1, 0), zeros])
+    ones = np.concatenate([ones, ones[:len(ones)], np.maximum(ones - 1, 0)])
+    return (np.log((ones + 0.05) / (zeros + 0.05)).astype(np.float32),
+            np.log2(zeros + ones + 1).astype(np.uint8))
+
+
+LOGITS, SEEN = _state_tables()
+
+
+def states(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
+    """Both counts of each slot in 16 bits; very large ones keep their ratio."""
+    scale = np.maximum(np.maximum(zeros, ones) / LEVELS[-1], 1)
+    middles = (LEVELS[1:] + LEVELS[:-1]) / 2
+    high, low = (np.searchsorted(middles, counts / scale) for counts in (zeros, ones))
+    return (high * 256 + low).astype(np.uint16)
+
+
+def running(text: str | None) -> bytes:
+    return b" ".join([*(text or "").encode().lower().split(), b"\n"])
+
+
+class Passage:
+    """Parts of texts side by side: every byte with its contexts.
+
+    Bytes that follow the same view are alike for the model; ``rows`` has one
+    of each kind, ``times`` how often it occurs.
+    """
+
+    def __init__(self, parts: list[tuple[int, int, bytes]]):
+        data = b"".join(part for _, _, part in parts)
+        lengths = np.array([len(part) for _, _, part in parts])
+        starts = np.cumsum(lengths) - lengths
+        at = np.arange(len(data))
+        begin = np.repeat(starts, lengths)
+        values = np.frombuffer(data, dtype=np.uint8)
+        word = np.zeros(len(data), dtype=np.int64)
+        word[1:] = np.where(values[:-1] == ord(" "), at[1:], 0)
+        word = np.maximum(np.maximum.accumulate(word), begin)
+        before = np.maximum(word[np.maximum(word - 1, 0)], begin)
+        views = [*(np.maximum(at - order, begin) for order in ORDERS), word, before]
+
+        self.hasher = range_hasher(data)
+        self.scored = np.flatnonzero(at - begin >= np.repeat([lead for _, lead, _ in parts], lengths))
+        self.texts = np.repeat([text for text, _, _ in parts], lengths)[self.scored]
+        self.values = values[self.scored].astype(np.int64)
+        self.views = [view[self.scored] for view in views]
+
+    def alike(self, view: np.ndarray) -> np.ndarray:
+        """For every byte the place of one with equal view and value."""
+        keys = self.hasher(view, self.scored + 1)
+        slots = (keys >> np.uint64(46)).astype(np.int64)
+        places = np.arange(len(keys))
+        last = np.empty(1 << 18, dtype=np.int64)
+        last[slots] = places
+        found = last[slots]
+        return np.where(keys[found] == keys, found, places)
+
+    def slots(self, context: int, rows: np.ndarray) -> np.ndarray:
+        """First table slot of a context at the given bytes."""
+        keys = self.hasher(self.views[context][rows], self.scored[rows])
+        return (keys >> np.uint64(64 - SIZES[context])).astype(np.int64) + OFFSETS[context]
+
+
+def passages(texts: Iterable[str | None]) -> Iterator[Passage]:
+    """The texts in portions of bounded size; long ones continue in the next."""
+    parts, held = [], 0
+    for number, text in enumerate(texts):
+        stream = running(text)
+        for start in range(0, len(stream), PASSAGE):
+            lead = min(start, LEAD)
+            parts.append((number, lead, stream[start - lead:start + PASSAGE]))
+            held += len(parts[-1][2])
+            if held >= PASSAGE:
+                yield Passage(parts)
+                parts, held = [], 0
+    if parts:
+        yield Passage(parts)
+
+
+def count_bits(counts: np.ndarray, passage: Passage) -> None:
+    """Add what follows every context to ``counts`` (zeros and ones in turn)."""
+    for context, view in enumerate(passage.views):
+        times = np.bincount(passage.alike(view), minlength=len(view))
+        rows = np.flatnonzero(times)
+        slots, value, times = passage.slots(context, rows), passage.values[rows], times[rows].astype(counts.dtype)
         for shift in range(7, -1, -1):
-            node = (256 | byte) >> (shift + 1)
-            seen.append((slots + node[:, None]) % SLOTS + SLOTS * ((byte >> shift) & 1)[:, None])
-        counts += np.bincount(np.concatenate(seen).ravel(), minlength=2 * SLOTS)
-        history[rows] = history[rows] << np.uint64(8) | byte.astype(np.uint64)
-    return counts.reshape(2, SLOTS)
-
-
-def _logit(p: np.ndarray) -> np.ndarray:
-    return np.log(p / (1 - p))
+            node = (256 | value) >> (shift + 1)
+            np.add.at(counts, 2 * (slots + node) + ((value >> shift) & 1), times)
 
 
 def _squash(x: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-np.clip(x, -18, 18)))
+    return 1 / (1 + np.exp(-x))
 
 
 def _start_weights() -> np.ndarray:
-    """The more the first predictor has seen, the more it counts."""
-    trust = 1 - 0.5 ** np.arange(GATES)[:, None]
-    return np.concatenate([trust, np.repeat((1 - trust) / ORDERS, ORDERS, axis=1), 0 * trust], axis=1)
+    weights = np.full((GATES, INPUTS), 1 / len(SIZES))
+    weights[:, -1] = 0
+    return weights
 
 
 @dataclass
 class Mixer:
-    """``zeros`` and ``ones`` per context slot; ``heads`` and ``tokens``: the
-    sorted first bytes of all training words and how many tokens have them."""
+    """``table`` holds the state of every slot."""
 
-    zeros: np.ndarray
-    ones: np.ndarray
-    heads: np.ndarray
-    tokens: np.ndarray
+    table: np.ndarray
     weights: np.ndarray = field(default_factory=_start_weights)
     curve: np.ndarray = field(default_factory=lambda: np.zeros((GATES, CURVE)))
 
-    def __post_init__(self):
-        self._running = np.concatenate([[0.0], np.cumsum(self.tokens, dtype=np.float64)])
-
-    def _head_count(self, heads: np.ndarray, depth: int) -> np.ndarray:
-        """Training tokens that share the first ``depth`` bits of each head."""
-        width = 8 * HEAD - depth
-        low = (heads >> width) << width
-        return (self._running[np.searchsorted(self.heads, low + (1 << width))]
-                - self._running[np.searchsorted(self.heads, low)])
-
-    def score(self, words: list[bytes], counts: np.ndarray, learn: bool = False) -> np.ndarray:
-        """Log10 probability of each closed word.
-
-        ``words`` must be sorted, distinct and complete for every head among
-        them, with their training counts.  With ``learn`` set, each word is
-        taken out of the counts before it is predicted, the curve adapts after every
-        bit, and what the weights are to learn is gathered.
-        """
-        held = Bytes(words)
-        heads = head_values(words)
-        running = np.concatenate([[0.0], np.cumsum(counts, dtype=np.float64)])
-        first = np.searchsorted(heads, heads)
-        last = np.searchsorted(heads, heads, side="right")
-        own = (counts > 0).astype(float) if learn else np.zeros(len(words))
-        total = np.zeros(len(words))
-        history = np.zeros(len(words), dtype=np.uint64)
-        for place in range(held.lengths.max(initial=0)):
-            rows = np.flatnonzero(held.lengths > place)
-            byte = held.column(place, rows)
-            slots = context_slots(history[rows])
-            node = np.ones(len(rows), dtype=np.int64)
-            out = own[rows]
-            for shift in range(7, -1, -1):
-                bit = (byte >> shift) & 1
-                if place < HEAD:
-                    depth = 8 * place + 7 - shift
-                    seen = self._head_count(heads[rows], depth)
-                    same = self._head_count(heads[rows], depth + 1)
-                else:
-                    bits = np.zeros(len(words) + 1, dtype=np.int64)
-                    bits[rows + 1] = bit
-                    bits = np.cumsum(bits)
-                    low, high = first[rows], last[rows]
-                    middle = high - (bits[high] - bits[low])
-                    seen = running[high] - running[low]
-                    first[rows], last[rows] = np.where(bit, middle, low), np.where(bit, high, middle)
-                    same = running[last[rows]] - running[first[rows]]
-                seen, same = seen - out, same - out
-                ones = np.where(bit, same, seen - same)
-                at = (slots + node[:, None]) % SLOTS
-                one = self.ones[at] - (out * bit)[:, None]
-                zero = self.zeros[at] - (out * (1 - bit))[:, None]
-                inputs = np.concatenate([
-                    _logit((ones + 0.05) / (seen + 0.1))[:, None],
-                    _logit((np.maximum(one, 0) + 0.05) / (np.maximum(one, 0) + np.maximum(zero, 0) + 0.1)),
-                    np.full((len(rows), 1), 0.3)], axis=1)
-                gate = np.minimum(np.log2(seen + 1).astype(np.int64), GATES - 1)
-                mixed = np.clip((self.weights[gate] * inputs).sum(axis=1), -11, 11)
-                step, part = np.divmod(mixed + (CURVE - 1) / 2, 1)
-                step = step.astype(np.int64)
-                final = _squash(mixed + (1 - part) * self.curve[gate, step] + part * self.curve[gate, step + 1])
-                total[rows] += np.log10(np.where(bit, final, 1 - final))
-                # a sample of first bytes says little about how those are spread
-                if learn and place >= HEAD:
-                    self._adapt(gate, inputs, bit, _squash(mixed), final, step + (part > 0.5),
-                                np.maximum(counts[rows], 1.0))
-                node = 2 * node + bit
-            history[rows] = history[rows] << np.uint64(8) | byte.astype(np.uint64)
-        return total
-
-    def _adapt(self, gate, inputs, bit, chance, final, step, share) -> None:
-        # a few very frequent words must not pass for much evidence
-        share = share * (np.bincount(gate, share) / np.maximum(np.bincount(gate, share ** 2), 1))[gate]
-        doubt = share * chance * (1 - chance)
-        for column, values in enumerate(inputs.T):
-            self._slope[:, column] += np.bincount(gate, share * (bit - chance) * values, minlength=GATES)
-            for other in range(column + 1):
-                bend = np.bincount(gate, doubt * values * inputs[:, other], minlength=GATES)
-                self._bend[:, column, other] += bend
-                self._bend[:, other, column] += bend * (other != column)
-        cell = gate * CURVE + step
-        error = np.bincount(cell, share * (bit - final), minlength=GATES * CURVE)
-        self._settled += np.bincount(cell, share * final * (1 - final), minlength=GATES * CURVE).reshape(GATES, CURVE)
-        self.curve += error.reshape(GATES, CURVE) / self._settled
-
-    def _step(self, rate: float) -> None:
-        """Move the weights by a Newton step on what was seen since the last."""
-        size = self.weights.shape[1]
-        slope = self._slope - PRIOR * (self.weights - _start_weights())
-        self.weights += rate * np.linalg.solve(self._bend + PRIOR * np.eye(size), slope[:, :, None])[:, :, 0]
-
-    def fit(self, words: list[bytes], counts: np.ndarray, blocks: int = 24, passes: int = 3) -> Mixer:
-        """Learn weights and curve online from a sample of complete heads."""
-        self._settled = np.full_like(self.curve, PRIOR)
-        heads = head_values(words)
-        borders = np.unique(np.searchsorted(heads, heads[np.linspace(0, len(heads) - 1, blocks + 1).astype(int)]))
-        for turn in range(passes):
-            for low, high in zip(borders, [*borders[1:], len(words)]):
-                self._slope = np.zeros_like(self.weights)
-                self._bend = np.zeros((*self.weights.shape, self.weights.shape[1]))
-                self.score(words[low:high], counts[low:high], learn=True)
-                self._step(0.3 / (turn + 1))
-        return self
+    def score(self, passage: Passage, learner: Learner | None = None) -> np.ndarray:
+        """Log10 probability of each byte.  A ``learner`` gathers what the
+        weights are to learn; each byte is then taken out of the counts before
+        it is predicted."""
+        alike = passage.alike(np.minimum.reduce(passage.views))
+        times = np.bincount(alike, minlength=len(alike))
+        rows = np.flatnonzero(times)
+        slots = [passage.slots(context, rows) for context in range(len(SIZES))]
+        value, times = passage.values[rows], times[rows].astype(np.float32)
+        weights, curve = self.weights.T.astype(np.float32).copy(), self.curve.astype(np.float32).ravel()
+        inputs = np.full((INPUTS, len(rows)), 0.3, dtype=np.float32)
+        total = np.zeros(len(rows), dtype=np.float32)
+        for shift in range(7, -1, -1):
+            node, bit = (256 | value) >> (shift + 1), (value >> shift) & 1
+            for context, first in enumerate(slots):
+                state = self.table[first + node].astype(np.int64)
+                if learner:
+                    state += (bit + 1) << 16
+                np.take(LOGITS, state, out=inputs[context], mode="clip")
+                if context == len(SIZES) - 2:
+                    gate = np.minimum(SEEN[state], 7).astype(np.int64) * 4
+            gate += np.minimum(SEEN[state], 3)
+            mixed = inputs[0] * weights[0][gate]
+            for column in range(1, INPUTS):
+                mixed += inputs[column] * weights[column][gate]
+            np.clip(mixed, -11, 11, out=mixed)
+            place = mixed + np.float32((CURVE - 1) / 2)
+            step = place.astype(np.int64)
+            part = place - step.astype(np.float32)
+            cell = gate * CURVE + step
+            final = mixed + (1 - part) * curve[cell] + part * curve[cell + 1]
+            total -= np.log1p(np.exp(final * (1 - 2 * bit).astype(np.float32)))
+            if learner:
+                learner.see(gate, inputs, bit.astype(np.float32), _squash(mixed), _squash(final),
+                            cell + (part > 0.5), times)
+        scores = np.zeros(len(alike))
+        scores[rows] = total / np.log(10)
+        return scores[alike]
+
+
+class Learner:
+    """Fits weights and curve in one pass: after every passage a Newton step
+    with the curvature of all passages so far."""
+
+    def __init__(self, mixer: Mixer):
+        self.mixer = Mixer(mixer.table)
+        self.bend = np.tile(PRIOR * np.eye(INPUTS), (GATES, 1, 1))
+        self.settled = np.full((GATES, CURVE), float(PRIOR))
+
+    def see(self, gate, inputs, bit, chance, final, cell, times) -> None:
+        order = np.argsort(gate.astype(np.uint8), kind="stable")
+        borders = np.searchsorted(gate[order], np.arange(GATES + 1))
+        error, doubt = times * (bit - chance), times * chance * (1 - chance)
+        for number, (low, high) in enumerate(zip(borders, borders[1:])):
+            if low < high:
+                chosen = order[low:high]
+                values = inputs[:, chosen]
+                self._slope[number] += values @ error[chosen]
+                self.bend[number] += (values * doubt[chosen]) @ values.T
+        size = GATES * CURVE
+        self._error += np.bincount(cell, times * (bit - final), minlength=size).reshape(GATES, CURVE)
+        self.settled += np.bincount(cell, times * final * (1 - final), minlength=size).reshape(GATES, CURVE)
+
+    def learn(self, passage: Passage) -> None:
+        self._slope, self._error = np.zeros((GATES, INPUTS)), np.zeros((GATES, CURVE))
+        self.mixer.score(passage, self)
+        self.mixer.weights += np.linalg.solve(self.bend, self._slope[:, :, None])[:, :, 0]
+        self.mixer.curve += self._error / self.settled
+
+    def sums(self) -> np.ndarray:
+        """Curvatures and what they weigh, to be added up over learners."""
+        weighed = (self.bend @ self.mixer.weights[:, :, None])[:, :, 0]
+        return np.concatenate([part.ravel() for part in (
+            self.bend, weighed, self.settled, self.settled * self.mixer.curve)])
+
+
+def combined(table: np.ndarray, sums: np.ndarray) -> Mixer:
+    """The mixer that several learners' added ``sums`` agree on."""
+    sizes = np.cumsum([GATES * INPUTS ** 2, GATES * INPUTS, GATES * CURVE])
+    bend, weighed, settled, curve = np.split(sums, sizes)
+    weights = np.linalg.solve(bend.reshape(GATES, INPUTS, INPUTS), weighed.reshape(GATES, INPUTS, 1))[:, :, 0]
+    return Mixer(table, weights, (curve / settled).reshape(GATES, CURVE))

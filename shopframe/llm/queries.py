@@ -104,7 +104,7 @@ def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log10 probability of every document under word frequencies and under a
-    spelling model, both learned from four fifths of the documents."""
+    model of running text, both learned from four fifths of the documents."""
     apart = toxicity.held_out("doc_id", 5)
     return likelihood.score_documents(table(spark, data_dir, "documents"), ~apart).select(
         "doc_id", apart.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score",

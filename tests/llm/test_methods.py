@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from shopframe.llm import likelihood, minhash, neighbours, packing, quality, resampling, secrets, toxicity
 from shopframe.llm.bpe import Encoder, _decoder
 from shopframe.llm.components import components
-from shopframe.llm.mixing import Mixer, count_bits, head_values
+from shopframe.llm.mixing import SLOTS, Learner, Mixer, Passage, combined, count_bits, passages, states
 from shopframe.llm.pretokens import read_tokenizer
 from shopframe.llm.token_counts import Lengths
 from shopframe.llm.words import word_hashes
@@ -153,17 +153,33 @@ def test_chain_equals_enumeration():
     assert log_sum[0] == pytest.approx(math.log(total)) and marginal == pytest.approx(marked / total)
 
 
-def test_word_model_is_a_distribution_and_prefers_known_words():
+def test_text_model_is_a_distribution_and_prefers_known_words():
     rng = random.Random(8)
-    counts = collections.Counter(made_up_text(rng, 4000).encode().split())
-    words = sorted(word + b" " for word in counts)
-    seen = np.array([counts[word[:-1]] for word in words])
-    heads = head_values(words)
-    mixer = Mixer(*count_bits(words), np.unique(heads), np.bincount(np.unique(heads, return_inverse=True)[1], seen))
-    scores = mixer.fit(words, seen).score(words, seen)
-    assert 0.5 < (10 ** scores).sum() <= 1
-    unknown = mixer.score([b"xqzwj "], np.zeros(1))
-    assert unknown[0] < scores.min()
+    texts = [made_up_text(rng, 200) for _ in range(20)]
+    counts = np.zeros(2 * SLOTS, dtype=np.uint32)
+    for passage in passages(texts):
+        count_bits(counts, passage)
+    learner = Learner(Mixer(states(counts[::2], counts[1::2])))
+    for passage in passages(texts):
+        learner.learn(passage)
+    mixer = combined(learner.mixer.table, learner.sums())
+    start = texts[0][:50].encode()
+    nexts = [mixer.score(Passage([(0, 0, start + bytes([value]))]))[-1] for value in range(256)]
+    assert (10 ** np.array(nexts)).sum() == pytest.approx(1, abs=1e-4)
+
+    known, unknown = (sum(mixer.score(passage).sum() for passage in passages([text])) for text in (texts[0][:60], "xqzwj " * 10))
+    assert unknown < known
+
+
+def test_likelihood_depends_on_the_order_of_words(spark):
+    rng = random.Random(10)
+    pairs = [("red", "apple"), ("blue", "river"), ("old", "tower"), ("wet", "grass")]
+    texts = [" ".join(" ".join(rng.choice(pairs)) for _ in range(40)) for _ in range(30)]
+    texts += [texts[0], " ".join(sorted(texts[0].split()))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {row["doc_id"]: row for row in likelihood.score_documents(docs, F.col("doc_id") < 30).collect()}
+    assert found[30]["base_score"] == pytest.approx(found[31]["base_score"])
+    assert found[30]["score"] > found[31]["score"] + 10
 
 
 def test_likelihood_base_equals_a_plain_count(spark, monkeypatch):
