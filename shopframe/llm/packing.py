@@ -21,9 +21,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopframe.llm.durable import keep
+from shopframe.llm.minhash import near_duplicates
 from shopframe.llm.pretokens import read_tokenizer
 from shopframe.llm.token_counts import Lengths
-from shopframe.llm.words import copy_key
 
 CAPACITY = 2048
 SHARD_DOCUMENTS = 4096
@@ -99,13 +99,12 @@ def _packer(capacity: int):
 
 
 def _measure(source: Broadcast):
-    def measure(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    def measure(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         lengths = Lengths(source.value)
         for texts in batches:
-            yield pd.DataFrame({"n_tokens": [lengths.of(text) for text in texts],
-                                "copies": [copy_key(text) for text in texts]})
+            yield pd.Series([lengths.of(text) for text in texts], dtype="int64")
 
-    return F.pandas_udf(measure, "n_tokens long, copies long")
+    return F.pandas_udf(measure, "long")
 
 
 def pack(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text",
@@ -116,16 +115,23 @@ def pack(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str
     document), ``n_tokens``, ``sequence_id`` and ``start`` (the piece's offset
     in its sequence).  Documents longer than a sequence are cut into full
     sequences and a remainder; all others stay whole.  No sequence holds two
-    pieces of one source or of one group of copies.
+    pieces of one source or of one group of copies: texts that share 85% of
+    their three-word shingles, directly or over others.
 
     Null and empty texts have no tokens and thus no piece.  A null source
     conflicts with nothing, ids may repeat or be null, and other columns are
     not read.
     """
     source = docs.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer))
-    measured = keep(docs.select(docs[id_col].alias("id"), docs[source_col].alias("source"),
-                                _measure(source)(docs[text_col]).alias("m"))
-                    .select("id", "source", "m.*")).where("n_tokens > 0")
+    # texts are told apart by their hash, as ids may repeat or be null
+    key = F.xxhash64(docs[text_col])
+    measured = keep(docs.select(docs[id_col].alias("id"), docs[source_col].alias("source"), key.alias("key"),
+                                _measure(source)(docs[text_col]).alias("n_tokens"))).where("n_tokens > 0")
+    groups = near_duplicates(docs.select(key.alias("key"), docs[text_col].alias("text")), "key", "text",
+                             width=3, percent=85)
+    copies = groups.where(~F.col("kept")).select("key", "component_id").distinct()
+    measured = keep(measured.join(copies, "key", "left").select(
+        "id", "source", "n_tokens", F.coalesce("component_id", "key").alias("copies")))
     shards = max(1, -(-measured.count() // SHARD_DOCUMENTS))
     kind = docs.schema[id_col].dataType.simpleString()
     return (measured.withColumn("shard", F.expr(f"pmod(xxhash64(id, copies, n_tokens), {shards})"))

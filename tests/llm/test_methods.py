@@ -224,6 +224,20 @@ def test_packing_avoids_conflicts():
     assert max(sum(piece[0] for piece in pieces) for pieces in held.values()) <= 100
 
 
+def test_packing_keeps_near_copies_apart(spark):
+    rng = random.Random(12)
+    rows = []
+    for pair in range(60):
+        words = made_up_text(rng, 60).split()
+        rows.append((2 * pair, " ".join(words), f"a{pair}"))
+        words[rng.randrange(5, 55)] = "changed"
+        rows.append((2 * pair + 1, " ".join(words), f"b{pair}"))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    placed = packing.pack(docs, TOKENIZER).collect()
+    held = collections.Counter((row["sequence_id"], row["doc_id"] // 2) for row in placed)
+    assert len(placed) == 120 and max(held.values()) == 1
+
+
 def test_kth_largest_and_selection(spark):
     values = spark.createDataFrame([(float(x),) for x in [5, 1, 9, 9, 3, -2, 7]], "x double")
     assert [resampling.kth_largest(values, k) for k in (1, 2, 3, 7, 8)] == [9, 9, 7, -2, None]
