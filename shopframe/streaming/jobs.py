@@ -106,19 +106,17 @@ def run_daily_counts(stream: DataFrame, checkpoint: str, output: str,
 # --- exact-copy removal ----------------------------------------------------------
 
 def run_review_dedup(stream: DataFrame, checkpoint: str, output: str,
-                     delay: str = "1 day", available_now: bool = True):
+                     available_now: bool = True):
     """Emit each distinct review row once, at its first arrival.
 
-    Copies share ``ingestedAt``, which is also the arrival order, so a
-    watermark on it lets Spark forget a row once no copy can still arrive.
-    The state is keyed by the row's digest and ``ingestedAt`` (40 bytes per
-    row) rather than by the row itself, whose text can run to many
-    kilobytes.  The parquet sink commits each batch exactly once through
+    Files may arrive in any order, so there is no watermark: it would drop
+    rows older than those already seen.  The state thus keeps every distinct
+    row, by its digest (32 bytes) rather than by the row itself, whose text
+    can run to many kilobytes.  The parquet sink commits each batch exactly once through
     its metadata log.
     """
     deduped = (stream.withColumn("_digest", row_digest(REVIEW_COLUMNS))
-               .withWatermark("ingestedAt", delay)
-               .dropDuplicates(["_digest", "ingestedAt"])
+               .dropDuplicates(["_digest"])
                .select(*REVIEW_COLUMNS))
     return _finish(_start(deduped, checkpoint, "append", path=output,
                           available_now=available_now), available_now)

@@ -105,6 +105,18 @@ def test_dedup_stream_emits_each_row_once(spark, odd_dir, dirs):
     assert same_rows(rows_of(got), rows_of(want))[0]
 
 
+def test_dedup_stream_keeps_older_rows_that_arrive_later(spark, odd_dir, scratch):
+    src, ck, out = (f"{scratch}/{name}" for name in ("in", "ck", "out"))
+    reviews = batch_reviews(spark, odd_dir)
+    middle = reviews.selectExpr("percentile_approx(ingestedAt, 0.5)").first()[0]
+    for part in (F.col("ingestedAt") > middle, ~(F.col("ingestedAt") > middle) | F.col("ingestedAt").isNull()):
+        reviews.where(part).coalesce(1).write.mode("append").parquet(src)
+        jobs.run_review_dedup(spark.readStream.schema(reviews.schema).parquet(src), ck, out)
+    got, want = spark.read.parquet(out).select(*REVIEW_COLUMNS), reviews.select(*REVIEW_COLUMNS).distinct()
+    assert got.count() == want.count()
+    assert same_rows(rows_of(got), rows_of(want))[0]
+
+
 def test_daily_counts_within_lateness_bounds(spark, odd_dir, dirs):
     src, ck, out = dirs
     feed(src, odd_dir, parts=6)
