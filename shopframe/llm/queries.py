@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopframe.llm import bpe, likelihood, minhash, neighbours, packing, quality, resampling, secrets, token_counts, toxicity
+from shopframe.llm import (bpe, byte_bpe, likelihood, minhash, neighbours, packing, quality, ranking, resampling, secrets,
+                           token_counts, toxicity)
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -31,6 +32,19 @@ def document_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
     return bpe.round_trip_digests(table(spark, data_dir, "documents"), word_tokenizer())
 
 
+def document_byte_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document encoded by the byte-level vocabulary for many languages
+    and decoded again, as digests to compare runs by."""
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    return byte_bpe.round_trip_digests(table(spark, data_dir, "documents"), ranks)
+
+
+def passage_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark passage best: where to look
+    for test questions that have leaked into the training text."""
+    return ranking.search(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
 def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate groups: documents that share 85% of their three-word
     shingles, directly or over others, and which one of each group to keep."""
