@@ -5,7 +5,8 @@ import pytest
 from compare import assert_matches_sql
 from conftest import duck
 
-from shopframe.plans import blocks, catalog, features, ml, reports, reviews, streams, suite
+from shopframe.plans import (blocks, catalog, discovery, features, ml, rating_models, reports, reviews, streams,
+                             suite)
 
 CASES = [
     (reports.rating_report, reports.RATING_REPORT_SQL),
@@ -49,6 +50,9 @@ CASES = [
     (reviews.review_text_profile, reviews.REVIEW_TEXT_PROFILE_SQL),
     (reviews.reviewer_rating_bias, reviews.REVIEWER_RATING_BIAS_SQL),
     (reviews.product_rating_drift, reviews.PRODUCT_RATING_DRIFT_SQL),
+    (rating_models.review_model_features, rating_models.REVIEW_MODEL_FEATURES_SQL),
+    (discovery.co_reviewed_products, discovery.CO_REVIEWED_PRODUCTS_SQL),
+    (discovery.category_tree_summary, discovery.CATEGORY_TREE_SUMMARY_SQL),
     (ml.title_tokens, ml.TITLE_TOKENS_SQL),
     (ml.title_word_counts, ml.TITLE_WORD_COUNTS_SQL),
     (ml.category_index, ml.CATEGORY_INDEX_SQL),
