@@ -12,9 +12,11 @@ import json
 import re
 from collections.abc import Callable, Iterator
 
-#: Characters that composition leaves alone and whose classes are listed in
-#: ``_FAST``: ASCII and Latin letters, without the dotted capital I.
-_LATIN = re.compile(r"[\x00-\x7f\xa0-įı-ɏ]*")
+#: Characters that composition leaves alone and that ``_FAST`` lists in lower
+#: case: ASCII and Latin letters, but for the dotted capital I and capitals
+#: whose small letter lies further on.
+_PLAIN = [chr(c) for c in (*range(0x80), *range(0xA0, 0x250)) if c != 0x130 and chr(c).lower() < "\u0250"]
+_LATIN = re.compile("[" + re.escape("".join(_PLAIN)) + "]*")
 _LETTER = r"a-z\xaa\xb5\xba\xdf-\xf6\xf8-ɏ"
 _NUMBER = r"0-9\xb2\xb3\xb9\xbc-\xbe"
 _FAST = re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|[{_LETTER}]+|[{_NUMBER}]|[^\t-\r \x85\xa0{_LETTER}{_NUMBER}]+")

@@ -246,3 +246,19 @@ def test_kth_largest_and_selection(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     kept = resampling.resample(docs, docs.where("doc_id % 2 = 1 and doc_id < 50"), 0.5).where("kept").collect()
     assert {row["doc_id"] for row in kept} == set(range(1, 100, 2))
+
+
+def test_every_latin_letter_within_a_word():
+    """Ids, counts and decoded text equal the library's, capitals whose small
+    letter lies in another block included."""
+    from tokenizers import Tokenizer
+
+    library = Tokenizer.from_file(TOKENIZER)
+    source = read_tokenizer(TOKENIZER)
+    encoder, lengths = Encoder(source), Lengths(source)
+    decoder = _decoder(encoder.splitter)
+    for text in (f"otr{chr(c)}a {chr(c)}li" for c in range(0x250)):
+        want = library.encode(text, add_special_tokens=False).ids
+        assert encoder.encode(text).tolist() == want
+        assert lengths.of(text) == len(want)
+        assert decoder.decode(np.array(want)).decode() == library.decode(want, skip_special_tokens=False)
