@@ -6,18 +6,20 @@ model-ready rating tables ``ml_features_train`` / ``ml_features_test``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopframe import __version__
 from shopframe.operators import embed, encode, trees
 from shopframe.operators.profile import vector_mean
+from shopframe.operators.skew import salted_join
 from shopframe.session import output_root
 from shopframe.sources.storage import fingerprint
 from shopframe.sources.tables import input_path, read_input
 
 VECTOR_SIZE = 16
 MIN_COUNT = 100
+TITLES_PER_TASK = 100_000
 PCA_K = 15
 DEPTHS = (5, 7, 9, 12)
 
@@ -45,7 +47,13 @@ def default_query_words(counts: DataFrame, n: int = 3) -> list[str]:
     return [r["word"] for r in rows]
 
 
-def word_model(spark: SparkSession, data_dir: str, partitions: int = 4):
+def training_tasks(spark: SparkSession, titles: int) -> int:
+    """Tasks to train word vectors in: as many as the cluster runs at once, but
+    none with so few titles that averaging the tasks' vectors blurs them."""
+    return max(4, min(spark.sparkContext.defaultParallelism, titles // TITLES_PER_TASK))
+
+
+def word_model(spark: SparkSession, data_dir: str, partitions: int | None = None):
     """Title tokens and the word-vector model for ``data_dir``.
 
     The model is trained once per version of the input, the library and the
@@ -54,6 +62,7 @@ def word_model(spark: SparkSession, data_dir: str, partitions: int = 4):
     """
     tokens = embed.title_tokens(_processed(spark, data_dir))
     source = input_path(data_dir, "product_processed")
+    partitions = partitions or training_tasks(spark, tokens.count())
     key = f"{fingerprint(spark, source)}-v{__version__}-s{VECTOR_SIZE}-m{MIN_COUNT}-p{partitions}"
     model = embed.fit_or_load_word_vectors(
         tokens, f"{output_root(spark)}/models/word2vec/{key}",
@@ -96,41 +105,30 @@ def category_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return encode.category_index(_processed(spark, data_dir))
 
 
-def _indexed_rows(processed: DataFrame) -> tuple[DataFrame, int]:
+def _indexed_rows(processed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Rows with a category and its index, and the index itself."""
     index = encode.category_index(processed)
-    width = index.count()
-    if width > encode.MAX_CATEGORIES:
-        raise ValueError(f"{width} categories exceed {encode.MAX_CATEGORIES}")
-    # The index has one row per category and its size was just checked.
-    rows = encode.kept_categories(processed).join(
-        F.broadcast(index.select("category", "category_index")), "category")
-    return rows, width
+    return salted_join(encode.kept_categories(processed), index, "category"), index
 
 
 def category_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     """``asin, category_index, one_hot`` for rows with a category."""
-    rows, width = _indexed_rows(_processed(spark, data_dir))
+    rows, index = _indexed_rows(_processed(spark, data_dir))
     return rows.select("asin", "category_index",
-                       encode.one_hot_column(F.col("category_index"), width).alias("one_hot"))
+                       encode.one_hot_column(F.col("category_index"), index.count()).alias("one_hot"))
 
 
 def category_shares(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``category_index, category, share``: the mean one-hot vector.  The
-    window spans the index, one row per category."""
+    """``category_index, category, share``: the mean one-hot vector."""
     index = encode.category_index(_processed(spark, data_dir))
-    total = F.sum("products").over(Window.partitionBy())
-    return index.select("category_index", "category",
-                        (F.col("products") / total).alias("share"))
-
-
-def _pca(spark: SparkSession, data_dir: str) -> tuple[DataFrame, encode.CategoryPCA]:
-    processed = _processed(spark, data_dir)
-    return processed, encode.fit_category_pca(encode.category_index(processed), PCA_K)
+    total = index.agg(F.sum("products").alias("total"))
+    return index.join(F.broadcast(total)).select(
+        "category_index", "category", (F.col("products") / F.col("total")).alias("share"))
 
 
 def category_pca_variance(spark: SparkSession, data_dir: str) -> DataFrame:
     """``component, explained_ratio`` of the top principal components."""
-    _, pca = _pca(spark, data_dir)
+    pca = encode.fit_category_pca(encode.category_index(_processed(spark, data_dir)), PCA_K)
     rows = [(i, float(v)) for i, v in enumerate(pca.explained)]
     return spark.createDataFrame(rows, "component INT, explained_ratio DOUBLE")
 
@@ -142,17 +140,12 @@ def mean_feature_vector(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_pca_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     """``asin, category, category_index, pca``: each row's one-hot vector
-    projected on the top components (a lookup of its index's row of the
-    component matrix, broadcast with at most 65,535 rows)."""
-    processed, pca = _pca(spark, data_dir)
-    table = spark.createDataFrame(
-        [(i, [float(x) for x in pca.components[i]]) for i in range(len(pca.categories))],
-        "category_index INT, pca ARRAY<DOUBLE>")
-    index = spark.createDataFrame(
-        [(c, i) for i, c in enumerate(pca.categories)], "category STRING, category_index INT")
-    rows = encode.kept_categories(processed).join(F.broadcast(index), "category")
-    return rows.join(F.broadcast(table), "category_index").select(
-        "asin", "category", "category_index", "pca")
+    projected on the top components, which are formulas of its category's
+    row count and index."""
+    rows, index = _indexed_rows(_processed(spark, data_dir))
+    pca = encode.fit_category_pca(index, PCA_K)
+    return rows.select("asin", "category", "category_index",
+                       pca.row(F.col("products"), F.col("category_index")).alias("pca"))
 
 
 # --- trees ---------------------------------------------------------------------

@@ -25,28 +25,36 @@ def curate(spark: SparkSession, data_dir: str, curated_root: str,
     """Read the five inputs with their declared schemas and write each as a
     curated parquet table; ``table_name, rows_read, rows_written``.
 
-    A schema mismatch fails before anything is written.  A run writes a new
-    folder ``<curated_root>/<run id>`` holding ``<table>.parquet`` for each
-    input, the same layout the jobs read, so ``latest_curated_dir`` can be
-    passed to any job as its ``data_dir``.  A run is complete once all five
-    tables are committed; a rerun after a stop supersedes a partial folder
-    without deleting it.
+    A schema mismatch fails before anything is written.  A run writes into a
+    staging folder, which becomes ``<curated_root>/<run id>`` only when all five
+    tables are complete, so readers never see part of a run.  A run that fails
+    removes its staging folder; what a killed one leaves there is never read,
+    and the next run starts afresh.  A finished folder holds
+    ``<table>.parquet`` for each input, the layout the jobs read, so
+    ``latest_curated_dir`` can be passed to any job as its ``data_dir``.
     """
     from concurrent.futures import ThreadPoolExecutor
 
     inputs = {name: read_input(spark, data_dir, name, fmt=fmt) for name in SCHEMAS}
-    run_dir = f"{curated_root.rstrip('/')}/{run_id()}"
+    root, run = curated_root.rstrip("/"), run_id()
+    staging = f"{root}/_staging/{run}"
 
     def curate_one(name: str) -> tuple[str, int, int]:
         df = inputs[name]
-        target = input_path(run_dir, name)
+        target = input_path(staging, name)
         df.write.parquet(target)
         written = spark.read.schema(df.schema).parquet(target).count()
         return name, df.count(), written
 
-    # The five tables are independent: write them as concurrent jobs.
-    with ThreadPoolExecutor(max_workers=len(inputs)) as pool:
-        rows = list(pool.map(curate_one, inputs))
+    try:
+        # The five tables are independent: write them as concurrent jobs.
+        with ThreadPoolExecutor(max_workers=len(inputs)) as pool:
+            rows = list(pool.map(curate_one, inputs))
+        if not storage.rename(spark, staging, f"{root}/{run}"):
+            raise FileExistsError(f"curated run {run} already exists")
+    except BaseException:
+        storage.delete_own(spark, staging)
+        raise
     return spark.createDataFrame(rows, "table_name STRING, rows_read BIGINT, rows_written BIGINT")
 
 

@@ -6,6 +6,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from compare import rows_of, same_rows
+from pyspark.sql import functions as F
 
 from shopframe.plans import suite
 from shopframe.plans.reports import TASKS
@@ -34,7 +35,7 @@ def test_curate_round_trip_and_rerun(spark, small_dir, scratch):
     curated = suite.latest_curated(spark, scratch, "product")
     original = read_input(spark, small_dir, "product")
     assert same_rows(rows_of(curated), rows_of(original))[0]
-    assert len(storage.list_dirs(spark, scratch)) == 3
+    assert len([name for name in storage.list_dirs(spark, scratch) if name != "_staging"]) == 3
     # a curated run folder is a valid input folder for every job
     from shopframe.plans import reports
 
@@ -45,6 +46,26 @@ def test_curate_round_trip_and_rerun(spark, small_dir, scratch):
         == original.count()
 
 
+def test_a_run_that_stops_half_way_leaves_nothing(spark, small_dir, scratch, monkeypatch):
+    read = suite.read_input
+
+    def broken(spark, root, name, **options):
+        rows = read(spark, root, name, **options)
+        # one table fails while it is written, after others are complete
+        return rows.withColumn("price", F.raise_error(F.lit("stopped")).cast("double")) if name == "product" else rows
+
+    with monkeypatch.context() as patched:
+        patched.setattr(suite, "read_input", broken)
+        with pytest.raises(Exception, match="stopped"):
+            suite.curate(spark, small_dir, scratch)
+    assert storage.list_dirs(spark, scratch) in ([], ["_staging"])
+    assert storage.list_dirs(spark, f"{scratch}/_staging") == []
+    with pytest.raises(FileNotFoundError):
+        suite.latest_curated_dir(spark, scratch)
+    suite.curate(spark, small_dir, scratch)
+    assert suite.latest_curated(spark, scratch, "product").count() == read_input(spark, small_dir, "product").count()
+
+
 def test_adapt_rdd_and_pandas(spark, odd_dir):
     product = read_input(spark, odd_dir, "product")
     want = rows_of(product)

@@ -7,6 +7,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from shopframe.operators import embed, encode, trees
+from shopframe.plans import ml
 
 
 def categories(spark, counts):
@@ -40,10 +41,44 @@ def test_pca_matches_spark_ml(spark):
 
 def test_pca_with_fewer_categories_than_components(spark):
     pca = encode.fit_category_pca(encode.category_index(categories(spark, {"a": 2, "b": 1})), k=15)
-    assert pca.components.shape == (2, 2)
+    assert len(pca.parts) == 2
     assert np.all(pca.explained >= 0) and pca.explained.sum() <= 1 + 1e-12
 
 
+@pytest.mark.parametrize("counts", [[9, 5, 5, 5, 3, 3, 1, 1, 1, 1], [4], [2, 2], [7, 7, 7, 1]])
+def test_components_are_eigenvectors(spark, counts):
+    index = encode.category_index(categories(spark, {f"c{i}": n for i, n in enumerate(counts)}))
+    pca = encode.fit_category_pca(index, k=8)
+    rows = index.select("category_index", pca.row(F.col("products"), F.col("category_index")).alias("row")).collect()
+    found = np.array([r["row"] for r in sorted(rows)])
+    shares = np.array(counts) / sum(counts)
+    covariance = np.diag(shares) - np.outer(shares, shares)
+    values = np.sort(np.linalg.eigvalsh(covariance))[::-1][:8]
+    assert np.allclose(found.T @ found, np.eye(len(values)), atol=1e-9)
+    assert np.allclose(covariance @ found, found * values, atol=1e-9)
+    assert np.allclose(pca.mean_projection(), found.T @ shares, atol=1e-9)
+
+
+def test_many_categories(spark):
+    """A table with 100,000 categories has no vector or matrix of that size."""
+    rows = spark.range(250_000).select(
+        F.col("id").cast("string").alias("asin"),
+        F.concat(F.lit("c"), F.when(F.col("id") < 150_000, F.col("id") % 1000).otherwise(F.col("id"))).alias("category"))
+    index = encode.category_index(rows)
+    assert index.agg(F.count("*"), F.count_distinct("category_index"), F.max("category_index")).first() == (101_000, 101_000, 100_999)
+    first = index.where("category_index in (0, 999, 1000)").orderBy("category_index").collect()
+    assert [(r["category"], r["products"]) for r in first] == [("c0", 150), ("c999", 150), ("c150000", 1)]
+    pca = encode.fit_category_pca(index)
+    assert len(pca.parts) == 15 and np.allclose(pca.explained, 150 / 250_000 / (1 - 1000 * (150 / 250_000) ** 2), rtol=1e-3)
+
+
+def test_training_tasks_follow_the_cluster(spark, monkeypatch):
+    assert ml.training_tasks(spark, 1000) == 4
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 400)
+    assert ml.training_tasks(spark, 10_000_000) == 100
+    assert ml.training_tasks(spark, 10_000_000_000) == 400
+
+
 def test_word_vectors_vocabulary_and_neighbours(spark):
     # two planted topics: words inside a topic share contexts
     rows = []
