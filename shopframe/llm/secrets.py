@@ -5,9 +5,11 @@ strings.  Other unbroken strings are put through a battery of randomness tests
 against the encoding that their characters suggest: uniform use of the
 alphabet (chi-squared), runs above and below its middle, and correlation of
 neighbouring characters.  Ordinary long words are told from random strings by
-comparison: each string has a decoy of the same length, made of the text that
-follows it, and per length class only scores that decoys hardly ever reach
-count as secrets.
+comparison: each string has decoys of the same length, made of the text that
+follows it, and only scores that decoys hardly ever reach count as secrets.  That
+is decided apart for each range of lengths and each encoding, as short strings
+over a small alphabet look random more easily.  There are enough decoys per
+string for a single random one to stand out, however rare its kind.
 """
 
 from __future__ import annotations
@@ -29,6 +31,15 @@ UNBROKEN = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
 KINDS = ("assign", "access", "hex", "random")
 MASK = "[secret]"
 SCORES = 100
+#: Decoys per string.  A lone string that beats all of its own has a chance of
+#: one in ``DECOYS + 1`` to be ordinary text.
+DECOYS = 24
+#: Scores that ordinary words are granted beforehand among strings of letters of
+#: one case: short words reach any score, which a few texts may not show.
+GRANTED = range(0, SCORES, 5)
+#: Lengths of the ordinary strings that every text is sampled for besides; beyond
+#: them, letters of running text never look random.
+ORDINARY = (20, 20, 44, 44)
 
 _DIGITS, _LOWER, _UPPER = "0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 #: Encodings from the smallest alphabet to the largest.
@@ -70,14 +81,21 @@ def randomness(string: str, alphabet: str) -> float:
     return math.exp(-half) * (1 + half + half * half / 2)
 
 
-def _decoy(text: str, end: int, length: int) -> str:
-    """Letters of the running text after ``end`` (from the start again if
-    there are too few), as an ordinary string of the given length."""
-    window = text[end:end + 4 * length + 40]
-    words = [word for word in window.split() if word.isalpha() and len(word) < 16]
-    if sum(map(len, words)) < length:
-        words += [word for word in text[:4 * length + 40].split() if word.isalpha() and len(word) < 16]
-    return "".join(words)[:length]
+def _decoys(text: str, end: int, length: int, count: int) -> list[str]:
+    """Ordinary strings of the given length: letters of the running text after
+    ``end``, and from the start again if there are too few."""
+    wanted = count * length
+    letters = ""
+    for window in (text[end:end + 4 * wanted + 40], text[:4 * wanted + 40]):
+        letters += "".join([word for word in window.split() if word.isalpha() and len(word) < 16])
+        if len(letters) >= wanted:
+            break
+    if not letters:
+        return [""] * count
+    # decoys overlap where the text is too short for all of them
+    letters = letters[:wanted] * (length // len(letters) + 1)
+    room = len(letters) - length
+    return [letters[place * room // max(count - 1, 1):][:length] for place in range(count)]
 
 
 def base_spans(text: str) -> list[tuple[int, int, int]]:
@@ -88,9 +106,19 @@ def base_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
-def scan(text: str | None) -> list[tuple]:
-    """All spans of a text: (kind, start, end, length class, score, decoy's
-    score); the last three are null for the spans of the base patterns."""
+def _group(length: int, alphabet: str) -> int:
+    """Number of the strings that a score is compared with: those of about the
+    same length over the same alphabet."""
+    return length.bit_length() * len(ALPHABETS) + ALPHABETS.index(alphabet)
+
+
+def _score(string: str, alphabet: str) -> int:
+    return int(randomness(string, alphabet) * (SCORES - 1))
+
+
+def scan(text: str | None, decoys: int = DECOYS) -> list[tuple]:
+    """All spans of a text: (kind, start, end, group, score, scores of its
+    decoys); the last three are null for the spans of the base patterns."""
     if not text:
         return []
     base = base_spans(text)
@@ -101,47 +129,72 @@ def scan(text: str | None) -> list[tuple]:
             continue
         string = match.group()
         alphabet = next((a for a in ALPHABETS if set(string) <= set(a)), ALPHABETS[-1])
-        mine, other = (int(randomness(s, alphabet) * (SCORES - 1))
-                       for s in (string, _decoy(text, end, len(string))))
-        spans.append((KINDS[3], start, end, (end - start).bit_length(), mine, other))
+        others = [_score(decoy, alphabet) for decoy in _decoys(text, end, len(string), decoys)]
+        spans.append((KINDS[3], start, end, _group(end - start, alphabet), _score(string, alphabet), others))
     return spans
 
 
-SPANS = "array<struct<kind string, start int, end int, length_class int, score int, decoy int>>"
+def ordinary(text: str | None) -> list[tuple[int, int]]:
+    """Group and score of ordinary strings of small letters from a text."""
+    if not text:
+        return []
+    made = [(length, _decoys(text, place * len(text) // len(ORDINARY), length, 1)[0].lower())
+            for place, length in enumerate(ORDINARY)]
+    return [(_group(length, _LOWER), _score(string, _LOWER)) for length, string in made if string]
 
 
-def _scan_texts(texts: pd.Series) -> pd.Series:
-    names = ("kind", "start", "end", "length_class", "score", "decoy")
-    return pd.Series([[dict(zip(names, span)) for span in scan(text)] for text in texts], dtype=object)
+SCANNED = ("spans array<struct<kind string, start int, end int, group int, score int, decoys array<int>>>, "
+           "ordinary array<struct<group int, score int>>")
+
+
+def _scan_texts(texts: pd.Series) -> pd.DataFrame:
+    def structs(rows, *names):
+        return [dict(zip(names, row)) for row in rows]
+
+    return pd.DataFrame({
+        "spans": pd.Series([structs(scan(text), "kind", "start", "end", "group", "score", "decoys") for text in texts],
+                           dtype=object),
+        "ordinary": pd.Series([structs(ordinary(text), "group", "score") for text in texts], dtype=object)})
 
 
 def _scan(text: Column) -> Column:
-    return F.pandas_udf(_scan_texts, SPANS)(text)
+    return F.pandas_udf(_scan_texts, SCANNED)(text)
 
 
-def score_limits(spans: DataFrame, false_share: float) -> dict[int, int]:
-    """Smallest accepted score per length class.
+def score_limits(scanned: DataFrame, false_share: float) -> dict[int, int]:
+    """Smallest accepted score per group.
 
-    ``spans`` holds one scanned array per document.  A score is accepted if
-    the decoys that reach it are at most ``false_share`` of the strings that
-    do.  Only counts per class and score leave the executors.
+    ``scanned`` holds the ``spans`` and ``ordinary`` strings of each document.  A
+    score is accepted if the share of decoys that reach it lets expect at most
+    ``false_share`` of the strings that do to be ordinary.  Only counts per group
+    and score leave the executors.
     """
-    found = (spans.select(F.explode(F.filter("spans", lambda s: s.score.isNotNull())).alias("s"))
-             .select("s.length_class", F.explode(F.array(
-                 F.struct(F.col("s.score").alias("at"), F.lit(1).alias("own"), F.lit(0).alias("decoy")),
-                 F.struct(F.col("s.decoy").alias("at"), F.lit(0).alias("own"), F.lit(1).alias("decoy")))).alias("c"))
-             .groupBy("length_class", "c.at").agg(F.sum("c.own").alias("own"), F.sum("c.decoy").alias("decoy")))
+    strings = F.filter("spans", lambda s: s.score.isNotNull())
+
+    def entry(group: Column, score: Column, own: int) -> Column:
+        return F.struct(group.alias("group"), score.alias("score"), F.lit(own).alias("own"))
+
+    found = (scanned.select(F.explode(F.concat(
+                 F.transform(strings, lambda s: entry(s.group, s.score, 1)),
+                 F.flatten(F.transform(strings, lambda s: F.transform(s.decoys, lambda d: entry(s.group, d, 0)))),
+                 F.transform("ordinary", lambda s: entry(s.group, s.score, 0)))).alias("s"))
+             .groupBy("s.group", "s.score").agg(F.sum("s.own").alias("own"), F.sum(1 - F.col("s.own")).alias("decoys")))
     counts: dict[int, dict[int, tuple[int, int]]] = {}
     for row in found.collect():
-        counts.setdefault(row["length_class"], {})[row["at"]] = (row["own"], row["decoy"])
+        counts.setdefault(row["group"], {})[row["score"]] = (row["own"], row["decoys"])
     limits = {}
-    for length_class, by_score in counts.items():
+    for group, by_score in counts.items():
+        if ALPHABETS[group % len(ALPHABETS)] in (_LOWER, _UPPER):
+            for score in GRANTED:
+                own, decoys = by_score.get(score, (0, 0))
+                by_score[score] = own, decoys + 1
+        all_own, all_decoys = map(sum, zip(*by_score.values()))
         own = decoys = 0
         for score in range(SCORES - 1, 0, -1):
             more = by_score.get(score, (0, 0))
             own, decoys = own + more[0], decoys + more[1]
-            if own and (decoys + 1) / own <= false_share:
-                limits[length_class] = score
+            if own and all_own * (decoys + 1) / (all_decoys + 1) <= false_share * own:
+                limits[group] = score
     return limits
 
 
@@ -149,8 +202,8 @@ def _accepted(spans: Column, limits: dict[int, int]) -> Column:
     """Spans of the base patterns, and random strings at or over their limit."""
     def holds(span):
         passed = F.lit(False)
-        for length_class, score in limits.items():
-            passed = passed | ((span.length_class == length_class) & (span.score >= score))
+        for group, score in limits.items():
+            passed = passed | ((span.group == group) & (span.score >= score))
         return span.score.isNull() | passed
 
     return F.filter(spans, holds)
@@ -164,7 +217,7 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     Null and empty texts have an empty array.  Rows may repeat or lack an id;
     each gives its own row.  Other columns are not read.
     """
-    scanned = keep(docs.select(docs[id_col], _scan(docs[text_col]).alias("spans")))
+    scanned = keep(docs.select(docs[id_col], _scan(docs[text_col]).alias("found")).select(id_col, "found.*"))
     limits = score_limits(scanned, false_share)
     order = F.transform(_accepted(F.col("spans"), limits), lambda s: F.struct(
         s.start.alias("start"), F.array_position(F.array(*map(F.lit, KINDS)), s.kind).alias("rank"),
@@ -177,8 +230,8 @@ def _masker(limits: dict[int, int]):
     @F.pandas_udf("string")
     def mask(texts: pd.Series) -> pd.Series:
         def masked(text):
-            spans = sorted((start, end) for _, start, end, length_class, score, _ in scan(text)
-                           if score is None or score >= limits.get(length_class, SCORES))
+            spans = sorted((start, end) for _, start, end, group, score, _ in scan(text, 0)
+                           if score is None or score >= limits.get(group, SCORES))
             parts, at = [], 0
             for start, end in spans:
                 if start >= at:
@@ -197,5 +250,5 @@ def mask_secrets(docs: DataFrame, text_col: str = "text", false_share: float = 0
     Keeps all rows and columns; texts without secrets, null ones included,
     stay as they are.
     """
-    limits = score_limits(docs.select(_scan(docs[text_col]).alias("spans")), false_share)
+    limits = score_limits(docs.select(_scan(docs[text_col]).alias("found")).select("found.*"), false_share)
     return docs.withColumn(text_col, _masker(limits)(docs[text_col]))

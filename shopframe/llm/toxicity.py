@@ -4,8 +4,10 @@ Labels say which documents are toxic, not which words.  Word features (the
 word, its beginnings and its end) that are significantly more frequent in
 toxic documents form a lexicon, and the words of toxic documents that carry
 one are the labelled tokens.  A two-state conditional random field learns from
-them; its forward-backward marginals tag spans, and the probability that a
-text has any toxic token, calibrated on the labelled documents, is its score.
+them.  Its forward-backward marginals tag spans, and the chance that any of a
+text's tagged tokens is toxic, calibrated on the labelled documents, is its
+score.  Plain words add nothing to it, however many there are, so a long
+harmless text scores like a short one.
 
 Words without a lexicon feature all have the same potentials, so the chain
 crosses a stretch of them in one step, by a closed-form matrix power.  The
@@ -168,9 +170,11 @@ class Chain:
         return log_sum, marginal
 
 
-def _log_odds(log_sum: np.ndarray) -> np.ndarray:
-    """Log-odds that a document has any toxic token."""
-    return np.log(np.expm1(np.clip(log_sum, 1e-9, 30)))
+def _log_odds(matches: Matches, marginal: np.ndarray) -> np.ndarray:
+    """Log-odds that any match of each document is toxic, from the matches'
+    own probabilities; chances below one in a thousand count as that."""
+    clean = np.bincount(matches.document, -np.log1p(-np.minimum(marginal, 1 - 1e-12)), minlength=len(matches.tokens))
+    return np.log(np.expm1(np.clip(clean, 1e-3, 30)))
 
 
 def _sigmoid(values: np.ndarray) -> np.ndarray:
@@ -196,8 +200,8 @@ class Model:
 
     def score(self, matches: Matches) -> tuple[np.ndarray, np.ndarray]:
         """Score of each document and toxic probability of each match."""
-        log_sum, marginal = Chain(self.enter, self.stay).run(matches, self.match_weights(matches.features))
-        return _sigmoid(self.slope * _log_odds(log_sum) + self.offset), marginal
+        _, marginal = Chain(self.enter, self.stay).run(matches, self.match_weights(matches.features))
+        return _sigmoid(self.slope * _log_odds(matches, marginal) + self.offset), marginal
 
     def fit(self, matches: Matches, toxic: np.ndarray, rounds: int = 60, penalty: float = 0.02) -> Model:
         """Maximise the labelled tokens' likelihood, then calibrate."""
@@ -227,8 +231,8 @@ class Model:
             slope[2:] -= penalty * self.weights
             squares += slope ** 2
             theta = theta + 0.5 * slope / np.sqrt(squares)
-        odds = _log_odds(Chain(self.enter, self.stay).run(matches, self.match_weights(matches.features))[0])
-        self.slope, self.offset = _calibrate(odds, toxic.astype(float))
+        _, marginal = Chain(self.enter, self.stay).run(matches, self.match_weights(matches.features))
+        self.slope, self.offset = _calibrate(_log_odds(matches, marginal), toxic.astype(float))
         return self
 
 
@@ -245,11 +249,11 @@ def _calibrate(values: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
 
 
 def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-        label_col: str = "toxic", documents: int = FIT_DOCUMENTS) -> Model:
+        label_col: str = "toxic", documents: int = FIT_DOCUMENTS, characters: int = FIT_CHARACTERS) -> Model:
     """Fit a model on labelled documents.
 
     At most ``documents`` texts of each class take part, the same ones on
-    every run; texts over ``FIT_CHARACTERS`` do not, and of near copies few
+    every run; texts over ``characters`` do not, and of near copies few
     do, as a word is no more telling for being copied.  Rows without an id,
     text or label are passed over.  Without toxic labels every score is low.
     """
@@ -259,7 +263,7 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
     chosen = (known.where("toxic = 1").orderBy(*order).limit(documents)
               .union(known.where("toxic = 0").orderBy(*order).limit(documents)))
     sample = keep(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-                  .where(F.length("text") <= FIT_CHARACTERS)
+                  .where(F.length("text") <= characters)
                   .join(F.broadcast(chosen), "id")
                   .withColumn("copies", F.pandas_udf(_copy_keys, "long")("text"))
                   .groupBy("copies", "toxic").agg(F.min_by("text", "id").alias("text"))

@@ -122,6 +122,64 @@ def test_secrets_are_found_and_masked(spark):
     assert masked[60].startswith(secrets.MASK) and masked[64] == texts[64]
 
 
+def test_a_single_random_key_is_found(spark):
+    """One made-up key among ordinary texts, as long as no other string."""
+    rng = random.Random(9)
+    words = ("the river holds many small boats that wait for evening rain and wind while quiet people fix their nets, "
+             "cook supper, judge the clouds, laugh about zebras and explain just how every journey began").replace(",", "").split()
+    found = 0
+    for attempt in range(10):
+        texts = [" ".join(rng.choices(words, k=80)) for _ in range(50)]
+        texts[7] += " donaudampfschifffahrtsgesellschaft"
+        key = "".join(rng.choices(string.ascii_letters + string.digits, k=40))
+        texts[30] = f"{texts[30]} {key} {texts[30]}"
+        scanned = [secrets.scan(text) for text in texts]
+        assert [len(spans) for spans in scanned] == [int(i in (7, 30)) for i in range(50)]
+        if attempt:
+            found += scanned[30][0][4] > max(scanned[30][0][5])
+            continue
+        docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+        spans = {row["doc_id"]: [tuple(s) for s in row["secrets"]] for row in secrets.find_secrets(docs).collect()}
+        start = texts[30].index(key)
+        assert spans.pop(30) == [("random", start, start + 40)]
+        assert not any(spans.values())
+        masked = dict(secrets.mask_secrets(docs).select("doc_id", "text").collect())
+        assert key not in masked[30] and masked[7] == texts[7]
+    assert found >= 8
+
+
+def test_pattern_spans_equal_a_plain_search():
+    # made-up labels, keys and near misses
+    rng = random.Random(10)
+    parts = ["password", "API_key", "token", "=", ":", '"', " ", "AKIA", "Q7Q7Q7Q7Q7", "deadbeef", "0123", "xyz", "/+", "\n", "é"]
+    for _ in range(2000):
+        text = "".join(rng.choices(parts, k=rng.randint(0, 25)))
+        want = [(m.start(), 0, m.end()) for m in re.finditer(
+            r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", text)
+            if len(m[1]) >= 12]
+        want += [(m.start(), 1, m.end()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 18]
+        want += [(m.start(), 2, m.end()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 16]
+        assert secrets.base_spans(text) == sorted(want)
+
+
+def test_toxicity_does_not_grow_with_length(spark):
+    # made-up words stand for toxic ones
+    rng = random.Random(11)
+    plain = [f"word{chr(97 + i)}{chr(97 + j)}" for i in range(20) for j in range(20)]
+    texts = [" ".join(rng.choices(plain, k=60)) + (" grobnik vilestar" if i % 3 == 0 else "") for i in range(300)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(300)], "doc_id long, toxic int")
+    model = toxicity.fit(docs, labels)
+    harmless = " ".join(rng.choices(plain, k=150_000))
+    long = [(1, harmless[:1000]), (2, harmless), (3, f"{harmless} grobnik vilestar {harmless}"), (4, None)]
+    rows = spark.createDataFrame(long, "doc_id long, text string")
+    scores = {row["doc_id"]: row["score"] for row in toxicity.score_texts(rows, model).collect()}
+    assert len(harmless) > 1_000_000
+    assert scores[1] == scores[2] == scores[4] < 0.1
+    assert scores[3] > 0.7
+    assert {row["doc_id"] for row in toxicity.drop_toxic(rows, model).collect()} == {1, 2, 4}
+
+
 def test_toxicity_on_held_out_documents(spark):
     # made-up words stand for insults
     rng = random.Random(1)
