@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import hashlib
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -138,6 +138,37 @@ def _setter(width: int):
     return shingles
 
 
+def _owners(groups: DataFrame, sets: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
+    """``digest`` and ``component`` (its smallest id) of linked groups of copies.
+
+    ``groups`` has a row per distinct set: ``digest``, ``first`` (an id),
+    ``size`` and ``bands``.  ``sets`` gives ``id`` and ``shingles`` for a table
+    of ids; two of them are linked if they share ``percent`` of their union.
+    """
+    in_bands = groups.select(F.explode("bands").alias("bucket"), F.col("first").alias("id"), "size")
+    # buckets of several bands with the same members are compared once
+    buckets = (in_bands.groupBy("bucket")
+               .agg(F.count("*").alias("members"), F.sum("size").alias("total"),
+                    F.expr("bit_xor(xxhash64(id))").alias("who"))
+               .where("members > 1")
+               .groupBy("members", "total", "who").agg(F.min("bucket").alias("bucket"))
+               .select("bucket", F.ceil(F.greatest(F.col("members") / BLOCK_DOCUMENTS,
+                                                   F.col("total") / BLOCK_SHINGLES)).alias("blocks")))
+    placed = (in_bands.join(buckets, "bucket")
+              .withColumn("own", F.expr("pmod(xxhash64(id), blocks)"))
+              .select("id", "bucket", "own",
+                      F.explode(F.expr("sequence(0L, blocks - 1)")).alias("other"))
+              .select("id", "bucket", F.least("own", "other").alias("low"),
+                      F.greatest("own", "other").alias("high")))
+    placed = keep(placed)
+    links = (placed.join(sets(placed.select("id").distinct()), "id").groupBy("bucket", "low", "high")
+             .applyInPandas(_block_linker(percent), links_schema(groups, "first")))
+    joined = components(links)
+    return (groups.select("digest", "first")
+            .join(joined.withColumnRenamed("node", "first"), "first", "left")
+            .select("digest", F.coalesce("component", "first").alias("component")))
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     width: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose shingle sets reach a Jaccard similarity.
@@ -165,37 +196,51 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
               .groupBy("digest").agg(F.min("id").alias("first"), F.min("n_shingles").alias("size"),
                                      F.min_by("bands", "id").alias("bands")))
     groups = keep(groups)
-    in_bands = groups.select(F.explode("bands").alias("bucket"), F.col("first").alias("id"), "size")
-    # buckets of several bands with the same members are compared once
-    buckets = (in_bands.groupBy("bucket")
-               .agg(F.count("*").alias("members"), F.sum("size").alias("total"),
-                    F.expr("bit_xor(xxhash64(id))").alias("who"))
-               .where("members > 1")
-               .groupBy("members", "total", "who").agg(F.min("bucket").alias("bucket"))
-               .select("bucket", F.ceil(F.greatest(F.col("members") / BLOCK_DOCUMENTS,
-                                                   F.col("total") / BLOCK_SHINGLES)).alias("blocks")))
-    placed = (in_bands.join(buckets, "bucket")
-              .withColumn("own", F.expr("pmod(xxhash64(id), blocks)"))
-              .select("id", "bucket", "own",
-                      F.explode(F.expr("sequence(0L, blocks - 1)")).alias("other"))
-              .select("id", "bucket", F.least("own", "other").alias("low"),
-                      F.greatest("own", "other").alias("high")))
-    placed = keep(placed)
-    sets = (texts.join(placed.select("id").distinct(), "id", "left_semi")
-            .dropDuplicates(["id"]).withColumn("shingles", _setter(width)("text")).drop("text"))
-    links = (placed.join(sets, "id").groupBy("bucket", "low", "high")
-             .applyInPandas(_block_linker(percent), links_schema(docs, id_col)))
-    joined = components(links)
+    def sets(ids: DataFrame) -> DataFrame:
+        return (texts.join(ids, "id", "left_semi").dropDuplicates(["id"])
+                .withColumn("shingles", _setter(width)("text")).drop("text"))
 
-    owners = (groups.select("digest", "first")
-              .join(joined.withColumnRenamed("node", "first"), "first", "left")
-              .select("digest", F.coalesce("component", "first").alias("component")))
+    owners = _owners(groups, sets, percent)
     component = F.coalesce("component", "id")
     return (sketches.select("id", "n_shingles", "digest").join(owners, "digest", "left")
             .select(F.col("id").alias(id_col), "n_shingles", component.alias("component_id"),
                     F.col("id").eqNullSafe(component).alias("kept")))
 
 
+#: Rows of a band where copies need only be found, not confirmed.
+LOOSE_ROWS = 4
+
+
+def loose_sketch(text: str | None, width: int, percent: int) -> tuple[bytes | None, np.ndarray | None, bytes | None]:
+    """Digest, band keys and signature of a text's shingle set for
+    ``loose_groups``; nothing for a text without words."""
+    shingles = shingle_set(text, width)
+    if len(shingles) == 0:
+        return None, None, None
+    lowest = signature(shingles, band_count(percent, LOOSE_ROWS) * LOOSE_ROWS)
+    # every coordinate is an element of its own, so signatures compare as sets
+    elements = (np.arange(len(lowest), dtype=np.uint64) << np.uint64(32)) | lowest
+    return (hashlib.blake2b(shingles.tobytes(), digest_size=16).digest(), band_keys(lowest, LOOSE_ROWS),
+            elements.tobytes())
+
+
+def loose_groups(sketches: DataFrame, percent: int) -> DataFrame:
+    """``digest`` and ``component`` of texts that are surely or nearly as alike
+    as ``percent``, judged by their signatures alone.
+
+    ``sketches`` has ``id``, ``digest``, ``bands`` and ``signature``.  The
+    estimate must reach ``percent`` less 20: pairs at the limit are missed less
+    than once in 10,000 times, and some pairs short of it are linked as well.
+    """
+    groups = keep(sketches.where("id is not null and digest is not null").groupBy("digest").agg(
+        F.min("id").alias("first"), F.min_by("bands", "id").alias("bands"), F.min_by("signature", "id").alias("signature"))
+        .withColumn("size", F.octet_length("signature") / 8))
+    least = percent - 20
+    # of two signatures that agree on a share x, x / (2 - x) of the union is shared
+    return _owners(groups, lambda ids: groups.select(F.col("first").alias("id"), F.col("signature").alias("shingles")),
+                   round(100 * least / (200 - least)))
+
+
 def links_schema(docs: DataFrame, id_col: str) -> str:
     kind = docs.schema[id_col].dataType.simpleString()
     return f"a {kind}, b {kind}"

@@ -12,8 +12,6 @@ copies is spread evenly and a shard's size does not grow with the corpus.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 from pyspark import Broadcast
@@ -21,12 +19,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopframe.llm.durable import keep
-from shopframe.llm.minhash import near_duplicates
+from shopframe.llm.minhash import loose_groups, loose_sketch
 from shopframe.llm.pretokens import read_tokenizer
 from shopframe.llm.token_counts import Lengths
 
 CAPACITY = 2048
 SHARD_DOCUMENTS = 4096
+#: Share of three-word shingles, in percent, from which texts are copies.
+COPY_PERCENT = 85
 
 
 def best_fit(sizes, sources, groups, capacity: int) -> list[tuple[int, int]]:
@@ -98,13 +98,13 @@ def _packer(capacity: int):
     return pack
 
 
-def _measure(source: Broadcast):
-    def measure(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        lengths = Lengths(source.value)
-        for texts in batches:
-            yield pd.Series([lengths.of(text) for text in texts], dtype="int64")
+def _measure(shared: Broadcast):
+    """Length and copy sketch of each text, in one pass over it."""
+    def measure(texts: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([(shared.value.of(text), *loose_sketch(text, 3, COPY_PERCENT)) for text in texts],
+                            columns=["n_tokens", "digest", "bands", "signature"])
 
-    return F.pandas_udf(measure, "long")
+    return F.pandas_udf(measure, "n_tokens long, digest binary, bands array<long>, signature binary")
 
 
 def pack(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text",
@@ -116,22 +116,22 @@ def pack(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str
     in its sequence).  Documents longer than a sequence are cut into full
     sequences and a remainder; all others stay whole.  No sequence holds two
     pieces of one source or of one group of copies: texts that share 85% of
-    their three-word shingles, directly or over others.
+    their three-word shingles, directly or over others.  Copies are told by
+    sketches, which also group some texts that share a little less.
 
     Null and empty texts have no tokens and thus no piece.  A null source
     conflicts with nothing, ids may repeat or be null, and other columns are
     not read.
     """
-    source = docs.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer))
+    # sent as an object, which workers keep with the lengths that they have found
+    lengths = docs.sparkSession.sparkContext.broadcast(Lengths(read_tokenizer(tokenizer)))
     # texts are told apart by their hash, as ids may repeat or be null
-    key = F.xxhash64(docs[text_col])
-    measured = keep(docs.select(docs[id_col].alias("id"), docs[source_col].alias("source"), key.alias("key"),
-                                _measure(source)(docs[text_col]).alias("n_tokens"))).where("n_tokens > 0")
-    groups = near_duplicates(docs.select(key.alias("key"), docs[text_col].alias("text")), "key", "text",
-                             width=3, percent=85)
-    copies = groups.where(~F.col("kept")).select("key", "component_id").distinct()
-    measured = keep(measured.join(copies, "key", "left").select(
-        "id", "source", "n_tokens", F.coalesce("component_id", "key").alias("copies")))
+    sketched = keep(docs.select(
+        docs[id_col].alias("id"), docs[source_col].alias("source"), F.xxhash64(docs[text_col]).alias("key"),
+        _measure(lengths)(docs[text_col]).alias("made")).select("id", "source", "key", "made.*").where("n_tokens > 0"))
+    groups = loose_groups(sketched.select(F.col("key").alias("id"), "digest", "bands", "signature"), COPY_PERCENT)
+    measured = keep(sketched.select("id", "source", "n_tokens", "key", "digest").join(groups, "digest", "left").select(
+        "id", "source", "n_tokens", F.coalesce("component", "key").alias("copies")))
     shards = max(1, -(-measured.count() // SHARD_DOCUMENTS))
     kind = docs.schema[id_col].dataType.simpleString()
     return (measured.withColumn("shard", F.expr(f"pmod(xxhash64(id, copies, n_tokens), {shards})"))

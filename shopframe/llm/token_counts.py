@@ -47,12 +47,16 @@ class Lengths:
     JSON; ``frequent`` holds lengths that are known already."""
 
     def __init__(self, source: str, frequent: dict[str, int] | None = None, cache_size: int = CACHE_SIZE):
+        self._source = source
         self.splitter = Splitter(source)
         self._model = self.splitter.tokenizer.model
         self._symbols = byte_symbols()
         self.known = Recent(self.encoded, cache_size)
         self.frequent = frequent or {}
 
+    def __reduce__(self):
+        return Lengths, (self._source, self.frequent)
+
     def encoded(self, word: str) -> int:
         count = self.frequent.get(word)
         if count is None:

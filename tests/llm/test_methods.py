@@ -282,6 +282,27 @@ def test_packing_avoids_conflicts():
     assert max(sum(piece[0] for piece in pieces) for pieces in held.values()) <= 100
 
 
+def test_packing_finds_the_tightest_fit():
+    """Every piece goes where a search through all sequences would put it."""
+    rng = random.Random(12)
+    for _ in range(200):
+        pieces = sorted(((rng.randint(1, 30), rng.randint(-1, 4), rng.randint(-1, 3)) for _ in range(40)), reverse=True)
+        placed = packing.best_fit(*zip(*pieces), 32)
+        rooms: list[list] = []
+        for (size, source, group), (chosen, start) in zip(pieces, placed):
+            fits = [room for room, sources, groups in rooms if room >= size
+                    and (source < 0 or source not in sources) and (group < 0 or group not in groups)]
+            if not fits:
+                assert (chosen, start) == (len(rooms), 0)
+                rooms.append([32, set(), set()])
+            assert rooms[chosen][0] == min(fits, default=32) and start == 32 - rooms[chosen][0]
+            assert source < 0 or source not in rooms[chosen][1]
+            assert group < 0 or group not in rooms[chosen][2]
+            rooms[chosen][0] -= size
+            rooms[chosen][1].add(source)
+            rooms[chosen][2].add(group)
+
+
 def test_packing_keeps_near_copies_apart(spark):
     rng = random.Random(12)
     rows = []
