@@ -128,7 +128,9 @@ def pack(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str
     # texts are told apart by their hash, as ids may repeat or be null
     sketched = keep(docs.select(
         docs[id_col].alias("id"), docs[source_col].alias("source"), F.xxhash64(docs[text_col]).alias("key"),
-        _measure(lengths)(docs[text_col]).alias("made")).select("id", "source", "key", "made.*").where("n_tokens > 0"))
+        _measure(lengths)(docs[text_col]).alias("made")).select("id", "source", "key", "made.*"))
+    # after the texts are measured: a filter before would have them measured twice
+    sketched = sketched.where("n_tokens > 0")
     groups = loose_groups(sketched.select(F.col("key").alias("id"), "digest", "bands", "signature"), COPY_PERCENT)
     measured = keep(sketched.select("id", "source", "n_tokens", "key", "digest").join(groups, "digest", "left").select(
         "id", "source", "n_tokens", F.coalesce("component", "key").alias("copies")))
