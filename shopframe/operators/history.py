@@ -33,6 +33,33 @@ def prior_totals(rows: DataFrame, key: str, time: str, value: str) -> DataFrame:
         key, time, total("_n", "_cn").alias("prior_count"), total("_s", "_cs").alias("prior_sum"))
 
 
+def rating_history(review: DataFrame) -> DataFrame:
+    """``asin``, ``day``, ``countRating`` and ``meanRating``: what a product
+    showed at the end of every UTC day on which reviews of it arrived.
+
+    A reviewer counts with the latest row that had arrived by then.  So each
+    reviewer's rows are reduced to one per day, and that to what it changes in
+    the product's count and sum; running totals of the changes give every day's
+    state.  Only these daily changes of a product meet in one task, never its
+    reviews.
+    """
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("ingestedAt") / 86400).cast("int")).alias("day")
+    newest = F.max(F.struct("ingestedAt", "unixReviewTime", "overall"))["overall"].alias("now")
+    last = F.lag("now").over(Window.partitionBy("asin", "reviewerID").orderBy("day"))
+    shown = review.groupBy("asin", "reviewerID", day).agg(newest).withColumn("last", last)
+
+    def change(value):
+        return F.sum(value("now") - value("last"))
+
+    changes = shown.groupBy("asin", "day").agg(
+        change(lambda column: F.col(column).isNotNull().cast("long")).alias("_n"),
+        change(lambda column: F.coalesce(column, F.lit(0.0))).alias("_s"))
+    so_far = Window.partitionBy("asin").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    return (changes.select("asin", "day", F.sum("_n").over(so_far).alias("countRating"), F.sum("_s").over(so_far).alias("_s"))
+            .select("asin", "day", "countRating",
+                    F.when(F.col("countRating") > 0, F.col("_s") / F.col("countRating")).alias("meanRating")))
+
+
 def time_at_share(rows: DataFrame, time: str, percent: int) -> int | None:
     """The smallest time with at least ``percent`` of the rows at or before it.
 

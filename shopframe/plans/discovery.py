@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from shopframe.functions.columns import map_lookup
 from shopframe.operators.cooccurrence import top_partners
+from shopframe.operators.keywords import keywords
 from shopframe.operators.link_rank import link_scores
-from shopframe.operators.reviews import latest_per_key
-from shopframe.operators.tastes import hold_out_latest, predict_ratings
+from shopframe.operators.reviews import distinct_reviews, latest_per_key
+from shopframe.operators.tastes import hold_out_latest, learn_tastes, predict_ratings, recommend
 from shopframe.operators.title_categories import impute_categories
 from shopframe.session import new_run_dir
 from shopframe.sources.storage import write_parquet
@@ -42,6 +43,18 @@ def reviewer_rating_predictions(spark: SparkSession, data_dir: str) -> DataFrame
     return predict_ratings(train, held_out.select("reviewerID", "asin", "overall"), path)
 
 
+def reviewer_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten catalogue products that each reviewer would rate highest among
+    those they haven't reviewed."""
+    path = new_run_dir(spark, "reviewer_recommendations")
+    latest = write_parquet(latest_per_key(read_input(spark, data_dir, "review")).select("reviewerID", "asin", "overall"),
+                           f"{path}/ratings")
+    tastes = learn_tastes(latest.where("overall is not null"), path)
+    if tastes is None:
+        return spark.createDataFrame([], "reviewerID string, rank int, asin string, score double")
+    return recommend(tastes, read_input(spark, data_dir, "product"), latest, 10)
+
+
 def imputed_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The processed extract with its missing categories filled from titles,
     written as a table."""
@@ -74,6 +87,14 @@ def category_tree_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return category_tree(read_input(spark, data_dir, "review"), read_input(spark, data_dir, "product"))
 
 
+def product_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten words that most set each product's reviews apart from those of
+    other products; exact copies of a review count once."""
+    found = keywords(distinct_reviews(read_input(spark, data_dir, "review")), "asin", ["summary", "reviewText"], 10,
+                     new_run_dir(spark, "product_keywords"))
+    return found.withColumnRenamed("rows", "reviews")
+
+
 # --- reference SQL (DuckDB dialect) -----------------------------------------------------
 
 CO_REVIEWED_PRODUCTS_SQL = """
@@ -102,3 +123,18 @@ SELECT path, count(*) AS products, avg(price) AS mean_price, CAST(coalesce(sum(n
        sum(s) / nullif(sum(n), 0) AS mean_rating
 FROM nodes LEFT JOIN rated USING (asin) GROUP BY path
 """
+
+PRODUCT_KEYWORDS_SQL = r"""
+WITH texts AS (SELECT row_number() OVER () AS id, asin, summary, reviewText FROM (SELECT DISTINCT * FROM review)),
+pieces AS (
+    SELECT id, asin, unnest(string_split(lower(coalesce(summary, '')), ' ') || string_split(lower(coalesce(reviewText, '')), ' ')) AS piece
+    FROM texts
+), words AS (SELECT DISTINCT id, asin, trim(piece, '!"#$%&''()*+,-./:;<=>?@[\]^_`{|}~') AS word FROM pieces),
+counts AS (SELECT asin, word, count(*) AS reviews FROM words WHERE word <> '' GROUP BY ALL),
+spread AS (SELECT word, count(*) AS d FROM counts GROUP BY word),
+scored AS (
+    SELECT asin, word, reviews, round(reviews * ln(((SELECT count(DISTINCT asin) FROM review) + 1) / (d + 1)), 6) AS score
+    FROM counts JOIN spread USING (word)
+), ranked AS (SELECT *, row_number() OVER (PARTITION BY asin ORDER BY score DESC, word) AS rank FROM scored)
+SELECT asin, rank, word, reviews, score FROM ranked WHERE rank <= 10
+"""

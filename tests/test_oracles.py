@@ -5,8 +5,8 @@ import pytest
 from compare import assert_matches_sql
 from conftest import duck
 
-from shopframe.plans import (blocks, catalog, discovery, features, ml, rating_models, reports, reviews, streams,
-                             suite)
+from shopframe.plans import (blocks, catalog, curation, discovery, features, ml, rating_models, reports, reviews,
+                             streams, suite)
 
 CASES = [
     (reports.rating_report, reports.RATING_REPORT_SQL),
@@ -53,6 +53,9 @@ CASES = [
     (rating_models.review_model_features, rating_models.REVIEW_MODEL_FEATURES_SQL),
     (discovery.co_reviewed_products, discovery.CO_REVIEWED_PRODUCTS_SQL),
     (discovery.category_tree_summary, discovery.CATEGORY_TREE_SUMMARY_SQL),
+    (discovery.product_keywords, discovery.PRODUCT_KEYWORDS_SQL),
+    (curation.review_quarantine, curation.REVIEW_QUARANTINE_SQL),
+    (curation.product_rating_history, curation.PRODUCT_RATING_HISTORY_SQL),
     (ml.title_tokens, ml.TITLE_TOKENS_SQL),
     (ml.title_word_counts, ml.TITLE_WORD_COUNTS_SQL),
     (ml.category_index, ml.CATEGORY_INDEX_SQL),
