@@ -96,6 +96,9 @@ def linked_rows(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """For every set the first one it is connected with by links, where two
     sets are linked if 100 * |intersection| >= percent * |union|."""
     sizes = np.array([len(s) for s in sets])
+    if len(sets) == 2:  # by far the most frequent case
+        common = len(np.intersect1d(*sets, assume_unique=True))
+        return np.array([0, int(100 * common < percent * (sizes.sum() - common))])
     rows = np.repeat(np.arange(len(sets)), sizes)
     _, columns, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     shared = counts[columns] > 1
@@ -121,9 +124,10 @@ def linked_rows(sets: list[np.ndarray], percent: int) -> np.ndarray:
 
 def _block_linker(percent: int):
     def link(block: pd.DataFrame) -> pd.DataFrame:
-        block = block.sort_values("id", ignore_index=True)
-        label = linked_rows([np.frombuffer(s, dtype=np.uint64) for s in block["shingles"]], percent)
-        ids = block["id"].to_numpy()
+        ids, sets = block["id"].to_numpy(), block["shingles"].to_numpy()
+        order = np.argsort(ids, kind="stable")
+        ids = ids[order]
+        label = linked_rows([np.frombuffer(shingles, dtype=np.uint64) for shingles in sets[order]], percent)
         joined = label != np.arange(len(label))
         return pd.DataFrame({"a": ids[joined], "b": ids[label[joined]]})
 
@@ -211,10 +215,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 LOOSE_ROWS = 4
 
 
-def loose_sketch(text: str | None, width: int, percent: int) -> tuple[bytes | None, np.ndarray | None, bytes | None]:
+def loose_sketch(words: np.ndarray, width: int, percent: int) -> tuple[bytes | None, np.ndarray | None, bytes | None]:
     """Digest, band keys and signature of a text's shingle set for
-    ``loose_groups``; nothing for a text without words."""
-    shingles = shingle_set(text, width)
+    ``loose_groups``, from the hashes of its words; nothing without words."""
+    shingles = np.unique(ngram_hashes(words, width))
     if len(shingles) == 0:
         return None, None, None
     lowest = signature(shingles, band_count(percent, LOOSE_ROWS) * LOOSE_ROWS)

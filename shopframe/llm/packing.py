@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from shopframe.llm.durable import keep
 from shopframe.llm.minhash import loose_groups, loose_sketch
 from shopframe.llm.pretokens import read_tokenizer
-from shopframe.llm.token_counts import Lengths
+from shopframe.llm.word_lengths import WordLengths
 
 CAPACITY = 2048
 SHARD_DOCUMENTS = 4096
@@ -101,8 +101,11 @@ def _packer(capacity: int):
 def _measure(shared: Broadcast):
     """Length and copy sketch of each text, in one pass over it."""
     def measure(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([(shared.value.of(text), *loose_sketch(text, 3, COPY_PERCENT)) for text in texts],
-                            columns=["n_tokens", "digest", "bands", "signature"])
+        rows = []
+        for text in texts:
+            n_tokens, words = shared.value.of(text)
+            rows.append((n_tokens, *loose_sketch(words, 3, COPY_PERCENT)))
+        return pd.DataFrame(rows, columns=["n_tokens", "digest", "bands", "signature"])
 
     return F.pandas_udf(measure, "n_tokens long, digest binary, bands array<long>, signature binary")
 
@@ -124,7 +127,7 @@ def pack(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str
     not read.
     """
     # sent as an object, which workers keep with the lengths that they have found
-    lengths = docs.sparkSession.sparkContext.broadcast(Lengths(read_tokenizer(tokenizer)))
+    lengths = docs.sparkSession.sparkContext.broadcast(WordLengths(read_tokenizer(tokenizer)))
     # texts are told apart by their hash, as ids may repeat or be null
     sketched = keep(docs.select(
         docs[id_col].alias("id"), docs[source_col].alias("source"), F.xxhash64(docs[text_col]).alias("key"),
