@@ -18,6 +18,8 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -123,13 +125,12 @@ def linked_rows(sets: list[np.ndarray], percent: int) -> np.ndarray:
 
 
 def _block_linker(percent: int):
-    def link(block: pd.DataFrame) -> pd.DataFrame:
-        ids, sets = block["id"].to_numpy(), block["shingles"].to_numpy()
-        order = np.argsort(ids, kind="stable")
-        ids = ids[order]
-        label = linked_rows([np.frombuffer(shingles, dtype=np.uint64) for shingles in sets[order]], percent)
-        joined = label != np.arange(len(label))
-        return pd.DataFrame({"a": ids[joined], "b": ids[label[joined]]})
+    def link(block: pa.Table) -> pa.Table:
+        ids, sets = block["id"].combine_chunks(), block["shingles"].to_pylist()
+        order = pc.array_sort_indices(ids).to_numpy()
+        label = linked_rows([np.frombuffer(sets[row], dtype=np.uint64) for row in order], percent)
+        joined = np.flatnonzero(label != np.arange(len(label)))
+        return pa.table({"a": ids.take(pa.array(order[joined])), "b": ids.take(pa.array(order[label[joined]]))})
 
     return link
 
@@ -166,7 +167,7 @@ def _owners(groups: DataFrame, sets: Callable[[DataFrame], DataFrame], percent:
                       F.greatest("own", "other").alias("high")))
     placed = keep(placed)
     links = (placed.join(sets(placed.select("id").distinct()), "id").groupBy("bucket", "low", "high")
-             .applyInPandas(_block_linker(percent), links_schema(groups, "first")))
+             .applyInArrow(_block_linker(percent), links_schema(groups, "first")))
     joined = components(links)
     return (groups.select("digest", "first")
             .join(joined.withColumnRenamed("node", "first"), "first", "left")
