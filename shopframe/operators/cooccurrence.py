@@ -1,10 +1,10 @@
 """Which items occur together most often, counted exactly.
 
-Items are dealt out to blocks of about a thousand, and every group's items go,
-block by block, to the task that counts a pair of blocks.  There a matrix of
-fixed size adds up the pairs, batch by batch, so memory depends neither on how
-many groups there are nor on how large one is, and only each item's best
-partners leave the task.
+Items are dealt out to parts, as many as there are pairs to count, and every
+group's items go to the parts that hold one of them.  A task lists the pairs of
+its part a portion at a time and adds up equal ones, so work and memory follow
+the pairs that occur, not all that the items could form, and only each item's
+best partners leave the task.
 """
 
 from __future__ import annotations
@@ -12,60 +12,88 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shopframe.operators.numbering import ranked
 from shopframe.sources.storage import write_parquet
 
+#: Items of one group that are handed over in a row.
 BLOCK_ITEMS = 1024
+#: Pairs that an average part counts.
+PART_PAIRS = 1 << 22
 #: Pairs that are listed at a time within a task.
 BATCH_PAIRS = 1 << 22
 
 
-def _pairs(left: list[np.ndarray], right: list[np.ndarray], width: int) -> Iterator[np.ndarray]:
-    """Matrix places of all pairs of each row's two lists."""
-    sizes = np.array([len(a) * len(b) for a, b in zip(left, right)])
-    cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // BATCH_PAIRS)) + 1
-    for rows in np.split(np.arange(len(sizes)), cuts):
-        ones, others = ([np.asarray(side[row], dtype=np.int64) for row in rows] for side in (left, right))
-        inner = np.array([len(b) for b in others])
-        pairs = np.array([len(a) for a in ones]) * inner
-        row = np.repeat(np.arange(len(rows)), pairs)
-        place = np.arange(pairs.sum()) - np.repeat(np.cumsum(pairs) - pairs, pairs)
-        first_left = np.cumsum([0, *map(len, ones)])[:-1]
-        first_right = np.cumsum(inner) - inner
-        yield (np.concatenate(ones)[first_left[row] + place // inner[row]] * width
-               + np.concatenate(others)[first_right[row] + place % inner[row]])
-
-
-def _best(counts: np.ndarray, keep: int) -> tuple[np.ndarray, np.ndarray]:
-    """Rows and columns of the greatest counts of each row; of equal counts
-    the first ones."""
-    order = np.argsort(-counts, axis=1, kind="stable")[:, :keep]
-    rows = np.repeat(np.arange(len(counts)), order.shape[1])
-    held = counts[rows, order.ravel()] > 0
-    return rows[held], order.ravel()[held]
-
-
-def _counter(keep: int):
-    def count(key: tuple, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        low, high, height, width = (int(part) for part in key)
-        counts = np.zeros(height * width, dtype=np.int64)
+def _pairs(batch: pa.RecordBatch, items: int) -> Iterator[np.ndarray]:
+    """All pairs of each row's two lists, as ``left * items + right``."""
+    left, right = batch.column("left"), batch.column("right")
+    ones, others = (side.flatten().to_numpy(zero_copy_only=False).astype(np.int64) for side in (left, right))
+    inner = pc.list_value_length(right).to_numpy(zero_copy_only=False).astype(np.int64)
+    row = np.repeat(np.arange(len(inner)), pc.list_value_length(left).to_numpy(zero_copy_only=False))
+    first, inner = (np.cumsum(inner) - inner)[row], inner[row]
+    cuts = np.flatnonzero(np.diff(np.cumsum(inner) // BATCH_PAIRS)) + 1
+    for one, start, size in zip(*(np.split(column, cuts) for column in (ones, first, inner))):
+        place = np.arange(size.sum()) + np.repeat(start - np.cumsum(size) + size, size)
+        yield np.repeat(one * items, size) + others[place]
+
+
+def _added(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys in order, with the sums of their counts."""
+    key = np.concatenate(keys)
+    order = np.argsort(key, kind="stable")
+    key = key[order]
+    first = np.flatnonzero(np.diff(key, prepend=-1))
+    return key[first], np.add.reduceat(np.concatenate(counts)[order], first) if len(first) else first
+
+
+def _counter(items: int, keep: int):
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, counts = [np.empty(0, dtype=np.int64)], [np.empty(0, dtype=np.int64)]
         for batch in batches:
-            for places in _pairs(list(batch["left"]), list(batch["right"]), width):
-                counts += np.bincount(places, minlength=len(counts))
-        counts = counts.reshape(height, width)
-        if low == high:
-            np.fill_diagonal(counts, 0)
-        for one, other, matrix in ((low, high, counts), (high, low, counts.T))[:1 if low == high else 2]:
-            rows, columns = _best(matrix, keep)
-            yield pd.DataFrame({"block": one, "place": rows, "other_block": other, "other_place": columns,
-                                "shared": matrix[rows, columns]})
+            for pairs in _pairs(batch, items):
+                key, times = np.unique(pairs, return_counts=True)
+                keys.append(key)
+                counts.append(times)
+                # adding up only when the new ones outnumber the old keeps the work in proportion
+                if sum(map(len, keys[1:])) > max(len(keys[0]), BATCH_PAIRS):
+                    keys, counts = ([column] for column in _added(keys, counts))
+        key, shared = _added(keys, counts)
+        item, other = np.divmod(key, items)
+        item, other, shared = (column[item != other] for column in (item, other, shared))
+        order = np.lexsort((other, -shared, item))
+        item = item[order]
+        rank = np.arange(len(item)) - np.searchsorted(item, item) + 1
+        best = rank <= keep
+        yield pa.RecordBatch.from_pydict({
+            "number": item[best], "rank": rank[best].astype(np.int32),
+            "other_number": other[order][best], "shared": shared[order][best]})
 
     return count
 
 
+def _slices(values: Column) -> Column:
+    """The array cut into pieces of bounded length."""
+    starts = F.sequence(F.lit(1), F.size(values), F.lit(BLOCK_ITEMS))
+    return F.transform(starts, lambda start: F.slice(values, start, F.lit(BLOCK_ITEMS)))
+
+
+def deal_pairs(lists: DataFrame) -> DataFrame:
+    """``part``, ``left`` and ``right``: each part's items of every list in
+    ``members``, and all that they occur with."""
+    pairs = lists.agg(F.sum(F.size("members").cast("long") * F.size("members"))).first()[0] or 0
+    parts = max(1, -(-pairs // PART_PAIRS))
+    held = F.array_distinct(F.transform("members", lambda number: number % parts))
+    own = F.filter("members", lambda number: number % parts == F.col("part"))
+    return (lists.select("members", F.explode(held).alias("part"))
+            .select("part", "members", F.explode(_slices(own)).alias("left"))
+            .select("part", "left", F.explode(_slices(F.col("members"))).alias("right"))
+            .repartition(parts, "part"))
+
+
 def top_partners(pairs: DataFrame, group: str, item: str, keep: int, path: str) -> DataFrame:
     """For each item the ``keep`` others that share most groups with it.
 
@@ -73,32 +101,19 @@ def top_partners(pairs: DataFrame, group: str, item: str, keep: int, path: str)
     nulls take no part.  Returns ``item``, ``rank`` (from 1), ``other``,
     ``shared`` (groups that hold both) and ``other_groups`` (groups that hold
     the other).  Equal counts rank by ``other_groups`` and then ``other``.
-    Two working tables are written under ``path``.
+    Working tables are written under ``path``.
     """
     held = write_parquet(pairs.select(F.col(group).alias("group"), F.col(item).alias("item"))
                          .where("group is not null and item is not null").distinct(), f"{path}/pairs")
+    # items are numbered in the order in which equal counts rank
     sizes = held.groupBy("item").agg(F.count("*").alias("groups"))
-    blocks = max(1, -(-sizes.count() // BLOCK_ITEMS))
-    # within a block, items are numbered in the order in which equal counts rank
-    order = Window.partitionBy("block").orderBy("groups", "item")
-    items = write_parquet(
-        sizes.withColumn("block", F.expr(f"pmod(xxhash64(item), {blocks})"))
-        .select("item", "groups", "block", (F.row_number().over(order) - 1).alias("place"),
-                F.count("*").over(Window.partitionBy("block")).alias("size")), f"{path}/items")
-    lists = (held.join(items, "item").groupBy("group", "block", "size")
-             .agg(F.collect_list("place").alias("places")))
-    left = lists.select("group", F.col("block").alias("low"), F.col("size").alias("height"),
-                        F.col("places").alias("left"))
-    right = lists.select("group", F.col("block").alias("high"), F.col("size").alias("width"),
-                         F.col("places").alias("right"))
-    dealt = left.join(right, "group").where("low <= high").drop("group")
-    found = dealt.groupBy("low", "high", "height", "width").applyInPandas(
-        _counter(keep), "block long, place int, other_block long, other_place int, shared long")
-
-    other = items.select(F.col("block").alias("other_block"), F.col("place").alias("other_place"),
-                         F.col("item").alias("other"), F.col("groups").alias("other_groups"))
-    rank = F.row_number().over(Window.partitionBy("block", "place").orderBy(
-        F.col("shared").desc(), "other_groups", "other"))
-    best = found.join(other, ["other_block", "other_place"]).withColumn("rank", rank).where(F.col("rank") <= keep)
-    return best.join(items.select("block", "place", "item"), ["block", "place"]).select(
-        "item", "rank", "other", "shared", "other_groups")
+    items = write_parquet(ranked(sizes, [F.col("groups"), F.col("item")], f"{path}/ranges"), f"{path}/items")
+    lists = write_parquet(
+        held.join(items, "item").groupBy("group").agg(F.collect_list(F.col("number").cast("int")).alias("members"))
+        .where(F.size("members") > 1).select("members"), f"{path}/lists")
+    found = deal_pairs(lists).select("left", "right").mapInArrow(
+        _counter(items.count(), keep), "number long, rank int, other_number long, shared long")
+    other = items.select(F.col("number").alias("other_number"), F.col("item").alias("other"),
+                         F.col("groups").alias("other_groups"))
+    return (found.join(other, "other_number").join(items.select("number", "item"), "number")
+            .select("item", "rank", "other", "shared", "other_groups"))

@@ -124,6 +124,14 @@ def test_partners_equal_brute_force(spark, scratch, monkeypatch, block):
     assert sorted(map(tuple, found.collect())) == sorted(want)
 
 
+def test_partner_work_follows_the_pairs_that_occur(spark):
+    """Items that never meet cost nothing together, however many there are."""
+    lists = spark.range(20_000).selectExpr("array(int(2 * id), int(2 * id + 1)) as members")
+    dealt = cooccurrence.deal_pairs(lists)
+    assert dealt.selectExpr("sum(size(left) * size(right))").first()[0] == 4 * 20_000
+    assert dealt.select("part").distinct().count() == 1
+
+
 def test_link_scores_equal_the_dense_solution(spark, scratch):
     made = random.Random(5)
     size = 40
