@@ -29,9 +29,11 @@ def keywords(texts: DataFrame, group: str, columns: list[str], keep: int, path:
     uses is spread over many tasks.
     """
     words = F.array_distinct(F.concat(*[trimmed_words(column) for column in columns]))
-    counts = write_parquet(texts.select(group, F.explode(words).alias("word"))
+    # an empty word stands for the row itself, so that one pass also counts the groups
+    counts = write_parquet(texts.select(group, F.explode(F.array_append(words, F.lit(""))).alias("word"))
                            .groupBy(group, "word").agg(F.count("*").alias("rows")), path)
-    groups = texts.select(group).distinct().count()
+    groups = counts.where("word = ''").count()
+    counts = counts.where("word <> ''")
     spread = counts.groupBy("word").agg(F.count("*").alias("_groups"))
     score = F.round(F.col("rows") * F.log(F.lit(groups + 1) / (F.col("_groups") + 1)), 6)
     rank = F.row_number().over(Window.partitionBy(group).orderBy(F.col("score").desc(), "word"))

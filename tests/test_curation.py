@@ -7,6 +7,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from shopframe.operators import tastes
 from shopframe.operators.dense_core import dense_core
@@ -133,6 +134,20 @@ def test_keywords(spark, scratch):
         ("B", 1, "quiet\tfan", 1, round(log[1], 6)), ("B", 2, "the", 1, round(log[2], 6))]
 
 
+def test_keywords_read_the_texts_once(spark, scratch):
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(text):
+        reads.add(1)
+        return text
+
+    texts = spark.createDataFrame([("A", "one two"), ("B", "two")], "asin string, body string")
+    texts = texts.select(counted.asNondeterministic()("asin").alias("asin"), "body")
+    assert keywords(texts, "asin", ["body"], 2, scratch + "/w").count() == 3
+    assert reads.value == 2
+
+
 # --- recommendations -----------------------------------------------------------------------
 
 @pytest.mark.parametrize("blocks", [(7, 5), (1 << 14, 1 << 16)])
