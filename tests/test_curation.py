@@ -177,3 +177,24 @@ def test_recommendations_are_the_best_unseen_products(spark, scratch, monkeypatc
         assert np.allclose([r["score"] for r in rows], np.clip(np.array(best) + learned.mean, 1, 5), atol=1e-5)
     liked = [int(who[1:]) % 2 == int(r["asin"][1:]) % 2 for who, rows in found.items() if who != "nearly" for r in rows]
     assert np.mean(liked) >= 0.9
+
+
+def test_shortlists_hold_the_best_products(spark, scratch, monkeypatch):
+    made = np.random.default_rng(6)
+    who, what = made.normal(size=(120, 3)), made.normal(size=(1500, 3))
+    rows = [(f"r{u}", f"p{i}", float(np.clip(np.round(3 + who[u] @ what[i]), 1, 5)))
+            for u in range(120) for i in made.choice(1500, 150 if u else 700, replace=False)]
+    table = spark.createDataFrame(rows, "reviewerID string, asin string, overall double")
+    learned = tastes.learn_tastes(table, scratch + "/w")
+    catalogue = table.select("asin").distinct()
+    exact = {(r["reviewerID"], r["asin"]) for r in tastes.recommend(learned, catalogue, table, 10).collect()}
+    monkeypatch.setattr(tastes, "SHORTLIST", 400)
+    monkeypatch.setattr(tastes, "DIRECTION_REVIEWERS", 3)
+    monkeypatch.setattr(tastes, "REVIEWER_BLOCK", 5)
+    scored = tastes.Shortlists.learn(learned.model.userFactors.withColumnRenamed("id", "user"),
+                                     learned.model.itemFactors.withColumnRenamed("id", "item"), 1500)
+    assert scored.limits.shape == (40,)
+    found = {(r["reviewerID"], r["asin"]) for r in tastes.recommend(learned, catalogue, table, 10).collect()}
+    assert len(found) == len(exact) == 1200 and not found & {row[:2] for row in rows}
+    assert len(found & exact) >= 0.9 * len(exact)
+    assert {pair for pair in found if pair[0] == "r0"} == {pair for pair in exact if pair[0] == "r0"}
