@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark import StorageLevel
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor
@@ -97,30 +98,50 @@ def holdout_split(df: DataFrame, key: str = "row_id", weights=(0.75, 0.25),
             tagged.where(F.col("_part") == "validation").drop("_part"))
 
 
+def _nodes_at(model: DecisionTreeRegressionModel, depth: int) -> np.ndarray:
+    """For each leaf the node that it lies under when the tree ends at ``depth``."""
+    nodes, node = [], 0
+    for line in model.toDebugString.splitlines()[1:]:
+        text = line.lstrip()
+        if text.startswith("Predict"):
+            nodes.append(node)
+        elif text and len(line) - len(text) - 2 < depth:  # a branch, indented by its depth
+            node += 1
+    return np.array(nodes)
+
+
 def depth_sweep(fit: DataFrame, valid: DataFrame, depths: Sequence[int] = (5, 7, 9, 12),
                 label: str = "overall", features: str = "features",
-                seed: int = SEED, parallelism: int | None = None) -> list[tuple[int, float]]:
-    """Validation RMSE per depth, all trees fit on the same cached part.
+                seed: int = SEED) -> list[tuple[int, float | None]]:
+    """Validation RMSE per depth.
 
-    The fits are independent, so up to ``parallelism`` of them (default: all)
-    run as concurrent Spark jobs, as Spark ML's own tuning estimators do;
-    the scheduler interleaves their tasks on the executors.
+    A tree grows level by level, so the shallower trees are the top of the
+    deepest one.  Only that is fitted; counts and means per leaf then tell what
+    every shallower tree predicts and how far off it is.
     """
-    from concurrent.futures import ThreadPoolExecutor
-
     fit_v = as_vectors(fit, features).persist(StorageLevel.MEMORY_AND_DISK)
-    valid_v = as_vectors(valid, features).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        model = _fit(tree_estimator(max(depths), label, features, seed=seed), fit_v).setLeafCol("_leaf")
 
-    def score(depth: int) -> float | None:
-        model = _fit(tree_estimator(depth, label, features, seed=seed), fit_v)
-        return rmse(model.transform(valid_v), label)
+        def per_leaf(rows: DataFrame) -> np.ndarray:
+            found = np.zeros((model.numNodes // 2 + 1, 3))
+            for leaf, *values in (model.transform(rows).groupBy(F.col("_leaf").cast("int")).agg(
+                    F.count(label), F.avg(label), F.var_pop(label)).collect()):
+                found[leaf] = values
+            return found.T
 
-    try:
-        with ThreadPoolExecutor(max_workers=max(1, parallelism or len(depths))) as pool:
-            return list(zip(depths, pool.map(score, depths)))
+        learned, learned_mean, _ = per_leaf(fit_v)
+        rows, mean, variance = per_leaf(as_vectors(valid, features))
     finally:
         fit_v.unpersist()
-        valid_v.unpersist()
+    scores = []
+    for depth in depths:
+        node = _nodes_at(model, depth)
+        counts = np.maximum(np.bincount(node, learned), 1)
+        prediction = (np.bincount(node, learned * learned_mean) / counts)[node]
+        error = (rows * (variance + (mean - prediction) ** 2)).sum()
+        scores.append((depth, float(np.sqrt(error / rows.sum())) if rows.sum() else None))
+    return scores
 
 
 def select_best(scores: Sequence[tuple[int, float | None]]) -> tuple[int, float | None]:

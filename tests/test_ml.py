@@ -144,6 +144,15 @@ def test_sweep_and_selection(spark):
     assert trees.select_best([(5, 0.3), (7, 0.3)]) == (5, 0.3)
 
 
+def test_sweep_fits_one_tree_for_all_depths(spark, monkeypatch):
+    fit, valid = trees.holdout_split(planted(spark, 2000))
+    alone = [trees.rmse(trees.predict(trees.fit_tree(fit, depth), valid)) for depth in (1, 3, 6)]
+    fitted, fit_one = [], trees._fit
+    monkeypatch.setattr(trees, "_fit", lambda *given: fitted.append(1) or fit_one(*given))
+    assert [score for _, score in trees.depth_sweep(fit, valid, (1, 3, 6))] == pytest.approx(alone)
+    assert len(fitted) == 1
+
+
 @pytest.mark.parametrize("seed", [102, 7])
 def test_split_is_layout_independent(spark, seed):
     data = planted(spark, 500)
