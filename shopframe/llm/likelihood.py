@@ -12,6 +12,7 @@ import math
 import zlib
 from collections import Counter
 from collections.abc import Iterator
+from dataclasses import replace
 
 import numpy as np
 import pandas as pd
@@ -20,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopframe.llm.durable import keep, to_driver
-from shopframe.llm.mixing import BLOCK, SLOTS, Learner, Mixer, combined, count_bits, passages, states
+from shopframe.llm.mixing import BLOCK, SLOTS, Code, Learner, Mixer, combined, count_bits, passages, states
 from shopframe.llm.resampling import kth_largest
 from shopframe.llm.words import range_hasher, word_hashes
 
@@ -59,17 +60,57 @@ def vocabulary(texts: DataFrame) -> DataFrame:
             .groupBy("word").agg(F.sum("total").alias("total"), F.sum("train").alias("train")))
 
 
-def _count_contexts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """What follows each context in the texts: used slots of every block."""
-    counts = np.zeros(2 * SLOTS, dtype=np.uint32)
+def _count_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """How often each byte follows each other in the training texts."""
+    pairs = np.zeros(1 << 16)
     for batch in batches:
-        for passage in passages(batch["text"]):
-            count_bits(counts, passage)
+        lengths = np.array([len(word) + 2 for word in batch["word"]], dtype=np.int64)
+        data = np.frombuffer(b"".join(b" %b " % word for word in batch["word"]), dtype=np.uint8).astype(np.int64)
+        times = np.repeat(batch["train"].to_numpy(), lengths)
+        times[np.cumsum(lengths) - 1] = 0  # nothing follows the last space of a word here
+        pairs += np.bincount(data[:-1] << 8 | data[1:], times[:-1], minlength=1 << 16) if len(data) else 0
+    used = np.flatnonzero(pairs)
+    yield pd.DataFrame({"pair": used, "times": pairs[used]})
+
+
+def spelling(words: DataFrame) -> Code:
+    """Short codes for the bytes of running text, from the columns ``word`` and
+    ``train`` of its vocabulary."""
+    found = to_driver(words.select("word", "train").mapInPandas(_count_pairs, "pair long, times double")
+                      .groupBy("pair").agg(F.sum("times").alias("times")))
+    pairs = np.zeros(1 << 16)
+    pairs[found["pair"].to_numpy(np.int64)] = found["times"]
+    return Code.short(pairs)
+
+
+def _context_counter(code: Broadcast):
+    """Counts what follows each context in the texts."""
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts = np.zeros(2 * SLOTS, dtype=np.uint32)
+        for batch in batches:
+            for passage in passages(batch["text"], code.value):
+                count_bits(counts, passage)
+        yield from _used_slots(counts)
+
+    return count
+
+
+def _packed(counts: np.ndarray) -> bytes:
+    """Pairs of counts, all lowest bytes first: the others are mostly zeros."""
+    return zlib.compress(counts.view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    return np.frombuffer(zlib.decompress(data), dtype=np.uint8).reshape(8, -1).T.copy().view(np.uint32)
+
+
+def _used_slots(counts: np.ndarray) -> Iterator[pd.DataFrame]:
+    """The counts that are not zero, by block."""
     rows = []
     for block, held in enumerate(counts.reshape(-1, BLOCK, 2)):
         used = held.any(axis=1)
         if used.any():
-            rows.append((block, np.packbits(used).tobytes(), zlib.compress(held[used].tobytes(), 1)))
+            rows.append((block, np.packbits(used).tobytes(), _packed(held[used])))
         if len(rows) == 32:
             yield pd.DataFrame(rows, columns=["block", "slots", "counts"])
             rows = []
@@ -82,16 +123,16 @@ def _merge_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for block, slots, counts in zip(batch["block"], batch["slots"], batch["counts"]):
             held = merged.setdefault(block, np.zeros((BLOCK, 2), dtype=np.int64))
             used = np.unpackbits(np.frombuffer(slots, dtype=np.uint8)).astype(bool)
-            held[used] += np.frombuffer(zlib.decompress(counts), dtype=np.uint32).reshape(-1, 2)
+            held[used] += _unpacked(counts)
     for block, held in merged.items():
         yield pd.DataFrame({"block": [block], "states": [states(*held.T).tobytes()]})
 
 
-def _learner(table: Broadcast):
+def _learner(table: Broadcast, code: Broadcast):
     def learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         learner = Learner(Mixer(table.value))
         for batch in batches:
-            for passage in passages(batch["text"]):
+            for passage in passages(batch["text"], code.value):
                 learner.learn(passage)
         sums = learner.sums()
         yield pd.DataFrame({"place": np.arange(len(sums)), "value": sums})
@@ -99,21 +140,22 @@ def _learner(table: Broadcast):
     return learn
 
 
-def fit(texts: DataFrame) -> Mixer:
-    """Learn the model from the column ``text``.
+def fit(texts: DataFrame, code: Broadcast) -> tuple[Broadcast, Mixer]:
+    """Learn the model from the column ``text``, spelled in a ``code``.
 
     Every text counts towards the predictors and towards the mixing weights.
-    What reaches the driver is bounded by the number of context slots.
+    What reaches the driver is bounded by the number of context slots.  Returns
+    the large table, which is sent to the tasks once, and a mixer without it.
     """
-    blocks = to_driver(texts.select("text").mapInPandas(_count_contexts, "block int, slots binary, counts binary")
+    blocks = to_driver(texts.select("text").mapInPandas(_context_counter(code), "block int, slots binary, counts binary")
                        .repartition(MERGE_TASKS, "block").mapInPandas(_merge_blocks, "block int, states binary"))
     table = np.zeros(SLOTS, dtype=np.uint16)
     for block, held in zip(blocks["block"], blocks["states"]):
         table[block * BLOCK:(block + 1) * BLOCK] = np.frombuffer(held, dtype=np.uint16)
     shared = texts.sparkSession.sparkContext.broadcast(table)
-    sums = to_driver(texts.select("text").mapInPandas(_learner(shared), "place int, value double")
+    sums = to_driver(texts.select("text").mapInPandas(_learner(shared, code), "place int, value double")
                      .groupBy("place").agg(F.sum("value").alias("value"))).sort_values("place")
-    return combined(table, sums["value"].to_numpy()) if len(sums) else Mixer(table)
+    return shared, combined(None, sums["value"].to_numpy()) if len(sums) else Mixer(None)
 
 
 def _hash_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -145,7 +187,7 @@ class WordTable:
         return np.where(found, place, -1)
 
 
-def _adder(table: Broadcast, model: Broadcast, end: int):
+def _adder(table: Broadcast, contexts: Broadcast, mixer: Mixer, code: Broadcast, end: int):
     """Per text: number of tokens, known ones, the sum of the logarithms of
     their counts over the words in the table, the hashes of the others, and
     the model's value of the whole text."""
@@ -153,6 +195,7 @@ def _adder(table: Broadcast, model: Broadcast, end: int):
         words = WordTable(*table.value)
         counts, = words.values
         logs = np.log10(counts + 0.5)
+        model = replace(mixer, table=contexts.value)
         for texts in batches:
             rows = []
             for text in texts:
@@ -162,8 +205,8 @@ def _adder(table: Broadcast, model: Broadcast, end: int):
                 rows.append((len(hashes) + 1, int((counts[held] > 0).sum()) + (end > 0),
                              logs[held].sum() + math.log10(end + 0.5), hashes[place < 0].view(np.int64)))
             scores = np.zeros(len(rows))
-            for passage in passages(texts):
-                scores += np.bincount(passage.texts, model.value.score(passage), minlength=len(rows))
+            for passage in passages(texts, code.value):
+                scores += np.bincount(passage.texts, model.score(passage), minlength=len(rows))
             yield pd.DataFrame(rows, columns=["n_tokens", "n_known", "logs", "others"]).assign(score=scores)
 
     return F.pandas_udf(add, "n_tokens long, n_known long, logs double, others array<long>, score double")
@@ -187,7 +230,8 @@ def score_documents(docs: DataFrame, trains: Column, id_col: str = "doc_id", tex
         F.coalesce(F.sum("train"), F.lit(0)), F.count(F.when(F.col("train") > 0, 1))).first()
     words = keep(counted.mapInPandas(_hash_words, "hash long, total long, train long"))
     context = docs.sparkSession.sparkContext
-    model = context.broadcast(fit(texts.where("train")))
+    code = context.broadcast(spelling(counted))
+    contexts, mixer = fit(texts.where("train"), code)
 
     end = (counted.where(F.col("word") == F.lit(END)).select("train").first() or (0,))[0]
     least = kth_largest(words.select("total"), TABLE_WORDS)
@@ -195,7 +239,7 @@ def score_documents(docs: DataFrame, trains: Column, id_col: str = "doc_id", tex
     table = context.broadcast((frequent["hash"].to_numpy(np.int64).view(np.uint64), frequent["train"].to_numpy()))
     added = keep(texts.select(id_col, F.octet_length(F.coalesce("text", F.lit(""))).alias("size"),
                               F.monotonically_increasing_id().alias("row"),
-                              _adder(table, model, end)("text").alias("sums")).select(id_col, "size", "row", "sums.*"))
+                              _adder(table, contexts, mixer, code, end)("text").alias("sums")).select(id_col, "size", "row", "sums.*"))
 
     rare = (added.select("row", F.explode("others").alias("hash")).join(words, "hash").groupBy("row")
             .agg(F.count(F.when(F.col("train") > 0, 1)).alias("more_known"),

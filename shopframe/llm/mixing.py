@@ -1,7 +1,8 @@
 """A model of running text by logistic context mixing.
 
 A text is its words in lower case, each closed by a space, and a line break as
-its end.  It is coded bit by bit.  Several predictors estimate each bit from
+its end.  It is coded bit by bit, in few bits for bytes that often follow the one
+before, as every bit costs the same work.  Several predictors estimate each bit from
 what followed the same context in the training texts: the last bytes, which
 reach back over word borders, the word so far, and that with the word before it.
 Their estimates are combined in the logistic domain with weights that a gate
@@ -12,6 +13,7 @@ is the text's.
 
 from __future__ import annotations
 
+import heapq
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
@@ -32,9 +34,12 @@ GATES = 32
 CURVE = 24
 #: Weight of the starting values against what the texts show.
 PRIOR = 200
-PASSAGE = 1 << 17
+PASSAGE = 1 << 15
 #: Bytes in view before a passage that continues a long text.
 LEAD = 256
+#: Stands before every part, so that no context reaches into another text.
+GAP = b" " * 8
+SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
 #: Counts are held as one of 256 levels: exact up to 32, then 16 an octave.
 LEVELS = np.concatenate([np.arange(32), 32 * 2 ** (np.arange(224) / 16)])
@@ -65,49 +70,95 @@ def running(text: str | None) -> bytes:
     return b" ".join([*(text or "").encode().lower().split(), b"\n"])
 
 
-class Passage:
-    """Parts of texts side by side: every byte with its contexts.
+class Code:
+    """Bits that spell a byte, by the byte before it.
 
-    Bytes that follow the same view are alike for the model; ``rows`` has one
-    of each kind, ``times`` how often it occurs.
+    ``ways`` has for each of the 65,536 pairs of bytes its second byte's way
+    through a binary tree: the number of every inner node, below 256, times
+    two plus the turn taken there.
     """
 
-    def __init__(self, parts: list[tuple[int, int, bytes]]):
-        data = b"".join(part for _, _, part in parts)
-        lengths = np.array([len(part) for _, _, part in parts])
-        starts = np.cumsum(lengths) - lengths
+    def __init__(self, ways: list[list[int]]):
+        self.lengths = np.array([len(way) for way in ways])
+        self.starts = np.cumsum(self.lengths) - self.lengths
+        self.turns = np.array([turn for way in ways for turn in way], dtype=np.int64)
+
+    @classmethod
+    def plain(cls) -> Code:
+        """Eight bits for every byte."""
+        return cls([[(256 | value) >> shift for shift in range(7, -1, -1)] for value in range(256)] * 256)
+
+    @classmethod
+    def short(cls, pairs: np.ndarray) -> Code:
+        """Few bits for what often follows the byte before: a Huffman code.
+        ``pairs`` counts how often each byte follows each other."""
+        pairs = pairs.reshape(256, 256).astype(float)
+        usual = pairs.sum(axis=0) + 1
+        floor = 1e-6 * (pairs.sum(axis=1, keepdims=True) + 1)
+        return cls([way for row in pairs + usual / usual.sum() + floor for way in _huffman(row.tolist())])
+
+
+def _huffman(weights: list[float]) -> list[list[int]]:
+    """The way to every leaf: inner nodes, from 1 at the root, times two plus the turn."""
+    heap = [(weight, leaf) for leaf, weight in enumerate(weights)]
+    heapq.heapify(heap)
+    parents = {}
+    for node in range(len(weights), 2 * len(weights) - 1):
+        (first, left), (second, right) = heapq.heappop(heap), heapq.heappop(heap)
+        place = 2 * len(weights) - 1 - node
+        parents[left], parents[right] = (node, 2 * place), (node, 2 * place + 1)
+        heapq.heappush(heap, (first + second, node))
+    ways = []
+    for node in range(len(weights)):
+        way = []
+        while node in parents:
+            node, turn = parents[node]
+            way.append(turn)
+        ways.append(way[::-1])
+    return ways
+
+
+PLAIN = Code.plain()
+
+
+class Passage:
+    """Parts of texts side by side: every bit of every byte with its contexts."""
+
+    def __init__(self, parts: list[tuple[int, int, bytes]], code: Code = PLAIN):
+        data = b"".join(piece for _, _, part in parts for piece in (GAP, part))
+        skips = np.array([len(GAP) + lead for _, lead, _ in parts])
+        lengths = np.array([len(GAP) + len(part) for _, _, part in parts])
         at = np.arange(len(data))
-        begin = np.repeat(starts, lengths)
         values = np.frombuffer(data, dtype=np.uint8)
         word = np.zeros(len(data), dtype=np.int64)
         word[1:] = np.where(values[:-1] == ord(" "), at[1:], 0)
-        word = np.maximum(np.maximum.accumulate(word), begin)
-        before = np.maximum(word[np.maximum(word - 1, 0)], begin)
-        views = [*(np.maximum(at - order, begin) for order in ORDERS), word, before]
-
-        self.hasher = range_hasher(data)
-        self.scored = np.flatnonzero(at - begin >= np.repeat([lead for _, lead, _ in parts], lengths))
-        self.texts = np.repeat([text for text, _, _ in parts], lengths)[self.scored]
-        self.values = values[self.scored].astype(np.int64)
-        self.views = [view[self.scored] for view in views]
-
-    def alike(self, view: np.ndarray) -> np.ndarray:
-        """For every byte the place of one with equal view and value."""
-        keys = self.hasher(view, self.scored + 1)
-        slots = (keys >> np.uint64(46)).astype(np.int64)
-        places = np.arange(len(keys))
-        last = np.empty(1 << 18, dtype=np.int64)
-        last[slots] = places
-        found = last[slots]
-        return np.where(keys[found] == keys, found, places)
-
-    def slots(self, context: int, rows: np.ndarray) -> np.ndarray:
-        """First table slot of a context at the given bytes."""
-        keys = self.hasher(self.views[context][rows], self.scored[rows])
-        return (keys >> np.uint64(64 - SIZES[context])).astype(np.int64) + OFFSETS[context]
-
-
-def passages(texts: Iterable[str | None]) -> Iterator[Passage]:
+        word = np.maximum.accumulate(word)
+        before = word[np.maximum(word - 1, 0)]
+        scored = np.flatnonzero(at - np.repeat(np.cumsum(lengths) - lengths, lengths) >= np.repeat(skips, lengths))
+        self.texts = np.repeat([text for text, _, _ in parts], lengths - skips)
+
+        # the eight bytes before each byte as one number, the last one on top
+        recent = np.ndarray(len(data) - 7, dtype="<u8", buffer=data, strides=(1,))[scored - 8]
+        hasher = range_hasher(data)
+        keys = [(recent >> np.uint64(64 - 8 * order)) * SPREAD for order in ORDERS]
+        keys += [hasher(view[scored], scored) for view in (word, before)]
+        #: First table slot of every context.
+        self.slots = [(key >> np.uint64(64 - size)).astype(np.int64) + offset
+                      for key, size, offset in zip(keys, SIZES, OFFSETS)]
+
+        pairs = values[scored - 1].astype(np.int64) << 8 | values[scored]
+        #: Number of bits of every byte, and where they start.
+        self.lengths = code.lengths[pairs]
+        self.starts = np.cumsum(self.lengths) - self.lengths
+        turns = code.turns[np.repeat(code.starts[pairs] - self.starts, self.lengths) + np.arange(self.lengths.sum())]
+        self.nodes, self.bits = turns >> 1, turns & 1
+
+    def places(self, context: int) -> np.ndarray:
+        """Table slot of every bit in a context."""
+        return np.repeat(self.slots[context], self.lengths) + self.nodes
+
+
+def passages(texts: Iterable[str | None], code: Code = PLAIN) -> Iterator[Passage]:
     """The texts in portions of bounded size; long ones continue in the next."""
     parts, held = [], 0
     for number, text in enumerate(texts):
@@ -117,21 +168,17 @@ def passages(texts: Iterable[str | None]) -> Iterator[Passage]:
             parts.append((number, lead, stream[start - lead:start + PASSAGE]))
             held += len(parts[-1][2])
             if held >= PASSAGE:
-                yield Passage(parts)
+                yield Passage(parts, code)
                 parts, held = [], 0
     if parts:
-        yield Passage(parts)
+        yield Passage(parts, code)
 
 
 def count_bits(counts: np.ndarray, passage: Passage) -> None:
     """Add what follows every context to ``counts`` (zeros and ones in turn)."""
-    for context, view in enumerate(passage.views):
-        times = np.bincount(passage.alike(view), minlength=len(view))
-        rows = np.flatnonzero(times)
-        slots, value, times = passage.slots(context, rows), passage.values[rows], times[rows].astype(counts.dtype)
-        for shift in range(7, -1, -1):
-            node = (256 | value) >> (shift + 1)
-            np.add.at(counts, 2 * (slots + node) + ((value >> shift) & 1), times)
+    one = counts.dtype.type(1)
+    for context in range(len(SIZES)):
+        np.add.at(counts, 2 * passage.places(context) + passage.bits, one)
 
 
 def _squash(x: np.ndarray) -> np.ndarray:
@@ -146,9 +193,9 @@ def _start_weights() -> np.ndarray:
 
 @dataclass
 class Mixer:
-    """``table`` holds the state of every slot."""
+    """``table`` holds the state of every slot; it may be added later."""
 
-    table: np.ndarray
+    table: np.ndarray | None
     weights: np.ndarray = field(default_factory=_start_weights)
     curve: np.ndarray = field(default_factory=lambda: np.zeros((GATES, CURVE)))
 
@@ -156,40 +203,35 @@ class Mixer:
         """Log10 probability of each byte.  A ``learner`` gathers what the
         weights are to learn; each byte is then taken out of the counts before
         it is predicted."""
-        alike = passage.alike(np.minimum.reduce(passage.views))
-        times = np.bincount(alike, minlength=len(alike))
-        rows = np.flatnonzero(times)
-        slots = [passage.slots(context, rows) for context in range(len(SIZES))]
-        value, times = passage.values[rows], times[rows].astype(np.float32)
-        weights, curve = self.weights.T.astype(np.float32).copy(), self.curve.astype(np.float32).ravel()
-        inputs = np.full((INPUTS, len(rows)), 0.3, dtype=np.float32)
-        total = np.zeros(len(rows), dtype=np.float32)
-        for shift in range(7, -1, -1):
-            node, bit = (256 | value) >> (shift + 1), (value >> shift) & 1
-            for context, first in enumerate(slots):
-                state = self.table[first + node].astype(np.int64)
-                if learner:
-                    state += (bit + 1) << 16
-                np.take(LOGITS, state, out=inputs[context], mode="clip")
-                if context == len(SIZES) - 2:
-                    gate = np.minimum(SEEN[state], 7).astype(np.int64) * 4
-            gate += np.minimum(SEEN[state], 3)
-            mixed = inputs[0] * weights[0][gate]
-            for column in range(1, INPUTS):
-                mixed += inputs[column] * weights[column][gate]
-            np.clip(mixed, -11, 11, out=mixed)
-            place = mixed + np.float32((CURVE - 1) / 2)
-            step = place.astype(np.int64)
-            part = place - step.astype(np.float32)
-            cell = gate * CURVE + step
-            final = mixed + (1 - part) * curve[cell] + part * curve[cell + 1]
-            total -= np.log1p(np.exp(final * (1 - 2 * bit).astype(np.float32)))
-            if learner:
-                learner.see(gate, inputs, bit.astype(np.float32), _squash(mixed), _squash(final),
-                            cell + (part > 0.5), times)
-        scores = np.zeros(len(alike))
-        scores[rows] = total / np.log(10)
-        return scores[alike]
+        found = [self.table[passage.places(context)] for context in range(len(SIZES))]
+        if learner:
+            without = (passage.bits + 1) << 16
+            found = [state + without for state in found]
+        gate = np.minimum(SEEN[found[-2]], 7) * np.uint8(4) + np.minimum(SEEN[found[-1]], 3)
+        # bits of one gate side by side, as they share their weights
+        order = np.argsort(gate, kind="stable")
+        ends = np.cumsum(np.bincount(gate, minlength=GATES))
+        gates = [(number, slice(low, high)) for number, (low, high) in enumerate(zip([0, *ends], ends)) if low < high]
+        inputs = np.full((INPUTS, len(order)), 0.3, dtype=np.float32)
+        for context, state in enumerate(found):
+            np.take(LOGITS, state[order], out=inputs[context], mode="clip")
+        bit = passage.bits[order].astype(np.float32)
+        weights, curve = self.weights.astype(np.float32), self.curve.astype(np.float32).ravel()
+        mixed, row = np.empty(len(order), dtype=np.float32), np.empty(len(order), dtype=np.int64)
+        for number, those in gates:
+            np.dot(weights[number], inputs[:, those], out=mixed[those])
+            row[those] = number * CURVE
+        np.clip(mixed, -11, 11, out=mixed)
+        place = mixed + np.float32((CURVE - 1) / 2)
+        step = place.astype(np.int64)
+        part = place - step.astype(np.float32)
+        cell = row + step
+        final = mixed + (1 - part) * curve[cell] + part * curve[cell + 1]
+        if learner:
+            learner.see(gates, inputs, bit, _squash(mixed), _squash(final), cell + (part > 0.5))
+        doubt = np.empty(len(order), dtype=np.float32)
+        doubt[order] = np.log1p(np.exp(final * (1 - 2 * bit)))
+        return np.add.reduceat(doubt, passage.starts, dtype=float) / -np.log(10)
 
 
 class Learner:
@@ -201,19 +243,15 @@ class Learner:
         self.bend = np.tile(PRIOR * np.eye(INPUTS), (GATES, 1, 1))
         self.settled = np.full((GATES, CURVE), float(PRIOR))
 
-    def see(self, gate, inputs, bit, chance, final, cell, times) -> None:
-        order = np.argsort(gate.astype(np.uint8), kind="stable")
-        borders = np.searchsorted(gate[order], np.arange(GATES + 1))
-        error, doubt = times * (bit - chance), times * chance * (1 - chance)
-        for number, (low, high) in enumerate(zip(borders, borders[1:])):
-            if low < high:
-                chosen = order[low:high]
-                values = inputs[:, chosen]
-                self._slope[number] += values @ error[chosen]
-                self.bend[number] += (values * doubt[chosen]) @ values.T
+    def see(self, gates, inputs, bit, chance, final, cell) -> None:
+        error, doubt = bit - chance, chance * (1 - chance)
+        for number, those in gates:
+            values = inputs[:, those]
+            self._slope[number] += values @ error[those]
+            self.bend[number] += (values * doubt[those]) @ values.T
         size = GATES * CURVE
-        self._error += np.bincount(cell, times * (bit - final), minlength=size).reshape(GATES, CURVE)
-        self.settled += np.bincount(cell, times * final * (1 - final), minlength=size).reshape(GATES, CURVE)
+        self._error += np.bincount(cell, bit - final, minlength=size).reshape(GATES, CURVE)
+        self.settled += np.bincount(cell, final * (1 - final), minlength=size).reshape(GATES, CURVE)
 
     def learn(self, passage: Passage) -> None:
         self._slope, self._error = np.zeros((GATES, INPUTS)), np.zeros((GATES, CURVE))
@@ -228,7 +266,7 @@ class Learner:
             self.bend, weighed, self.settled, self.settled * self.mixer.curve)])
 
 
-def combined(table: np.ndarray, sums: np.ndarray) -> Mixer:
+def combined(table: np.ndarray | None, sums: np.ndarray) -> Mixer:
     """The mixer that several learners' added ``sums`` agree on."""
     sizes = np.cumsum([GATES * INPUTS ** 2, GATES * INPUTS, GATES * CURVE])
     bend, weighed, settled, curve = np.split(sums, sizes)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from shopframe.llm import likelihood, minhash, neighbours, packing, quality, resampling, secrets, toxicity
 from shopframe.llm.bpe import Encoder, _decoder
 from shopframe.llm.components import components
-from shopframe.llm.mixing import SLOTS, Learner, Mixer, Passage, combined, count_bits, passages, states
+from shopframe.llm.mixing import SLOTS, Code, Learner, Mixer, Passage, combined, count_bits, passages, states
 from shopframe.llm.pretokens import read_tokenizer
 from shopframe.llm.token_counts import Lengths
 from shopframe.llm.words import word_hashes
@@ -229,6 +229,27 @@ def test_text_model_is_a_distribution_and_prefers_known_words():
     assert unknown < known
 
 
+def test_short_codes_halve_the_bits_and_keep_a_distribution(spark):
+    rng = random.Random(11)
+    texts = [made_up_text(rng, 200) for _ in range(20)]
+    docs = spark.createDataFrame([(text, True) for text in texts], "text string, train boolean")
+    code = likelihood.spelling(likelihood.vocabulary(docs))
+    pairs = collections.Counter(pair for text in texts for pair in zip(f" {text} ".encode(), f"{text} \n".encode()))
+    pairs[ord("\n"), ord(" ")] = len(texts)
+    counted = np.zeros((256, 256))
+    counted[tuple(np.array(list(pairs)).T)] = list(pairs.values())
+    assert code.turns.tolist() == Code.short(counted).turns.tolist()
+
+    counts = np.zeros(2 * SLOTS, dtype=np.uint32)
+    for passage in passages(texts, code):
+        assert len(passage.bits) < 4 * len(passage.texts)
+        count_bits(counts, passage)
+    mixer = Mixer(states(counts[::2], counts[1::2]))
+    start = texts[0][:50].encode()
+    nexts = [mixer.score(Passage([(0, 0, start + bytes([value]))], code))[-1] for value in range(256)]
+    assert (10 ** np.array(nexts)).sum() == pytest.approx(1, abs=1e-4)
+
+
 def test_likelihood_depends_on_the_order_of_words(spark):
     rng = random.Random(10)
     pairs = [("red", "apple"), ("blue", "river"), ("old", "tower"), ("wet", "grass")]
