@@ -121,41 +121,51 @@ def _huffman(weights: list[float]) -> list[list[int]]:
 PLAIN = Code.plain()
 
 
+def _at(values: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """``values[places]``, without the time to look for places out of range."""
+    return np.take(values, places, mode="clip")
+
+
 class Passage:
-    """Parts of texts side by side: every bit of every byte with its contexts."""
+    """Parts of texts side by side: every byte with its contexts and bits."""
 
     def __init__(self, parts: list[tuple[int, int, bytes]], code: Code = PLAIN):
         data = b"".join(piece for _, _, part in parts for piece in (GAP, part))
         skips = np.array([len(GAP) + lead for _, lead, _ in parts])
         lengths = np.array([len(GAP) + len(part) for _, _, part in parts])
-        at = np.arange(len(data))
         values = np.frombuffer(data, dtype=np.uint8)
-        word = np.zeros(len(data), dtype=np.int64)
-        word[1:] = np.where(values[:-1] == ord(" "), at[1:], 0)
-        word = np.maximum.accumulate(word)
-        before = word[np.maximum(word - 1, 0)]
-        scored = np.flatnonzero(at - np.repeat(np.cumsum(lengths) - lengths, lengths) >= np.repeat(skips, lengths))
+        # where the word of each byte starts, and the word before that
+        space = values == ord(" ")
+        starts = np.concatenate([[0, 0], np.flatnonzero(space) + 1])
+        ends = np.cumsum(lengths)
+        scored = np.concatenate([np.arange(end - length + skip, end) for end, length, skip in zip(ends, lengths, skips)])
+        number = (np.cumsum(space) - space)[scored]
         self.texts = np.repeat([text for text, _, _ in parts], lengths - skips)
 
         # the eight bytes before each byte as one number, the last one on top
         recent = np.ndarray(len(data) - 7, dtype="<u8", buffer=data, strides=(1,))[scored - 8]
         hasher = range_hasher(data)
         keys = [(recent >> np.uint64(64 - 8 * order)) * SPREAD for order in ORDERS]
-        keys += [hasher(view[scored], scored) for view in (word, before)]
+        keys += [hasher(_at(starts, number + 1), scored), hasher(_at(starts, number), scored)]
         #: First table slot of every context.
-        self.slots = [(key >> np.uint64(64 - size)).astype(np.int64) + offset
+        self.slots = [(key >> np.uint64(64 - size)).view(np.int64) + offset
                       for key, size, offset in zip(keys, SIZES, OFFSETS)]
 
         pairs = values[scored - 1].astype(np.int64) << 8 | values[scored]
-        #: Number of bits of every byte, and where they start.
-        self.lengths = code.lengths[pairs]
-        self.starts = np.cumsum(self.lengths) - self.lengths
-        turns = code.turns[np.repeat(code.starts[pairs] - self.starts, self.lengths) + np.arange(self.lengths.sum())]
+        lengths = _at(code.lengths, pairs)
+        #: Where the bits of every byte start.
+        self.starts = np.cumsum(lengths) - lengths
+        self._byte = np.repeat(np.arange(len(pairs)), lengths)
+        turns = _at(_at(code.starts, pairs) - self.starts, self._byte)
+        turns += np.arange(len(turns))
+        turns = _at(code.turns, turns)
         self.nodes, self.bits = turns >> 1, turns & 1
 
     def places(self, context: int) -> np.ndarray:
         """Table slot of every bit in a context."""
-        return np.repeat(self.slots[context], self.lengths) + self.nodes
+        places = _at(self.slots[context], self._byte)
+        places += self.nodes
+        return places
 
 
 def passages(texts: Iterable[str | None], code: Code = PLAIN) -> Iterator[Passage]:
@@ -178,7 +188,10 @@ def count_bits(counts: np.ndarray, passage: Passage) -> None:
     """Add what follows every context to ``counts`` (zeros and ones in turn)."""
     one = counts.dtype.type(1)
     for context in range(len(SIZES)):
-        np.add.at(counts, 2 * passage.places(context) + passage.bits, one)
+        places = passage.places(context)
+        places *= 2
+        places += passage.bits
+        np.add.at(counts, places, one)
 
 
 def _squash(x: np.ndarray) -> np.ndarray:
@@ -203,19 +216,19 @@ class Mixer:
         """Log10 probability of each byte.  A ``learner`` gathers what the
         weights are to learn; each byte is then taken out of the counts before
         it is predicted."""
-        found = [self.table[passage.places(context)] for context in range(len(SIZES))]
+        found = [_at(self.table, passage.places(context)) for context in range(len(SIZES))]
         if learner:
             without = (passage.bits + 1) << 16
             found = [state + without for state in found]
-        gate = np.minimum(SEEN[found[-2]], 7) * np.uint8(4) + np.minimum(SEEN[found[-1]], 3)
+        gate = np.minimum(_at(SEEN, found[-2]), 7) * np.uint8(4) + np.minimum(_at(SEEN, found[-1]), 3)
         # bits of one gate side by side, as they share their weights
         order = np.argsort(gate, kind="stable")
         ends = np.cumsum(np.bincount(gate, minlength=GATES))
         gates = [(number, slice(low, high)) for number, (low, high) in enumerate(zip([0, *ends], ends)) if low < high]
         inputs = np.full((INPUTS, len(order)), 0.3, dtype=np.float32)
         for context, state in enumerate(found):
-            np.take(LOGITS, state[order], out=inputs[context], mode="clip")
-        bit = passage.bits[order].astype(np.float32)
+            np.take(LOGITS, _at(state, order), out=inputs[context], mode="clip")
+        bit = _at(passage.bits, order).astype(np.float32)
         weights, curve = self.weights.astype(np.float32), self.curve.astype(np.float32).ravel()
         mixed, row = np.empty(len(order), dtype=np.float32), np.empty(len(order), dtype=np.int64)
         for number, those in gates:
@@ -226,7 +239,7 @@ class Mixer:
         step = place.astype(np.int64)
         part = place - step.astype(np.float32)
         cell = row + step
-        final = mixed + (1 - part) * curve[cell] + part * curve[cell + 1]
+        final = mixed + (1 - part) * _at(curve, cell) + part * _at(curve, cell + 1)
         if learner:
             learner.see(gates, inputs, bit, _squash(mixed), _squash(final), cell + (part > 0.5))
         doubt = np.empty(len(order), dtype=np.float32)

@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 from shopframe.llm import likelihood, minhash, neighbours, packing, quality, resampling, secrets, toxicity
 from shopframe.llm.bpe import Encoder, _decoder
 from shopframe.llm.components import components
-from shopframe.llm.mixing import SLOTS, Code, Learner, Mixer, Passage, combined, count_bits, passages, states
+from shopframe.llm.mixing import (GAP, OFFSETS, SIZES, SLOTS, Code, Learner, Mixer, Passage, combined, count_bits, passages,
+                                  states)
 from shopframe.llm.pretokens import read_tokenizer
 from shopframe.llm.token_counts import Lengths
-from shopframe.llm.words import word_hashes
+from shopframe.llm.words import range_hasher, word_hashes
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
@@ -250,6 +251,23 @@ def test_short_codes_halve_the_bits_and_keep_a_distribution(spark):
     assert (10 ** np.array(nexts)).sum() == pytest.approx(1, abs=1e-4)
 
 
+def test_text_contexts_equal_a_plain_search():
+    rng = random.Random(12)
+    text = b"a  bc " + made_up_text(rng, 40).encode() + b" \n"
+    passage, data = Passage([(0, 0, text), (1, 3, text)]), GAP + text
+    wanted = []
+    for at in range(len(GAP), len(data)):
+        word = data.rfind(b" ", 0, at) + 1
+        before = data.rfind(b" ", 0, word - 1) + 1
+        hashes = [range_hasher(data[start:at])(np.array([0]), np.array([at - start]))[0] for start in (word, before)]
+        wanted.append([(int(key) >> 64 - size) + offset for key, size, offset in zip(hashes, SIZES[-2:], OFFSETS[-3:-1])])
+    assert np.transpose(passage.slots[-2:]).tolist() == wanted + wanted[3:]
+    assert passage.texts.tolist() == [0] * len(text) + [1] * (len(text) - 3)
+    assert passage.places(0).tolist() == [slot + ((256 | value) >> shift)
+                                          for slot, value in zip(passage.slots[0].tolist(), text + text[3:])
+                                          for shift in range(8, 0, -1)]
+
+
 def test_likelihood_depends_on_the_order_of_words(spark):
     rng = random.Random(10)
     pairs = [("red", "apple"), ("blue", "river"), ("old", "tower"), ("wet", "grass")]
